@@ -67,12 +67,18 @@ def hour_of(ts: str = "ts") -> Column:
     return F.date_trunc("hour", F.col(ts)).cast("timestamp_ntz")
 
 
+def _exact(c: str):
+    # Measures are short decimals; summing them as decimals makes the hourly
+    # values independent of the order in which partitions are combined.
+    return F.col(c).cast("decimal(24,10)")
+
+
 def resample_hourly(obs: DataFrame) -> DataFrame:
     """One row per municipality and hour: mean of the four measures, sum of rain,
     each over non-NULL values (NULL if none), and the number of observations."""
     return (obs.groupBy("municipality", hour_of("ts").alias("ts_h"))
-            .agg(*[F.avg(m).alias(m) for m in INTERPOLATED],
-                 F.sum("rain").alias("rain"),
+            .agg(*[F.avg(_exact(m)).cast("double").alias(m) for m in INTERPOLATED],
+                 F.sum(_exact("rain")).cast("double").alias("rain"),
                  F.count("*").alias("observations")))
 
 

@@ -1,24 +1,438 @@
 """One function per report or table, each taking (spark, data_dir).
 
 ``data_dir`` holds ``buildings``, ``readings_raw``, ``weather_raw`` and
-``tariffs`` as Parquet. Each function returns a lazy DataFrame; jobs that
-publish a table also write it to the session's work folder.
+``tariffs`` as Parquet. Stage tables (hourly, weather, enriched) are written
+once per application by :class:`gridlens.plans.pipeline.DataSet`; reports are
+lazy DataFrames over them. Jobs whose output is a published table also write it
+(Parquet or header CSV) to the data set's table store.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlens.operators import cleaning
-from gridlens.plans.pipeline import stages
+from gridlens.functions.parsing import parse_number
+from gridlens.operators import anomalies, cleaning, dashboard, quality, stats, summaries, weather
+from gridlens.operators.joins import with_buildings
+from gridlens.plans.pipeline import open_dataset
+from gridlens.schemas import RAW_TABLES
+from gridlens.sources.readers import read_table, table_path
+
+# Readings: cleaning and audits --------------------------------------------
 
 
 def clean_readings_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly mean consumption from cleaned raw readings."""
-    return stages(spark, data_dir).hourly
+    """Hourly mean consumption from cleaned raw readings, written as Parquet
+    partitioned by date and energy (the cleaning funnel is logged)."""
+    return open_dataset(spark, data_dir).hourly()
 
 
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed at each cleaning rule, rows kept and hourly rows."""
-    s = stages(spark, data_dir)
-    return cleaning.cleaning_funnel(s.inputs.readings_raw, s.layouts)
+    d = open_dataset(spark, data_dir)
+    return cleaning.cleaning_funnel(d.inputs.readings_raw, d.layouts)
+
+
+def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected raw row with its first failed rule, written beside the clean output."""
+    d = open_dataset(spark, data_dir)
+    path = d.store.write(cleaning.quarantine(d.inputs.readings_raw, d.layouts), "quarantine")
+    return spark.read.parquet(path)
+
+
+def post_clean_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.post_clean_checks(open_dataset(spark, data_dir).clean_readings())
+
+
+def daily_mean_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cleaning.daily_mean(open_dataset(spark, data_dir).clean_readings())
+
+
+def monthly_building_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    return cleaning.monthly_stats(d.clean_readings(), d.inputs.buildings)
+
+
+def _hourly_with_buildings(spark, data_dir, cols) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    return with_buildings(d.hourly(), d.inputs.buildings, cols=cols)
+
+
+def municipal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total hourly consumption and buildings per municipality, type, energy and
+    unit; written as Parquet and registered as the ``municipal_totals`` view."""
+    d = open_dataset(spark, data_dir)
+    rows = _hourly_with_buildings(spark, data_dir, ["municipality", "building_type"])
+    totals = (rows.groupBy("municipality", "building_type", "energy", "unit")
+              .agg(F.round(summaries.total(), 3).alias("total"),
+                   F.count_distinct("building_id").alias("buildings")))
+    path = d.store.write(totals, "municipal_totals")
+    out = spark.read.parquet(path)
+    out.createOrReplaceTempView("municipal_totals")
+    return out
+
+
+TOP_SEGMENTS_SQL = """
+SELECT row_number() OVER (ORDER BY total DESC, municipality ASC NULLS FIRST,
+                          building_type ASC NULLS FIRST, energy ASC NULLS FIRST,
+                          unit ASC NULLS FIRST) AS rank,
+       municipality, building_type, energy, unit, total, buildings
+FROM (SELECT * FROM municipal_totals
+      ORDER BY total DESC, municipality ASC NULLS FIRST, building_type ASC NULLS FIRST,
+               energy ASC NULLS FIRST, unit ASC NULLS FIRST
+      LIMIT 10)
+"""
+
+
+def top_municipal_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten largest totals, queried in SQL through the totals view."""
+    municipal_totals(spark, data_dir)
+    return spark.sql(TOP_SEGMENTS_SQL)
+
+
+def peer_intensity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _hourly_with_buildings(spark, data_dir, ["building_type", "area_m2"])
+    return anomalies.peer_outliers(rows)
+
+
+def approx_peer_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = _hourly_with_buildings(spark, data_dir, ["building_type", "area_m2"])
+    return anomalies.approx_peer_median(rows)
+
+
+def orphan_building_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    return quality.orphan_keys(d.hourly(), d.inputs.buildings)
+
+
+def raw_table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
+    tables = {name: (read_table(spark, table_path(data_dir, name), schema), schema)
+              for name, schema in RAW_TABLES.items()}
+    return quality.table_shape(tables)
+
+
+def non_numeric_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.non_numeric_tokens(open_dataset(spark, data_dir).inputs.readings_raw)
+
+
+def audit_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of raw readings, written as a small table."""
+    d = open_dataset(spark, data_dir)
+    path = d.store.write(quality.audit_readings(d.inputs.readings_raw), "audit", single_file=True)
+    return spark.read.parquet(path)
+
+
+def value_cast_loss(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = open_dataset(spark, data_dir).inputs
+    return quality.cast_loss({"readings_raw.value_raw": i.readings_raw.select("value_raw"),
+                              "weather_raw.temperature": i.weather_raw.select("temperature")})
+
+
+def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    i = open_dataset(spark, data_dir).inputs
+    return (quality.range_violations(i.readings_raw, parse_number("value_raw"), 0, 15000,
+                                     "consumption", by="energy")
+            .unionByName(quality.range_violations(i.weather_raw, parse_number("temperature"),
+                                                  -40, 50, "temperature"))
+            .unionByName(quality.range_violations(i.weather_raw, F.col("humidity"), 0, 100,
+                                                  "humidity")))
+
+
+def raw_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = open_dataset(spark, data_dir).inputs.readings_raw
+    return quality.value_stats(raw, parse_number("value_raw"))
+
+
+def readings_per_building(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.rows_per_key(open_dataset(spark, data_dir).inputs.readings_raw)
+
+
+def most_measured_buildings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    counts = quality.rows_per_key(d.inputs.readings_raw)
+    top = summaries.ranked(counts, [F.col("rows").desc(), F.col("building_id").asc()], k)
+    return (with_buildings(top, d.inputs.buildings)
+            .select("rank", "building_id", "rows", "name", "building_type", "municipality",
+                    "area_m2", "rating"))
+
+
+def duplicate_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    raw = d.inputs.readings_raw
+    by_text = quality.duplicate_keys(raw, ["building_id", "ts_raw", "energy"]).select(
+        F.lit("raw").alias("kind"), "building_id", "ts_raw",
+        F.lit(None).cast("timestamp_ntz").alias("ts"), "energy", "rows")
+    parsed = cleaning.keep(cleaning.parse_readings(raw, d.layouts), F.col("ts").isNotNull())
+    by_time = quality.duplicate_keys(parsed, ["building_id", "ts", "energy"]).select(
+        F.lit("parsed").alias("kind"), "building_id", F.lit(None).cast("string").alias("ts_raw"),
+        "ts", "energy", "rows")
+    return by_text.unionByName(by_time)
+
+
+def readings_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(open_dataset(spark, data_dir).inputs.readings_raw)
+
+
+def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.column_profile(open_dataset(spark, data_dir).inputs.readings_raw,
+                                  approximate=True)
+
+
+def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    parsed = cleaning.parse_readings(d.inputs.readings_raw, d.layouts).drop("_task")
+    return quality.late_arrivals(parsed)
+
+
+# Weather ---------------------------------------------------------------------
+
+
+def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly, repaired, gap-filled weather, written as Parquet."""
+    return open_dataset(spark, data_dir).weather()
+
+
+def weather_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    return weather.repair_report(d.inputs.weather_raw, d.layouts)
+
+
+def weather_hourly_resample(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    return weather.resample_hourly(weather.repaired_observations(d.inputs.weather_raw, d.layouts))
+
+
+def weather_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    raw = quality.column_profile(d.inputs.weather_raw).select(F.lit("raw").alias("stage"), "*")
+    clean = quality.column_profile(d.weather()).select(F.lit("clean").alias("stage"), "*")
+    return raw.unionByName(clean)
+
+
+def describe_weather_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.describe_numeric(open_dataset(spark, data_dir).weather(), weather.MEASURES)
+
+
+def off_grid_weather_times(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    return weather.off_grid_times(d.inputs.weather_raw, d.layouts)
+
+
+# Enriched table and checks -----------------------------------------------------
+
+
+def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The enriched table, written as Parquet (and as header CSV by the refresh job)."""
+    return open_dataset(spark, data_dir).enriched()
+
+
+def _e(spark, data_dir) -> DataFrame:
+    return open_dataset(spark, data_dir).enriched()
+
+
+def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    d = open_dataset(spark, data_dir)
+    e = d.enriched()
+    w = d.weather().select("municipality", "ts_h", F.lit(True).alias("_has"))
+    flagged = e.join(w, ["municipality", "ts_h"], "left")
+    return flagged.agg(F.count("*").alias("rows"),
+                       F.count_if(F.col("_has").isNull()).alias("without_weather")).select(
+        "rows", "without_weather",
+        quality.percent_2(F.col("without_weather"), F.col("rows")).alias("percent"))
+
+
+def enrichment_completeness_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the enriched table with missing values (the gate's report);
+    :func:`gridlens.operators.quality.require_complete` raises on the same rows."""
+    return quality.missing_report(_e(spark, data_dir))
+
+
+# Summaries -----------------------------------------------------------------------
+
+
+def segment_stats(spark, data_dir):
+    return summaries.segment_stats(_e(spark, data_dir))
+
+
+def building_totals(spark, data_dir):
+    return summaries.building_totals(_e(spark, data_dir))
+
+
+def top_consumers(spark, data_dir):
+    return summaries.top_consumers(summaries.building_totals(_e(spark, data_dir)))
+
+
+def bottom_consumers(spark, data_dir):
+    return summaries.bottom_consumers(summaries.building_totals(_e(spark, data_dir)))
+
+
+def totals_by_rating(spark, data_dir):
+    return summaries.totals_by_rating(_e(spark, data_dir))
+
+
+def monthly_trend(spark, data_dir):
+    return summaries.monthly_trend(_e(spark, data_dir))
+
+
+def seasonal_mean(spark, data_dir):
+    return summaries.seasonal_mean(_e(spark, data_dir))
+
+
+def rating_comparison(spark, data_dir):
+    return summaries.rating_comparison(_e(spark, data_dir))
+
+
+def daily_totals_by_energy(spark, data_dir):
+    return summaries.daily_totals_by_energy(_e(spark, data_dir))
+
+
+def load_profile(spark, data_dir):
+    return summaries.load_profile(_e(spark, data_dir))
+
+
+def monthly_by_municipality(spark, data_dir):
+    return summaries.monthly_by_municipality(_e(spark, data_dir))
+
+
+def top_municipality_trends(spark, data_dir):
+    return summaries.top_municipality_trends(summaries.monthly_by_municipality(_e(spark, data_dir)))
+
+
+def daily_by_building(spark, data_dir):
+    return summaries.daily_by_building(_e(spark, data_dir))
+
+
+def energy_pivot_with_attributes(spark, data_dir):
+    return summaries.energy_pivot_with_attributes(_e(spark, data_dir))
+
+
+def hourly_feature_table(spark, data_dir):
+    return summaries.hourly_feature_table(_e(spark, data_dir))
+
+
+def cost_by_period(spark, data_dir, grain: str = "month"):
+    return summaries.cost_by_period(_e(spark, data_dir), grain)
+
+
+def portfolio_kpis(spark, data_dir):
+    return summaries.portfolio_kpis(_e(spark, data_dir))
+
+
+def intensity_by_rating(spark, data_dir):
+    return summaries.intensity_by_rating(_e(spark, data_dir))
+
+
+def intensity_ci_by_rating_type(spark, data_dir):
+    return summaries.intensity_ci_by_rating_type(_e(spark, data_dir))
+
+
+# Statistics ----------------------------------------------------------------------
+
+
+def box_summary_by_type(spark, data_dir):
+    return stats.box_summary(_e(spark, data_dir))
+
+
+def gas_temperature_fit(spark, data_dir):
+    gas = _e(spark, data_dir).filter(F.col("energy") == "gaz")
+    return stats.linear_fit_curve(gas, "temperature", "consumption")
+
+
+def area_daily_regression(spark, data_dir):
+    return stats.regression_with_marginals(summaries.daily_by_building(_e(spark, data_dir)),
+                                           "area_m2", "daily_total")
+
+
+def electricity_density_by_type(spark, data_dir):
+    pivot = summaries.energy_pivot_with_attributes(_e(spark, data_dir))
+    return stats.kernel_density(pivot, "electricite", "building_type")
+
+
+def energy_pair_distribution(spark, data_dir):
+    pivot = summaries.energy_pivot_with_attributes(_e(spark, data_dir))
+    return stats.pair_distribution(pivot, ["electricite", "gaz", "eau"], "season")
+
+
+def correlation_matrix(spark, data_dir):
+    return stats.correlation_matrix(summaries.hourly_feature_table(_e(spark, data_dir)))
+
+
+def strong_correlations(spark, data_dir):
+    return stats.strong_correlations(correlation_matrix(spark, data_dir))
+
+
+def weather_energy_correlations(spark, data_dir):
+    features = summaries.hourly_feature_table(_e(spark, data_dir))
+    return stats.pair_correlations(features, {"gaz_temperature": ("gaz", "temperature"),
+                                              "electricite_solar": ("electricite", "solar")})
+
+
+# Anomalies -------------------------------------------------------------------------
+
+
+def building_zscores(spark, data_dir):
+    return anomalies.zscores(_e(spark, data_dir))
+
+
+def zscore_spikes(spark, data_dir):
+    return anomalies.spikes(_e(spark, data_dir))
+
+
+def under_consumption(spark, data_dir):
+    return anomalies.under_consumption(_e(spark, data_dir))
+
+
+def rating_gap_readings(spark, data_dir):
+    return anomalies.rating_gap_readings(_e(spark, data_dir))
+
+
+def rating_mismatches(spark, data_dir):
+    return anomalies.rating_mismatches(_e(spark, data_dir))
+
+
+def audit_scorecard(spark, data_dir):
+    return anomalies.audit_scorecard(_e(spark, data_dir))
+
+
+def audit_shortlist(spark, data_dir):
+    return anomalies.audit_shortlist(anomalies.audit_scorecard(_e(spark, data_dir)))
+
+
+def anomaly_log(spark, data_dir):
+    return anomalies.anomaly_log(_e(spark, data_dir))
+
+
+def annual_intensity(spark, data_dir):
+    return anomalies.annual_intensity(_e(spark, data_dir))
+
+
+def annual_rating_gaps(spark, data_dir):
+    return anomalies.annual_rating_gaps(anomalies.annual_intensity(_e(spark, data_dir)))
+
+
+# Dashboard ----------------------------------------------------------------------------
+
+
+def recent_daily_totals(spark, data_dir):
+    return dashboard.recent_daily_totals(_e(spark, data_dir))
+
+
+def top_intensity_buildings(spark, data_dir):
+    return dashboard.top_intensity_buildings(_e(spark, data_dir))
+
+
+def trailing_cost_share(spark, data_dir):
+    return dashboard.trailing_cost_share(_e(spark, data_dir))
+
+
+def municipal_cost_matrix(spark, data_dir):
+    return dashboard.municipal_cost_matrix(_e(spark, data_dir))
+
+
+def building_savings(spark, data_dir):
+    return dashboard.building_savings(_e(spark, data_dir))
+
+
+def savings_by_rating(spark, data_dir):
+    return dashboard.savings_by_rating(dashboard.building_savings(_e(spark, data_dir)))

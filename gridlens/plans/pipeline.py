@@ -1,44 +1,119 @@
 """The staged flow: raw readings to hourly, raw weather to clean weather, both to
-the enriched table. Every stage is a lazy DataFrame built from the previous one."""
+the enriched table.
+
+``DataSet`` writes each stage table once per Spark application into the work
+folder (``spark.checkpoint.dir``) and reads it back. Downstream reports start
+from the written table, so a lost executor costs a re-read of Parquet, not a
+re-run of parsing, cleaning and joins, and the stages are computed only once.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import hashlib
+import logging
+import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from gridlens.functions.parsing import DAY_FIRST_LAYOUTS
 from gridlens.operators import cleaning, weather
-from gridlens.operators.enrich import enrich
-from gridlens.session import prepare_session
+from gridlens.operators.enrich import ENRICHED_COLUMNS, enrich
+from gridlens.session import prepare_session, work_dir
 from gridlens.sources.readers import RawInputs, read_inputs
+from gridlens.sources.sinks import TableStore
+
+log = logging.getLogger("gridlens")
+
+HOURLY_COLUMNS = ("building_id", "energy", "unit", "date", "hour", "consumption")
+
+_OPEN: dict[tuple, "DataSet"] = {}
 
 
-@dataclass
-class Stages:
-    """Lazy stage tables of one data set."""
+def store_for(spark: SparkSession, data_dir: str, layouts=DAY_FIRST_LAYOUTS) -> TableStore:
+    """Table store of one data set under the session's work folder."""
+    key = f"{os.path.abspath(data_dir)}|{'/'.join(layouts)}"
+    tag = hashlib.sha1(key.encode()).hexdigest()[:12]
+    return TableStore(spark, f"{work_dir(spark)}/gridlens/{tag}")
 
-    inputs: RawInputs
-    layouts: tuple = DAY_FIRST_LAYOUTS
 
-    @property
+class DataSet:
+    """Raw inputs of one folder and their stage tables."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, layouts=DAY_FIRST_LAYOUTS,
+                 store: TableStore | None = None, files_per_partition: int = 1):
+        prepare_session(spark)
+        self.spark = spark
+        self.data_dir = data_dir
+        self.layouts = tuple(layouts)
+        self.inputs: RawInputs = read_inputs(spark, data_dir)
+        self.store = store or store_for(spark, data_dir, self.layouts)
+        self.files_per_partition = files_per_partition
+        self.funnel: dict | None = None
+        self._paths: dict[str, str] = {}
+
+    # Lazy stage plans ---------------------------------------------------
     def clean_readings(self) -> DataFrame:
         return cleaning.clean_readings(self.inputs.readings_raw, self.layouts)
 
-    @property
+    def hourly_plan(self) -> DataFrame:
+        return cleaning.hourly_mean(self.clean_readings())
+
+    def weather_plan(self) -> DataFrame:
+        return weather.clean_weather(self.inputs.weather_raw, self.layouts)
+
+    def enriched_plan(self) -> DataFrame:
+        i = self.inputs
+        return enrich(self.hourly(), i.buildings, self.weather(), i.tariffs)
+
+    # Materialised stages ------------------------------------------------
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.parquet(self._paths[name])
+
     def hourly(self) -> DataFrame:
-        return cleaning.hourly_mean(self.clean_readings)
+        """Hourly table, written partitioned by date and energy; the cleaning
+        funnel is observed during the same write and logged."""
+        if "hourly" not in self._paths:
+            raw_obs, kept_obs, hourly_obs = Observation("raw"), Observation("kept"), Observation("hourly")
+            parsed = cleaning.parse_readings(self.inputs.readings_raw, self.layouts)
+            reason = cleaning.reject_reason()
+            parsed = parsed.observe(raw_obs, F.count(F.lit(1)).alias("input"),
+                                    *[F.count_if(reason == r).alias(r)
+                                      for r in cleaning.REJECT_REASONS])
+            valid = cleaning.keep(parsed, reason.isNull())
+            valid = valid.select("*", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"))
+            valid = valid.repartition(*cleaning.CLUSTER_KEYS)
+            kept = (valid.groupBy(*cleaning.CLUSTER_KEYS, "unit", "ts")
+                    .agg(F.min("value").alias("value"))
+                    .observe(kept_obs, F.count(F.lit(1)).alias("kept")))
+            hourly = cleaning.hourly_mean(kept).observe(hourly_obs, F.count(F.lit(1)).alias("hourly"))
+            self._paths["hourly"] = self.store.write(
+                hourly, "hourly", partition_by=("date", "energy"),
+                files_per_partition=self.files_per_partition)
+            f = {**raw_obs.get, **kept_obs.get, **hourly_obs.get}
+            f["duplicate"] = f["input"] - sum(f[r] for r in cleaning.REJECT_REASONS) - f["kept"]
+            f["removed"] = f["input"] - f["kept"]
+            self.funnel = f
+            log.info("cleaning funnel: %s", f)
+        return self._read("hourly").select(*HOURLY_COLUMNS)
 
-    @property
     def weather(self) -> DataFrame:
-        return weather.clean_weather(self.inputs.weather_raw, self.layouts)
+        if "weather" not in self._paths:
+            self._paths["weather"] = self.store.write(self.weather_plan(), "weather")
+        return self._read("weather")
 
-    @property
     def enriched(self) -> DataFrame:
-        i = self.inputs
-        return enrich(self.hourly, i.buildings, self.weather, i.tariffs)
+        if "enriched" not in self._paths:
+            self._paths["enriched"] = self.store.write(self.enriched_plan(), "enriched")
+        return self._read("enriched").select(*ENRICHED_COLUMNS)
+
+    def path(self, name: str) -> str | None:
+        return self._paths.get(name)
 
 
-def stages(spark: SparkSession, data_dir: str, layouts=DAY_FIRST_LAYOUTS) -> Stages:
-    prepare_session(spark)
-    return Stages(read_inputs(spark, data_dir), layouts)
+def open_dataset(spark: SparkSession, data_dir: str, layouts=DAY_FIRST_LAYOUTS) -> DataSet:
+    """The data set of a folder, shared by all jobs of this Spark application."""
+    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(layouts))
+    if key not in _OPEN:
+        _OPEN[key] = DataSet(spark, data_dir, layouts)
+    return _OPEN[key]
