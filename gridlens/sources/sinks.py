@@ -32,7 +32,12 @@ def write_partitioned(df: DataFrame, path: str, by=("date", "energy"),
         df = df.repartition(*cols, bucket)
     else:
         df = df.repartition(*cols)
-    df.write.mode(mode).partitionBy(*cols).parquet(path)
+    (df.write.mode(mode).partitionBy(*cols)
+     # Tasks move their own files at commit, instead of one serial pass over
+     # every folder at job commit; the written folder is new, so readers never
+     # see it before the job's _SUCCESS marker.
+     .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+     .parquet(path))
 
 
 def write_parquet(df: DataFrame, path: str, single_file: bool = False,
