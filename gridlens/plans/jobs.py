@@ -436,3 +436,33 @@ def building_savings(spark, data_dir):
 
 def savings_by_rating(spark, data_dir):
     return dashboard.savings_by_rating(dashboard.building_savings(_e(spark, data_dir)))
+
+
+# Forecast ----------------------------------------------------------------------------
+
+
+def consumption_forecast(spark, data_dir):
+    """Daily consumption forecast for the second half of 2024 from earlier data and weather."""
+    from gridlens.operators.forecast import forecast_daily
+
+    d = open_dataset(spark, data_dir)
+    return forecast_daily(d.enriched(), d.weather())
+
+
+# Orchestration -------------------------------------------------------------------------
+
+
+def executive_dashboard(spark, data_dir):
+    """Write the six dashboard panel tables from the enriched table; report their sizes."""
+    from gridlens.plans.refresh import build_panels, outputs_report
+
+    d = open_dataset(spark, data_dir)
+    paths = build_panels(d.store, d.enriched())
+    return outputs_report(spark, {n: ("parquet", p) for n, p in paths.items()})
+
+
+def end_to_end_refresh(spark, data_dir):
+    """Run every job from raw tables to dashboard outputs into a resumable run folder."""
+    from gridlens.plans.refresh import refresh
+
+    return refresh(spark, data_dir)

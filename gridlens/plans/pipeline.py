@@ -41,7 +41,8 @@ class DataSet:
     """Raw inputs of one folder and their stage tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, layouts=DAY_FIRST_LAYOUTS,
-                 store: TableStore | None = None, files_per_partition: int = 1):
+                 store: TableStore | None = None, files_per_partition: int = 1,
+                 resume: bool = False):
         prepare_session(spark)
         self.spark = spark
         self.data_dir = data_dir
@@ -51,6 +52,12 @@ class DataSet:
         self.files_per_partition = files_per_partition
         self.funnel: dict | None = None
         self._paths: dict[str, str] = {}
+        if resume:
+            # Stage tables completed by an earlier, stopped run are reused.
+            for name in ("hourly", "weather", "enriched"):
+                done = self.store.latest(name)
+                if done:
+                    self._paths[name] = done
 
     # Lazy stage plans ---------------------------------------------------
     def clean_readings(self) -> DataFrame:
