@@ -13,6 +13,14 @@ from pathlib import Path
 SQL_DIR = Path(__file__).with_name("sql")
 
 
+def runner(name: str):
+    """The library function a statement describes (reports and streaming jobs)."""
+    from gridlens.plans import jobs
+    from gridlens.streaming import hourly
+
+    return getattr(jobs, name, None) or getattr(hourly, name)
+
+
 def available() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != "stages")
 

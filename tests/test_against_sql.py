@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from gridlens.plans import jobs, reference_sql
+from gridlens.plans import reference_sql
 from gridlens.plans.compare import same_rows
 
 TABLES = ("buildings", "readings_raw", "weather_raw", "tariffs")
@@ -21,6 +21,6 @@ def duck(sf001):
 
 @pytest.mark.parametrize("name", reference_sql.available())
 def test_report_matches_sql(spark, sf001, duck, name):
-    got = getattr(jobs, name)(spark, sf001).toPandas()
+    got = reference_sql.runner(name)(spark, sf001).toPandas()
     want = duck.execute(reference_sql.sql_for(name)).df()
     assert same_rows(got, want) is None
