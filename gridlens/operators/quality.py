@@ -190,3 +190,13 @@ def require_complete(df: DataFrame) -> DataFrame:
         detail = ", ".join(f"{r.column_name}={r.missing}" for r in found)
         raise IncompleteDataError(f"missing values in {len(found)} columns: {detail}")
     return report
+
+
+def hourly_completeness(hourly: DataFrame, hours_per_day: int = 24) -> DataFrame:
+    """Per building and energy: days with readings, hourly rows present and their
+    share of the hours of those days (100 when every hour of a covered day is there)."""
+    g = hourly.groupBy("building_id", "energy").agg(
+        F.countDistinct("date").alias("days"), F.count("*").alias("hours"))
+    return g.select("building_id", "energy", "days", "hours",
+                    percent_2(F.col("hours"), F.col("days") * F.lit(hours_per_day))
+                    .alias("completeness"))

@@ -466,3 +466,17 @@ def end_to_end_refresh(spark, data_dir):
     from gridlens.plans.refresh import refresh
 
     return refresh(spark, data_dir)
+
+
+def forecast_accuracy(spark, data_dir):
+    """Held-out accuracy of the daily forecast: rows, its mean absolute error and
+    that of the weekday-mean baseline on the same days."""
+    from gridlens.operators.forecast import forecast_daily, forecast_error
+
+    d = open_dataset(spark, data_dir)
+    return forecast_error(d.enriched(), forecast_daily(d.enriched(), d.weather()))
+
+
+def hourly_completeness(spark, data_dir):
+    """Share of hours present per building and energy within the days they report."""
+    return quality.hourly_completeness(open_dataset(spark, data_dir).hourly())
