@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import hour_key, season, weekday
 from gridlens.functions.rounding import cents, round_ratio, to_scaled
-from gridlens.operators.joins import bounded_broadcast, with_buildings, with_tariffs, with_weather
+from gridlens.operators.joins import join_aggregate, with_buildings, with_tariffs, with_weather
 
 ENRICHED_COLUMNS = (
     "building_id", "energy", "unit", "date", "hour", "ts_h", "consumption",
@@ -35,14 +35,13 @@ def add_type_deviation(df: DataFrame, by: str = "building_type") -> DataFrame:
     """consumption minus the mean consumption of all rows of its group (half up, 3 decimals).
 
     The group means are one row per group, computed with partial aggregation and
-    broadcast back after a size check, so a large group never lands in one task
-    (a window over five building types would).
+    joined back, so a large group never lands in one task (a window over five
+    building types would).
     """
     c = cents("consumption")
     means = (df.filter(F.col(by).isNotNull()).groupBy(by)
              .agg(F.sum(c).alias("_s"), F.count("consumption").alias("_n")))
-    small = bounded_broadcast(means)
-    out = df.join(small if small is not None else means, by, "left")
+    out = join_aggregate(df, means, by)
     # (c - s/n) in cents is (c*n - s)/n; times 10 gives thousandths.
     num = (c.cast("decimal(38,0)") * F.col("_n") - F.col("_s")) * F.lit(10)
     dev = to_scaled(round_ratio(num, F.col("_n"), wide=True), 3)

@@ -22,6 +22,33 @@ def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     return F.broadcast(dim) if n <= max_rows else None
 
 
+def materialised_aggregate(agg: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Write a per-group aggregate to the shared checkpoint folder, count it there,
+    and return it broadcast when it has at most ``max_rows`` rows.
+
+    The aggregate is computed once (the checkpoint cuts its lineage), so the size
+    check costs no second pass over the data it was computed from. Above the
+    bound it is returned as is, for a shuffle join with adaptive skew splitting.
+    """
+    from gridlens.session import work_dir
+
+    work_dir(agg.sparkSession)
+    done = agg.checkpoint(eager=True)
+    return F.broadcast(done) if done.count() <= max_rows else done
+
+
+def join_aggregate(df: DataFrame, agg: DataFrame, on, how: str = "left",
+                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Join rows to a per-group aggregate computed from data, broadcasting the
+    aggregate after its size is checked (see :func:`materialised_aggregate`).
+
+    A shuffle join on a handful of group keys (five building types, one hot
+    building) would send a large share of the rows to one task; the broadcast
+    leaves the large side where it is.
+    """
+    return df.join(materialised_aggregate(agg, max_rows), on, how)
+
+
 def with_buildings(df: DataFrame, buildings: DataFrame, cols=None,
                    max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """Left join on ``building_id``; ids absent from ``buildings`` keep NULL attributes.

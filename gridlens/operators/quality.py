@@ -86,14 +86,18 @@ def value_stats(df: DataFrame, value, by: str = "energy") -> DataFrame:
     each rounded half up to 2 decimals (mean exactly)."""
     from gridlens.operators.cleaning import exact_mean
 
+    from gridlens.operators.stats import exact_percentiles
+
     v = df.select(by, value.alias("value")).filter(F.col("value").isNotNull())
-    return (v.groupBy(by).agg(
+    moments = v.groupBy(by).agg(
         F.count("*").alias("count"),
         exact_mean("value").alias("mean"),
         F.round(F.stddev_samp("value"), 2).alias("std"),
         F.round(F.min("value"), 2).alias("min"),
-        F.round(F.max("value"), 2).alias("max"),
-        F.round(F.percentile("value", 0.5), 2).alias("median")))
+        F.round(F.max("value"), 2).alias("max"))
+    med = exact_percentiles(v, by, "value", [0.5]).select(
+        by, F.round(F.col("_q")[0], 2).alias("median"))
+    return moments.join(med, by).select(by, "count", "mean", "std", "min", "max", "median")
 
 
 def rows_per_key(df: DataFrame, key: str = "building_id") -> DataFrame:
@@ -133,15 +137,19 @@ def column_profile(df: DataFrame, approximate: bool = False, rsd: float = 0.01)
 
 def describe_numeric(df: DataFrame, cols) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each column."""
+    from gridlens.operators.stats import exact_percentiles
+
     parts = []
     for c in cols:
-        q = F.percentile(c, [0.25, 0.5, 0.75])
-        parts.append(df.agg(
-            F.count(c).alias("count"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std"),
-            F.min(c).alias("min"), q.alias("_q"), F.max(c).alias("max"))
-            .select(F.lit(c).alias("measure"), "count", "mean", "std", "min",
-                    F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-                    F.col("_q")[2].alias("q75"), "max"))
+        one = df.select(F.lit(c).alias("measure"), F.col(c).alias("_v"))
+        moments = one.groupBy("measure").agg(
+            F.count("_v").alias("count"), F.avg("_v").alias("mean"),
+            F.stddev_samp("_v").alias("std"), F.min("_v").alias("min"), F.max("_v").alias("max"))
+        q = exact_percentiles(one, "measure", "_v", [0.25, 0.5, 0.75])
+        parts.append(moments.join(q.drop("n"), "measure", "left")
+                     .select("measure", "count", "mean", "std", "min",
+                             F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
+                             F.col("_q")[2].alias("q75"), "max"))
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridlens.operators.joins import bounded_broadcast
+from gridlens.operators.joins import join_aggregate
 
 FEATURES = ("electricite", "gaz", "eau", "temperature", "humidity", "solar", "wind",
             "area_m2", "occupants", "year_built")
@@ -37,25 +37,42 @@ def add_zscore(df: DataFrame, col: str = "consumption", by: str = "building_id",
     and joined back, instead of a window that would hold a whole group in one task.
     """
     stats = df.groupBy(by).agg(F.avg(col).alias("_mean"), F.stddev_samp(col).alias("_std"))
-    small = bounded_broadcast(stats)
-    out = df.join(small if small is not None else stats, by, "left")
+    out = join_aggregate(df, stats, by)
     z = F.when(F.col("_std") != 0, (F.col(col) - F.col("_mean")) / F.col("_std"))
     return out.select("*", z.alias(name)).drop("_mean", "_std")
 
 
+def value_counts(df: DataFrame, by, col: str) -> DataFrame:
+    """(group, value, _c) counts of non-NULL values: the input of exact quantiles.
+
+    Shuffled on (group, value), so each distinct value is counted in one task
+    and a later per-group merge holds each distinct value once.
+    """
+    by = [by] if isinstance(by, str) else list(by)
+    return (df.filter(F.col(col).isNotNull()).groupBy(*by, col)
+            .agg(F.count("*").alias("_c")))
+
+
+def exact_percentiles(df: DataFrame, by, col: str, percentages) -> DataFrame:
+    """Exact quantiles (linear interpolation at p*(n-1)) per group, as an array column
+    ``_q``, plus the count ``n``; computed from value counts with frequencies."""
+    by = [by] if isinstance(by, str) else list(by)
+    vc = value_counts(df, by, col)
+    return vc.groupBy(*by).agg(F.sum("_c").alias("n"),
+                               F.percentile(col, list(percentages), F.col("_c")).alias("_q"))
+
+
 def box_summary(df: DataFrame, col: str = "consumption", by: str = "building_type") -> DataFrame:
     """Quartiles (linear interpolation), whiskers within 1.5 IQR and outlier count per group."""
     rows = df.filter(F.col(by).isNotNull() & F.col(col).isNotNull()).select(by, col)
-    q = (rows.groupBy(by).agg(F.count("*").alias("n"),
-                              F.percentile(col, [0.25, 0.5, 0.75]).alias("_q"))
+    q = (exact_percentiles(rows, by, col, [0.25, 0.5, 0.75])
          .select(by, "n", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"),
                  F.col("_q")[2].alias("q3")))
     q = q.select("*", (F.col("q3") - F.col("q1")).alias("_iqr"))
     q = q.select("*", (F.col("q1") - 1.5 * F.col("_iqr")).alias("_lo"),
                  (F.col("q3") + 1.5 * F.col("_iqr")).alias("_hi"))
-    small = bounded_broadcast(q)
     v = F.col(col)
-    whiskers = (rows.join(small if small is not None else q, by)
+    whiskers = (join_aggregate(rows, q, by, "inner")
                 .groupBy(by).agg(F.min(F.when(v >= F.col("_lo"), v)).alias("whisker_low"),
                                  F.max(F.when(v <= F.col("_hi"), v)).alias("whisker_high"),
                                  F.count_if((v < F.col("_lo")) | (v > F.col("_hi")))
@@ -179,10 +196,9 @@ def kernel_density(df: DataFrame, col: str, by: str, points: int = 100) -> DataF
     grid = grid.select(by, "_n", "_h", "point",
                        (F.col("_min") + F.col("point") * (F.col("_max") - F.col("_min"))
                         / F.lit(points - 1)).alias("x"))
-    values = rows.groupBy(by, col).agg(F.count("*").alias("_c"))
-    small = bounded_broadcast(grid)
+    values = value_counts(rows, by, col)
     u = (F.col("x") - F.col(col)) / F.col("_h")
-    dens = (values.join(small if small is not None else grid, by)
+    dens = (join_aggregate(values, grid, by, "inner")
             .groupBy(by, "point", "x", "_n", "_h")
             .agg(F.sum(F.col("_c") * F.exp(-u * u / 2)).alias("_k"))
             .select(by, "point", "x",
