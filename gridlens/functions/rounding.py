@@ -3,6 +3,9 @@
 Consumption values carry two decimals. Summing them as whole cents and rounding
 the quotient with integer arithmetic gives the exactly rounded result, whatever
 the partitioning or summation order, where double arithmetic could flip a tie.
+All helpers use long arithmetic (cheap, inside generated code): the remainder
+is exact, and a quotient of an exact multiple is recovered with ``rint``, exact
+while quotients stay below 2**53.
 """
 
 from __future__ import annotations
@@ -11,32 +14,33 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def _col(c) -> Column:
+    return F.col(c) if isinstance(c, str) else c
+
+
 def cents(c, scale: int = 2) -> Column:
-    """A decimal column with at most ``scale`` decimals as a whole number of units."""
-    col = F.col(c) if isinstance(c, str) else c
-    return F.round(col * F.lit(10 ** scale)).cast("long")
+    """A column with at most ``scale`` decimals as a whole number of units."""
+    return F.rint(_col(c) * F.lit(float(10 ** scale))).cast("long")
 
 
 def to_scaled(units: Column, scale: int) -> Column:
-    """Whole units back to a double with ``scale`` decimals."""
-    return (units.cast("decimal(38,0)") / F.lit(10 ** scale)).cast("double")
+    """Whole units back to the nearest double with ``scale`` decimals."""
+    return units.cast("double") / F.lit(float(10 ** scale))
 
 
 def _divmod_long(a: Column, d: Column) -> tuple[Column, Column]:
-    """Exact floor division of non-negative longs: a double estimate, corrected
-    by one step each way so the remainder lands in [0, d)."""
-    q = F.floor(a / d).cast("long")
-    r = a - q * d
-    q = F.when(r < 0, q - 1).when(r >= d, q + 1).otherwise(q)
-    return q, a - q * d
+    """Floor division of a non-negative long by a positive long: (q, r)."""
+    r = a % d
+    q = F.rint((a - r).cast("double") / d.cast("double")).cast("long")
+    return q, r
 
 
 def round_ratio(num: Column, den: Column, mode: str = "half_up", wide: bool = False) -> Column:
     """Round ``num / den`` to a whole number exactly; NULL when ``den`` is NULL or 0.
 
     ``num`` and ``den`` are integral columns. ``half_up`` rounds ties away from
-    zero, ``half_even`` to the even neighbour. Long arithmetic is used unless
-    ``wide`` is set, for numerators that may exceed 2**62 (38-digit decimals).
+    zero, ``half_even`` to the even neighbour. ``wide`` uses 38-digit decimals
+    for numerators beyond the long range.
     """
     if wide:
         n, d = num.cast("decimal(38,0)"), den.cast("decimal(38,0)")
@@ -51,9 +55,29 @@ def round_ratio(num: Column, den: Column, mode: str = "half_up", wide: bool = Fa
     if mode == "half_up":
         up = twice >= ad
     elif mode == "half_even":
-        up = (twice > ad) | ((twice == ad) & (F.pmod(q, F.lit(2)) == F.lit(1)))
+        up = (twice > ad) | ((twice == ad) & (q % F.lit(2) == F.lit(1)))
     else:
         raise ValueError(f"unknown rounding mode {mode!r}")
-    magnitude = q + F.when(up, F.lit(1)).otherwise(F.lit(0))
-    signed = F.when((n < 0) != (d < 0), -magnitude).otherwise(magnitude)
-    return F.when(d != 0, signed)
+    magnitude = q + up.cast("long")
+    negative = (n < 0) != (d < 0)
+    return F.when(d != 0, F.when(negative, -magnitude).otherwise(magnitude))
+
+
+def round_offset_from_mean(x: Column, total: Column, n: Column) -> Column:
+    """Round ``x - total / n`` to a whole number, half away from zero, exactly.
+
+    ``x`` and ``total`` are integral (``total >= 0``), ``n > 0``. Splits
+    total = q * n + r so only longs of the size of ``total`` appear, never
+    ``x * n``; NULL when ``n`` is NULL or 0.
+    """
+    t, d = total.cast("long"), n.cast("long")
+    q, r = _divmod_long(t, d)
+    z = x.cast("long") - q
+    twice = r * F.lit(2)
+    # x - total/n = z - r/n with 0 <= r/n < 1
+    rounded = (F.when(r == 0, z)
+               .when(twice < d, z)
+               .when(twice > d, z - 1)
+               .when(z >= 1, z)
+               .otherwise(z - 1))
+    return F.when(d > 0, rounded)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import hour_key, season, weekday
-from gridlens.functions.rounding import cents, round_ratio, to_scaled
+from gridlens.functions.rounding import cents, round_offset_from_mean, round_ratio, to_scaled
 from gridlens.operators.joins import join_aggregate, with_buildings, with_tariffs, with_weather
 
 ENRICHED_COLUMNS = (
@@ -25,10 +25,15 @@ def ratio_3(num_cents, den) -> "F.Column":
     return to_scaled(round_ratio(num_cents * F.lit(10), den.cast("long")), 3)
 
 
+# Unit prices are carried as whole units of 1e-8 (exact for prices with up to
+# eight decimals), so consumption in cents times price fits in a long.
+PRICE_SCALE = 8
+
+
 def cost(consumption: str = "consumption", price: str = "unit_price"):
-    """consumption * unit_price, exact decimal product rounded half up to 3 decimals."""
-    exact = F.col(consumption).cast("decimal(14,2)") * F.col(price).cast("decimal(24,12)")
-    return F.round(exact, 3).cast("double")
+    """consumption * unit_price, exact product rounded half up to 3 decimals."""
+    product = cents(consumption) * cents(price, PRICE_SCALE)
+    return to_scaled(round_ratio(product, F.lit(10 ** (2 + PRICE_SCALE - 3))), 3)
 
 
 def add_type_deviation(df: DataFrame, by: str = "building_type") -> DataFrame:
@@ -42,9 +47,8 @@ def add_type_deviation(df: DataFrame, by: str = "building_type") -> DataFrame:
     means = (df.filter(F.col(by).isNotNull()).groupBy(by)
              .agg(F.sum(c).alias("_s"), F.count("consumption").alias("_n")))
     out = join_aggregate(df, means, by)
-    # (c - s/n) in cents is (c*n - s)/n; times 10 gives thousandths.
-    num = (c.cast("decimal(38,0)") * F.col("_n") - F.col("_s")) * F.lit(10)
-    dev = to_scaled(round_ratio(num, F.col("_n"), wide=True), 3)
+    # In thousandths: 10*c - 10*s/n, rounded half away from zero.
+    dev = to_scaled(round_offset_from_mean(c * F.lit(10), F.col("_s") * F.lit(10), F.col("_n")), 3)
     return out.select("*", dev.alias("type_deviation")).drop("_s", "_n")
 
 

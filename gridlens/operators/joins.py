@@ -26,14 +26,19 @@ def materialised_aggregate(agg: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROW
     """Write a per-group aggregate to the shared checkpoint folder, count it there,
     and return it broadcast when it has at most ``max_rows`` rows.
 
-    The aggregate is computed once (the checkpoint cuts its lineage), so the size
-    check costs no second pass over the data it was computed from. Above the
-    bound it is returned as is, for a shuffle join with adaptive skew splitting.
+    The aggregate is computed once and written as Parquet to a new folder under
+    the shared work folder, which also cuts its lineage; the size check then
+    reads only that small table. Above the bound it is returned as is, for a
+    shuffle join with adaptive skew splitting.
     """
+    import uuid
+
     from gridlens.session import work_dir
 
-    work_dir(agg.sparkSession)
-    done = agg.checkpoint(eager=True)
+    spark = agg.sparkSession
+    path = f"{work_dir(spark)}/gridlens/aggregates/{uuid.uuid4().hex}"
+    agg.write.parquet(path)
+    done = spark.read.parquet(path)
     return F.broadcast(done) if done.count() <= max_rows else done
 
 

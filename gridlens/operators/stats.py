@@ -98,20 +98,18 @@ def correlation_matrix(df: DataFrame, cols=FEATURES, decimals: int = 2) -> DataF
     """All ordered pairs (var1, var2) with pairwise-complete Pearson correlation,
     rounded half to even. One pass over the data for all pairs."""
     cols = list(cols)
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            name = f"c_{a}__{b}"
-            aggs.append(pearson(a, b).alias(name))
-            pairs.append((a, b, name))
-    row = df.agg(*aggs)
-    entries = []
-    for a, b, name in pairs:
-        entries.append(f"struct('{a}' as var1, '{b}' as var2, `{name}` as correlation)")
-        if a != b:
-            entries.append(f"struct('{b}' as var1, '{a}' as var2, `{name}` as correlation)")
-    long = row.selectExpr(f"inline(array({', '.join(entries)}))")
-    return long.select("var1", "var2", F.bround("correlation", decimals).alias("correlation"))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    # Each row becomes one (pair, x, y) entry per pair; three narrow aggregates
+    # grouped by pair then stay inside generated code, and partial aggregation
+    # leaves one row per pair and task before the shuffle.
+    entries = ", ".join(f"struct('{a}' as var1, '{b}' as var2, cast(`{a}` as double) as x, "
+                        f"cast(`{b}` as double) as y)" for a, b in pairs)
+    long = df.selectExpr(f"inline(array({entries}))")
+    r = long.groupBy("var1", "var2").agg(pearson("x", "y").alias("correlation"))
+    mirrored = r.filter(F.col("var1") != F.col("var2")).select(
+        F.col("var2").alias("var1"), F.col("var1").alias("var2"), "correlation")
+    both = r.unionByName(mirrored)
+    return both.select("var1", "var2", F.bround("correlation", decimals).alias("correlation"))
 
 
 def strong_correlations(matrix: DataFrame, threshold: float = 0.5) -> DataFrame:

@@ -29,7 +29,9 @@ from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, Lon
 
 from gridlens.functions.parsing import DAY_FIRST_LAYOUTS
 from gridlens.operators import cleaning
+from gridlens.operators.enrich import cost
 from gridlens.operators.joins import with_tariffs
+from gridlens.operators.summaries import total
 from gridlens.schemas import READINGS_RAW
 from gridlens.session import prepare_session, work_dir
 
@@ -154,13 +156,9 @@ def start_daily_cost(spark: SparkSession, source: str, tariffs: DataFrame, log_p
         read_stream(spark, source, max_files_per_trigger), layouts))
 
     def daily(batch: DataFrame) -> DataFrame:
-        priced = with_tariffs(batch, tariffs)
-        c = F.round(F.col("consumption") * 100).cast("long")
-        k = F.round(F.col("consumption").cast("decimal(14,2)")
-                    * F.col("unit_price").cast("decimal(24,12)"), 3)
+        priced = with_tariffs(batch, tariffs).withColumn("cost", cost())
         return (priced.groupBy("building_id", "energy", F.col("date").alias("period"))
-                .agg((F.sum(c).cast("decimal(38,0)") / 100).cast("double").alias("consumption"),
-                     F.sum(k).cast("double").alias("cost")))
+                .agg(total("consumption").alias("consumption"), total("cost", 3).alias("cost")))
 
     writer = (updates.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
               .foreachBatch(_log_sink(log_path, daily)))

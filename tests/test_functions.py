@@ -89,3 +89,21 @@ def test_calendar_and_rating(spark):
         season("d"), weekday("d"), rating_reference("r")).collect()
     assert [tuple(r) for r in got] == [("Hiver", 0, 50), ("Printemps", 4, 600), ("Ete", 6, None),
                                        ("Automne", 6, None)]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.tuples(st.integers(-10**9, 10**9), st.integers(0, 10**15), st.integers(1, 10**6)),
+                min_size=1, max_size=40))
+def test_offset_from_mean_is_exact(spark, triples):
+    from gridlens.functions.rounding import round_offset_from_mean
+
+    df = spark.createDataFrame(triples, "x long, t long, n long")
+    got = [int(r[0]) for r in df.select(round_offset_from_mean(F.col("x"), F.col("t"), F.col("n"))).collect()]
+    want = []
+    for x, t, n in triples:
+        f = Fraction(x) - Fraction(t, n)
+        a = abs(f)
+        q = int(a)
+        m = q + (a - q >= Fraction(1, 2))
+        want.append(-m if f < 0 else m)
+    assert got == want
