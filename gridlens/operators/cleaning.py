@@ -40,8 +40,26 @@ def parse_readings(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS) -> DataFrame:
 
 
 def keep(parsed: DataFrame, condition) -> DataFrame:
-    """Filter rows of :func:`parse_readings` output without re-parsing, drop ``_task``."""
-    return parsed.filter(condition & (F.col("_task") >= 0)).drop("_task")
+    """Filter parsed rows without re-parsing; drops ``_task`` when present."""
+    if "_task" in parsed.columns:
+        return parsed.filter(condition & (F.col("_task") >= 0)).drop("_task")
+    return parsed.filter(condition)
+
+
+def ensure_parsed(df: DataFrame, layouts=DAY_FIRST_LAYOUTS) -> DataFrame:
+    """Raw readings are parsed; an already parsed table (with ``ts`` and
+    ``value``, e.g. a stored stage table) is used as it is."""
+    if "ts" in df.columns and "value" in df.columns:
+        return df
+    return parse_readings(df, layouts)
+
+
+def parsed_with_reason(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS,
+                       max_value: float = MAX_VALUE) -> DataFrame:
+    """Raw columns, parsed ``ts`` and ``value`` and the first failed row rule
+    (``reason``, NULL for a valid row): the parsed stage table."""
+    p = parse_readings(raw, layouts)
+    return keep(p.select("*", reject_reason(max_value).alias("reason")), F.lit(True))
 
 
 def reject_reason(max_value: float = MAX_VALUE):
@@ -57,7 +75,7 @@ def valid_readings(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS,
                    max_value: float = MAX_VALUE) -> DataFrame:
     """Parsed readings passing the row rules, with ``date`` and ``hour``, clustered
     by (building_id, energy, date, hour)."""
-    parsed = parse_readings(raw, layouts)
+    parsed = ensure_parsed(raw, layouts)
     ok = keep(parsed, F.col("ts").isNotNull() & F.col("value").between(0, max_value))
     ok = ok.select("*", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"))
     return ok.repartition(*CLUSTER_KEYS)
@@ -117,7 +135,7 @@ def cleaning_funnel(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS,
 
     ``input = removed + kept`` and ``hourly <= kept``.
     """
-    parsed = parse_readings(raw, layouts).select(reject_reason(max_value).alias("reason"))
+    parsed = ensure_parsed(raw, layouts).select(reject_reason(max_value).alias("reason"))
     first = parsed.agg(F.count("*").alias("input"),
                        *[F.count_if(F.col("reason") == r).alias(r) for r in REJECT_REASONS])
     clean = clean_readings(raw, layouts, max_value)
@@ -140,8 +158,9 @@ def quarantine(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS,
     Within a (building_id, ts, energy) group of valid rows, one row with the
     smallest value is kept and the others are quarantined as ``duplicate``.
     """
-    parsed = parse_readings(raw, layouts)
-    failed = keep(parsed.select(*RAW_COLUMNS, "_task", reject_reason(max_value).alias("reason")),
+    parsed = ensure_parsed(raw, layouts)
+    task = ["_task"] if "_task" in parsed.columns else []
+    failed = keep(parsed.select(*RAW_COLUMNS, *task, reject_reason(max_value).alias("reason")),
                   F.col("reason").isNotNull())
     ok = valid_readings(raw, layouts, max_value)
     order = Window.partitionBy(*CLUSTER_KEYS, "unit", "ts").orderBy(

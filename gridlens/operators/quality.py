@@ -40,7 +40,7 @@ def audit_readings(raw: DataFrame) -> DataFrame:
     energy) triples, compared as unparsed text.
     """
     v = F.col("value_raw")
-    num = parse_number(v)
+    num = F.col("value") if "value" in raw.columns else parse_number(v)
     counts = raw.agg(
         F.count("*").alias("total"),
         F.count_if(v.isNotNull() & ~is_plain_numeric(v)).alias("non_numeric"),

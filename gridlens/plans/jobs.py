@@ -31,13 +31,13 @@ def clean_readings_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows removed at each cleaning rule, rows kept and hourly rows."""
     d = open_dataset(spark, data_dir)
-    return cleaning.cleaning_funnel(d.inputs.readings_raw, d.layouts)
+    return cleaning.cleaning_funnel(d.parsed(), d.layouts)
 
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every rejected raw row with its first failed rule, written beside the clean output."""
     d = open_dataset(spark, data_dir)
-    path = d.store.write(cleaning.quarantine(d.inputs.readings_raw, d.layouts), "quarantine")
+    path = d.store.write(cleaning.quarantine(d.parsed(), d.layouts), "quarantine")
     return spark.read.parquet(path)
 
 
@@ -119,7 +119,7 @@ def non_numeric_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit of raw readings, written as a small table."""
     d = open_dataset(spark, data_dir)
-    path = d.store.write(quality.audit_readings(d.inputs.readings_raw), "audit", single_file=True)
+    path = d.store.write(quality.audit_readings(d.parsed()), "audit", single_file=True)
     return spark.read.parquet(path)
 
 
@@ -130,8 +130,9 @@ def value_cast_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    i = open_dataset(spark, data_dir).inputs
-    return (quality.range_violations(i.readings_raw, parse_number("value_raw"), 0, 15000,
+    d = open_dataset(spark, data_dir)
+    i = d.inputs
+    return (quality.range_violations(d.parsed(), F.col("value"), 0, 15000,
                                      "consumption", by="energy")
             .unionByName(quality.range_violations(i.weather_raw, parse_number("temperature"),
                                                   -40, 50, "temperature"))
@@ -140,8 +141,7 @@ def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_value_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = open_dataset(spark, data_dir).inputs.readings_raw
-    return quality.value_stats(raw, parse_number("value_raw"))
+    return quality.value_stats(open_dataset(spark, data_dir).parsed(), F.col("value"))
 
 
 def readings_per_building(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -163,7 +163,7 @@ def duplicate_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     by_text = quality.duplicate_keys(raw, ["building_id", "ts_raw", "energy"]).select(
         F.lit("raw").alias("kind"), "building_id", "ts_raw",
         F.lit(None).cast("timestamp_ntz").alias("ts"), "energy", "rows")
-    parsed = cleaning.keep(cleaning.parse_readings(raw, d.layouts), F.col("ts").isNotNull())
+    parsed = d.parsed().filter(F.col("ts").isNotNull())
     by_time = quality.duplicate_keys(parsed, ["building_id", "ts", "energy"]).select(
         F.lit("parsed").alias("kind"), "building_id", F.lit(None).cast("string").alias("ts_raw"),
         "ts", "energy", "rows")
@@ -181,8 +181,7 @@ def approx_distinct_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     d = open_dataset(spark, data_dir)
-    parsed = cleaning.parse_readings(d.inputs.readings_raw, d.layouts).drop("_task")
-    return quality.late_arrivals(parsed)
+    return quality.late_arrivals(d.parsed())
 
 
 # Weather ---------------------------------------------------------------------

@@ -54,14 +54,14 @@ class DataSet:
         self._paths: dict[str, str] = {}
         if resume:
             # Stage tables completed by an earlier, stopped run are reused.
-            for name in ("hourly", "weather", "enriched"):
+            for name in ("parsed", "hourly", "weather", "enriched"):
                 done = self.store.latest(name)
                 if done:
                     self._paths[name] = done
 
     # Lazy stage plans ---------------------------------------------------
     def clean_readings(self) -> DataFrame:
-        return cleaning.clean_readings(self.inputs.readings_raw, self.layouts)
+        return cleaning.clean_readings(self.parsed(), self.layouts)
 
     def hourly_plan(self) -> DataFrame:
         return cleaning.hourly_mean(self.clean_readings())
@@ -77,17 +77,27 @@ class DataSet:
     def _read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self._paths[name])
 
+    def parsed(self) -> DataFrame:
+        """Raw readings with parsed ``ts``, ``value`` and first failed rule
+        (``reason``), written once; every readings report starts from it, so
+        the text is parsed once. The rule counts are observed during the write."""
+        if "parsed" not in self._paths:
+            raw_obs = Observation("raw")
+            p = cleaning.parsed_with_reason(self.inputs.readings_raw, self.layouts)
+            p = p.observe(raw_obs, F.count(F.lit(1)).alias("input"),
+                          *[F.count_if(F.col("reason") == r).alias(r)
+                            for r in cleaning.REJECT_REASONS])
+            self._paths["parsed"] = self.store.write(p, "parsed")
+            self._raw_counts = raw_obs.get
+        return self._read("parsed")
+
     def hourly(self) -> DataFrame:
         """Hourly table, written partitioned by date and energy; the cleaning
-        funnel is observed during the same write and logged."""
+        funnel is observed during the writes and logged."""
         if "hourly" not in self._paths:
-            raw_obs, kept_obs, hourly_obs = Observation("raw"), Observation("kept"), Observation("hourly")
-            parsed = cleaning.parse_readings(self.inputs.readings_raw, self.layouts)
-            reason = cleaning.reject_reason()
-            parsed = parsed.observe(raw_obs, F.count(F.lit(1)).alias("input"),
-                                    *[F.count_if(reason == r).alias(r)
-                                      for r in cleaning.REJECT_REASONS])
-            valid = cleaning.keep(parsed, reason.isNull())
+            kept_obs, hourly_obs = Observation("kept"), Observation("hourly")
+            parsed = self.parsed()
+            valid = parsed.filter(F.col("reason").isNull())
             valid = valid.select("*", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"))
             valid = valid.repartition(*cleaning.CLUSTER_KEYS)
             kept = (valid.groupBy(*cleaning.CLUSTER_KEYS, "unit", "ts")
@@ -97,9 +107,10 @@ class DataSet:
             self._paths["hourly"] = self.store.write(
                 hourly, "hourly", partition_by=("date", "energy"),
                 files_per_partition=self.files_per_partition)
-            f = {**raw_obs.get, **kept_obs.get, **hourly_obs.get}
-            f["duplicate"] = f["input"] - sum(f[r] for r in cleaning.REJECT_REASONS) - f["kept"]
-            f["removed"] = f["input"] - f["kept"]
+            f = {**getattr(self, "_raw_counts", {}), **kept_obs.get, **hourly_obs.get}
+            if "input" in f:
+                f["duplicate"] = f["input"] - sum(f[r] for r in cleaning.REJECT_REASONS) - f["kept"]
+                f["removed"] = f["input"] - f["kept"]
             self.funnel = f
             log.info("cleaning funnel: %s", f)
         return self._read("hourly").select(*HOURLY_COLUMNS)

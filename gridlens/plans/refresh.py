@@ -95,9 +95,10 @@ def refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
     written["hourly"] = ("parquet", d.path("hourly"))
     if d.funnel:
         log.info("cleaning funnel: %s", d.funnel)
+    written["parsed"] = ("parquet", d.path("parsed"))
     written["quarantine"] = ("parquet", _step(store, "quarantine",
-                                             lambda: cleaning.quarantine(raw, d.layouts)))
-    written["audit"] = ("parquet", _step(store, "audit", lambda: quality.audit_readings(raw),
+                                             lambda: cleaning.quarantine(d.parsed(), d.layouts)))
+    written["audit"] = ("parquet", _step(store, "audit", lambda: quality.audit_readings(d.parsed()),
                                          single_file=True))
     written["post_clean_checks"] = ("parquet", _step(
         store, "post_clean_checks", lambda: cleaning.post_clean_checks(d.clean_readings()),
