@@ -62,13 +62,7 @@ def _hourly_with_buildings(spark, data_dir, cols) -> DataFrame:
 def municipal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total hourly consumption and buildings per municipality, type, energy and
     unit; written as Parquet and registered as the ``municipal_totals`` view."""
-    d = open_dataset(spark, data_dir)
-    rows = _hourly_with_buildings(spark, data_dir, ["municipality", "building_type"])
-    totals = (rows.groupBy("municipality", "building_type", "energy", "unit")
-              .agg(F.round(summaries.total(), 3).alias("total"),
-                   F.count_distinct("building_id").alias("buildings")))
-    path = d.store.write(totals, "municipal_totals")
-    out = spark.read.parquet(path)
+    out = open_dataset(spark, data_dir).municipal_totals()
     out.createOrReplaceTempView("municipal_totals")
     return out
 

@@ -52,9 +52,10 @@ class DataSet:
         self.files_per_partition = files_per_partition
         self.funnel: dict | None = None
         self._paths: dict[str, str] = {}
+        self._frames: dict[str, DataFrame] = {}
         if resume:
             # Stage tables completed by an earlier, stopped run are reused.
-            for name in ("parsed", "hourly", "weather", "enriched"):
+            for name in ("parsed", "hourly", "weather", "enriched", "municipal_totals"):
                 done = self.store.latest(name)
                 if done:
                     self._paths[name] = done
@@ -75,7 +76,11 @@ class DataSet:
 
     # Materialised stages ------------------------------------------------
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self._paths[name])
+        # One DataFrame per stage table: its file index (the listing of a
+        # partitioned folder tree) is built once and shared by every report.
+        if name not in self._frames:
+            self._frames[name] = self.spark.read.parquet(self._paths[name])
+        return self._frames[name]
 
     def parsed(self) -> DataFrame:
         """Raw readings with parsed ``ts``, ``value`` and first failed rule
@@ -125,6 +130,21 @@ class DataSet:
             self._paths["enriched"] = self.store.write(self.enriched_plan(), "enriched")
         return self._read("enriched").select(*ENRICHED_COLUMNS)
 
+    def municipal_totals(self) -> DataFrame:
+        """Total hourly consumption (half up, 3 decimals) and distinct buildings per
+        municipality, building type, energy and unit, written once."""
+        if "municipal_totals" not in self._paths:
+            from gridlens.operators.joins import with_buildings
+            from gridlens.operators.summaries import total
+
+            rows = with_buildings(self.hourly(), self.inputs.buildings,
+                                  cols=["municipality", "building_type"])
+            totals = (rows.groupBy("municipality", "building_type", "energy", "unit")
+                      .agg(F.round(total(), 3).alias("total"),
+                           F.count_distinct("building_id").alias("buildings")))
+            self._paths["municipal_totals"] = self.store.write(totals, "municipal_totals")
+        return self._read("municipal_totals")
+
     def path(self, name: str) -> str | None:
         return self._paths.get(name)
 

@@ -89,9 +89,8 @@ def refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
     d = DataSet(spark, data_dir, layouts, store=store, files_per_partition=files_per_partition,
                 resume=True)
     written: dict[str, tuple[str, str]] = {}
-    raw = d.inputs.readings_raw
 
-    hourly = d.hourly()
+    d.hourly()
     written["hourly"] = ("parquet", d.path("hourly"))
     if d.funnel:
         log.info("cleaning funnel: %s", d.funnel)
@@ -109,14 +108,8 @@ def refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
     written["enriched"] = ("parquet", d.path("enriched"))
     written["enriched_csv"] = ("csv", _step(store, "enriched_csv", lambda: e, fmt="csv"))
 
-    totals_path = _step(store, "municipal_totals", lambda: (
-        hourly.join(F.broadcast(d.inputs.buildings.select("building_id", "municipality",
-                                                          "building_type")), "building_id", "left")
-        .groupBy("municipality", "building_type", "energy", "unit")
-        .agg(F.round(summaries.total(), 3).alias("total"),
-             F.count_distinct("building_id").alias("buildings"))))
-    written["municipal_totals"] = ("parquet", totals_path)
-    spark.read.parquet(totals_path).createOrReplaceTempView("municipal_totals")
+    d.municipal_totals().createOrReplaceTempView("municipal_totals")
+    written["municipal_totals"] = ("parquet", d.path("municipal_totals"))
 
     for name, f in CSV_SUMMARIES.items():
         written[name] = ("csv", _step(store, name, lambda f=f: f(e), fmt="csv", single_file=True))
