@@ -86,7 +86,9 @@ class TableStore:
         return self.latest(name) is not None
 
     def new_version(self, name: str) -> str:
-        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
+        # Microsecond UTC stamps order versions by time of writing.
+        now = time.time_ns() // 1000
+        stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime(now // 1_000_000)) + f"{now % 1_000_000:06d}"
         return f"{self.root}/{name}/v={stamp}-{uuid.uuid4().hex[:8]}"
 
     def write(self, df: DataFrame, name: str, fmt: str = "parquet",
@@ -99,7 +101,8 @@ class TableStore:
             write_csv(df, path, single_file=single_file)
         else:
             write_parquet(df, path, single_file=single_file)
-        return path
+        fs, jpath, _ = _fs_and_path(self.spark, path)
+        return fs.makeQualified(jpath).toString()
 
     def read(self, name: str, fmt: str = "parquet", schema=None) -> DataFrame:
         path = self.latest(name)
