@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import logging
+import math
 import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +27,10 @@ from gridlens.sources.sinks import TableStore
 log = logging.getLogger("gridlens")
 
 HOURLY_COLUMNS = ("building_id", "energy", "unit", "date", "hour", "consumption")
+# Folders of the hourly table (days of the two-year span times energies) and the
+# target number of readings per file, for deriving the files per folder.
+DATE_ENERGY_FOLDERS = 731 * 3
+ROWS_PER_FILE = 2_000_000
 
 _OPEN: dict[tuple, "DataSet"] = {}
 
@@ -41,7 +46,7 @@ class DataSet:
     """Raw inputs of one folder and their stage tables."""
 
     def __init__(self, spark: SparkSession, data_dir: str, layouts=DAY_FIRST_LAYOUTS,
-                 store: TableStore | None = None, files_per_partition: int = 1,
+                 store: TableStore | None = None, files_per_partition: int | None = None,
                  resume: bool = False):
         prepare_session(spark)
         self.spark = spark
@@ -96,22 +101,47 @@ class DataSet:
             self._raw_counts = raw_obs.get
         return self._read("parsed")
 
+    def files_per_folder(self) -> int:
+        """Files per date-energy folder of the hourly table: the given number, or
+        one per ``ROWS_PER_FILE`` valid readings of an average folder."""
+        if self.files_per_partition:
+            return self.files_per_partition
+        self.parsed()
+        c = getattr(self, "_raw_counts", {})
+        valid = c.get("input", 0) - sum(c.get(r, 0) for r in cleaning.REJECT_REASONS)
+        return max(1, math.ceil(valid / (DATE_ENERGY_FOLDERS * ROWS_PER_FILE)))
+
     def hourly(self) -> DataFrame:
-        """Hourly table, written partitioned by date and energy; the cleaning
-        funnel is observed during the writes and logged."""
+        """Hourly table, written partitioned by date and energy.
+
+        Valid readings are clustered once on (date, energy, bucket), the bucket
+        hashing (building, hour) into the folder's file count: deduplication,
+        the hourly mean and the partitioned write all run inside that single
+        shuffle, each task writing whole folder parts, and a building reporting
+        many times an hour is spread over buckets by hour. The funnel counts are
+        observed during the writes and logged (indicative if tasks are retried;
+        the funnel report computes them exactly).
+        """
         if "hourly" not in self._paths:
             kept_obs, hourly_obs = Observation("kept"), Observation("hourly")
-            parsed = self.parsed()
-            valid = parsed.filter(F.col("reason").isNull())
+            buckets = self.files_per_folder()
+            valid = self.parsed().filter(F.col("reason").isNull())
             valid = valid.select("*", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"))
-            valid = valid.repartition(*cleaning.CLUSTER_KEYS)
-            kept = (valid.groupBy(*cleaning.CLUSTER_KEYS, "unit", "ts")
+            valid = valid.select("*", F.pmod(F.xxhash64("building_id", "hour"), F.lit(buckets))
+                                 .alias("_bucket"))
+            layout = ("date", "energy", "_bucket")
+            valid = valid.repartition(*layout)
+            kept = (valid.groupBy(*layout, "building_id", "hour", "unit", "ts")
                     .agg(F.min("value").alias("value"))
                     .observe(kept_obs, F.count(F.lit(1)).alias("kept")))
-            hourly = cleaning.hourly_mean(kept).observe(hourly_obs, F.count(F.lit(1)).alias("hourly"))
-            self._paths["hourly"] = self.store.write(
-                hourly, "hourly", partition_by=("date", "energy"),
-                files_per_partition=self.files_per_partition)
+            hourly = (kept.groupBy(*layout, "building_id", "unit", "hour")
+                      .agg(cleaning.exact_mean("value").alias("consumption"))
+                      .observe(hourly_obs, F.count(F.lit(1)).alias("hourly"))
+                      .drop("_bucket"))
+            path = self.store.new_version("hourly")
+            (hourly.write.partitionBy("date", "energy")
+             .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))
+            self._paths["hourly"] = self.store.latest("hourly") or path
             f = {**getattr(self, "_raw_counts", {}), **kept_obs.get, **hourly_obs.get}
             if "input" in f:
                 f["duplicate"] = f["input"] - sum(f[r] for r in cleaning.REJECT_REASONS) - f["kept"]

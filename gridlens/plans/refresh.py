@@ -76,7 +76,7 @@ def outputs_report(spark: SparkSession, paths: dict[str, tuple[str, str]]) -> Da
 
 
 def refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
-            layouts=DAY_FIRST_LAYOUTS, files_per_partition: int = 1,
+            layouts=DAY_FIRST_LAYOUTS, files_per_partition: int | None = None,
             enforce_complete: bool = False) -> DataFrame:
     """Run every job in order into ``run_dir`` (resuming it) and report the outputs.
 
