@@ -4,8 +4,9 @@ Readings are parsed and filtered with the batch cleaning rules. A stateful
 operator keyed by (building_id, energy, unit, date) keeps, for each reading
 time of that day, the value that survives deduplication: the smallest value,
 or for corrections the one received last. Whenever a day changes it emits the
-day's hourly means, so a reading arriving weeks late still updates its hour;
-state is per building-day, so it is small per key and spread over the cluster.
+day's hourly means, so a reading arriving weeks late still updates its hour.
+State is one entry per distinct reading second of a building-day (at most
+86,400, however many readings arrive), and keys spread over the cluster.
 
 The sink appends emitted rows with their micro-batch id to a log table; the
 current table is the row with the highest batch id per key. A micro-batch
@@ -28,6 +29,7 @@ from pyspark.sql.types import (ArrayType, DateType, DoubleType, IntegerType, Lon
                                StringType, StructField, StructType)
 
 from gridlens.functions.parsing import DAY_FIRST_LAYOUTS
+from gridlens.functions.rounding import cents
 from gridlens.operators import cleaning
 from gridlens.operators.enrich import cost
 from gridlens.operators.joins import with_tariffs
@@ -37,7 +39,6 @@ from gridlens.session import prepare_session, work_dir
 
 DAY_KEY = ("building_id", "energy", "unit", "date")
 HOURLY_KEY = ("building_id", "energy", "unit", "date", "hour")
-UNITS = 10_000  # clean values are carried as whole units of 1e-4
 
 HOURLY_OUT = StructType([
     StructField("building_id", StringType()), StructField("energy", StringType()),
@@ -74,7 +75,7 @@ def stream_valid_readings(stream: DataFrame, layouts=DAY_FIRST_LAYOUTS) -> DataF
         "building_id", "energy", "unit", F.to_date(t).alias("date"),
         (F.hour(t) * 3600 + F.minute(t) * 60 + F.second(t)).cast("long").alias("second"),
         F.unix_micros(F.col("received_at")).alias("received"),
-        F.round(F.col("value") * F.lit(UNITS)).cast("long").alias("units"))
+        cents("value", 4).alias("units"))
 
 
 def _day_updater(policy: str):
