@@ -11,3 +11,28 @@ def test_approximate_distinct_counts_within_five_percent(spark, sf001):
         a = approx[name]
         assert (a.data_type, a.missing, a.completeness) == (e.data_type, e.missing, e.completeness)
         assert abs(a.distinct_values - e.distinct_values) <= 0.05 * e.distinct_values
+
+
+def test_approximate_peer_median_rank_bound(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from gridlens.operators.anomalies import add_intensity
+    from gridlens.operators.joins import with_buildings
+    from gridlens.plans.pipeline import open_dataset
+
+    d = open_dataset(spark, sf001)
+    rows = add_intensity(with_buildings(d.hourly(), d.inputs.buildings,
+                                        cols=["building_type", "area_m2"]))
+    rows = rows.filter(F.col("intensity").isNotNull() & F.col("building_type").isNotNull())
+    values = {}
+    for r in rows.select("building_type", "intensity").collect():
+        values.setdefault(r.building_type, []).append(r.intensity)
+    got = {r.building_type: r for r in jobs.approx_peer_median(spark, sf001).collect()}
+    assert set(got) == set(values)
+    for t, vs in values.items():
+        vs.sort()
+        n = len(vs)
+        assert got[t].n == n
+        target = -(-n // 2)
+        ranks = [i + 1 for i, v in enumerate(vs) if v == got[t].median]
+        assert ranks and min(abs(k - target) for k in ranks) <= 0.001 * n + 1e-9
