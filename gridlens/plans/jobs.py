@@ -18,6 +18,7 @@ from gridlens.operators.joins import with_buildings
 from gridlens.plans.pipeline import open_dataset
 from gridlens.schemas import RAW_TABLES
 from gridlens.sources.readers import read_table, table_path
+from gridlens.sources.views import register_views
 
 # Readings: cleaning and audits --------------------------------------------
 
@@ -63,7 +64,7 @@ def municipal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total hourly consumption and buildings per municipality, type, energy and
     unit; written as Parquet and registered as the ``municipal_totals`` view."""
     out = open_dataset(spark, data_dir).municipal_totals()
-    out.createOrReplaceTempView("municipal_totals")
+    register_views({"municipal_totals": out})
     return out
 
 

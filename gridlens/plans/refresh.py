@@ -20,6 +20,7 @@ from gridlens.functions.parsing import DAY_FIRST_LAYOUTS
 from gridlens.operators import anomalies, cleaning, dashboard, quality, stats, summaries
 from gridlens.plans.pipeline import DataSet, store_for
 from gridlens.sources.sinks import TableStore
+from gridlens.sources.views import register_views
 
 log = logging.getLogger("gridlens")
 
@@ -108,7 +109,7 @@ def refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
     written["enriched"] = ("parquet", d.path("enriched"))
     written["enriched_csv"] = ("csv", _step(store, "enriched_csv", lambda: e, fmt="csv"))
 
-    d.municipal_totals().createOrReplaceTempView("municipal_totals")
+    register_views({"municipal_totals": d.municipal_totals()})
     written["municipal_totals"] = ("parquet", d.path("municipal_totals"))
 
     for name, f in CSV_SUMMARIES.items():

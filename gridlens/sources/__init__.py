@@ -2,6 +2,7 @@
 
 from gridlens.sources.readers import RawInputs, read_csv, read_inputs, read_table
 from gridlens.sources.sinks import TableStore, write_csv, write_parquet, write_partitioned
+from gridlens.sources.views import register_views
 
 __all__ = ["RawInputs", "TableStore", "read_csv", "read_inputs", "read_table",
-           "write_csv", "write_parquet", "write_partitioned"]
+           "register_views", "write_csv", "write_parquet", "write_partitioned"]
