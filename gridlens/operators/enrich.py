@@ -36,15 +36,18 @@ def cost(consumption: str = "consumption", price: str = "unit_price"):
     return to_scaled(round_ratio(product, F.lit(10 ** (2 + PRICE_SCALE - 3))), 3)
 
 
-def add_type_deviation(df: DataFrame, by: str = "building_type") -> DataFrame:
+def add_type_deviation(df: DataFrame, by: str = "building_type",
+                       means_from: DataFrame | None = None) -> DataFrame:
     """consumption minus the mean consumption of all rows of its group (half up, 3 decimals).
 
     The group means are one row per group, computed with partial aggregation and
     joined back, so a large group never lands in one task (a window over five
-    building types would).
+    building types would). ``means_from`` may give a narrower table with the
+    same rows per group (e.g. before a left join that adds columns only).
     """
     c = cents("consumption")
-    means = (df.filter(F.col(by).isNotNull()).groupBy(by)
+    src = df if means_from is None else means_from
+    means = (src.filter(F.col(by).isNotNull()).groupBy(by)
              .agg(F.sum(c).alias("_s"), F.count("consumption").alias("_n")))
     out = join_aggregate(df, means, by)
     # In thousandths: 10*c - 10*s/n, rounded half away from zero.
@@ -59,8 +62,12 @@ def enrich(hourly: DataFrame, buildings: DataFrame, weather: DataFrame,
     per-occupant and per-m2 ratios, type deviation and calendar columns taken
     from the reading's own hour."""
     base = hourly.select("*", hour_key("date", "hour").alias("ts_h"))
-    joined = with_tariffs(with_weather(with_buildings(base, buildings), weather), tariffs,
-                          how=tariff_join)
+    with_attrs = with_buildings(base, buildings)
+    joined = with_tariffs(with_weather(with_attrs, weather), tariffs, how=tariff_join)
+    # The weather join is a left join on a unique key, so it changes no row
+    # count: type means are taken before it, from a narrower plan.
+    priced = with_tariffs(with_attrs.select("building_type", "consumption", "energy", "date"),
+                          tariffs, how=tariff_join)
     c = cents("consumption")
     derived = joined.select(
         "*",
@@ -70,4 +77,4 @@ def enrich(hourly: DataFrame, buildings: DataFrame, weather: DataFrame,
         season("ts_h").alias("season"), F.month("ts_h").alias("month"),
         F.year("ts_h").alias("year"), weekday("ts_h").alias("weekday"))
     derived = derived.withColumn("ipe", F.col("per_m2"))
-    return add_type_deviation(derived).select(*ENRICHED_COLUMNS)
+    return add_type_deviation(derived, means_from=priced).select(*ENRICHED_COLUMNS)

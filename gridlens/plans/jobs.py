@@ -339,7 +339,9 @@ def area_daily_regression(spark, data_dir):
 
 
 def electricity_density_by_type(spark, data_dir):
-    pivot = summaries.energy_pivot_with_attributes(_e(spark, data_dir))
+    # Only electricity values enter the density: pivot the electricity rows alone.
+    e = _e(spark, data_dir).filter(F.col("energy") == "electricite")
+    pivot = summaries.energy_pivot_with_attributes(e, energies=("electricite",))
     return stats.kernel_density(pivot, "electricite", "building_type")
 
 
