@@ -3,7 +3,7 @@
 import duckdb
 import pytest
 
-from gridlens.plans import reference_sql
+from gridlens.plans import sql_statements
 from gridlens.plans.compare import same_rows
 
 TABLES = ("buildings", "readings_raw", "weather_raw", "tariffs")
@@ -19,8 +19,8 @@ def duck(sf001):
     con.close()
 
 
-@pytest.mark.parametrize("name", reference_sql.available())
+@pytest.mark.parametrize("name", sql_statements.available())
 def test_report_matches_sql(spark, sf001, duck, name):
-    got = reference_sql.runner(name)(spark, sf001).toPandas()
-    want = duck.execute(reference_sql.sql_for(name)).df()
+    got = sql_statements.runner(name)(spark, sf001).toPandas()
+    want = duck.execute(sql_statements.sql_for(name)).df()
     assert same_rows(got, want) is None
