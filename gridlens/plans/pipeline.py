@@ -111,6 +111,26 @@ class DataSet:
         valid = c.get("input", 0) - sum(c.get(r, 0) for r in cleaning.REJECT_REASONS)
         return max(1, math.ceil(valid / (DATE_ENERGY_FOLDERS * ROWS_PER_FILE)))
 
+    def hourly_layout_plan(self, kept_obs: Observation | None = None,
+                           hourly_obs: Observation | None = None) -> DataFrame:
+        """Hourly rows clustered for the partitioned write (see :meth:`hourly`)."""
+        buckets = self.files_per_folder()
+        valid = self.parsed().filter(F.col("reason").isNull())
+        valid = valid.select("*", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"))
+        valid = valid.select("*", F.pmod(F.xxhash64("building_id", "hour"), F.lit(buckets))
+                             .alias("_bucket"))
+        layout = ("date", "energy", "_bucket")
+        valid = valid.repartition(*layout)
+        kept = (valid.groupBy(*layout, "building_id", "hour", "unit", "ts")
+                .agg(F.min("value").alias("value")))
+        if kept_obs is not None:
+            kept = kept.observe(kept_obs, F.count(F.lit(1)).alias("kept"))
+        hourly = (kept.groupBy(*layout, "building_id", "unit", "hour")
+                  .agg(cleaning.exact_mean("value").alias("consumption")))
+        if hourly_obs is not None:
+            hourly = hourly.observe(hourly_obs, F.count(F.lit(1)).alias("hourly"))
+        return hourly.drop("_bucket")
+
     def hourly(self) -> DataFrame:
         """Hourly table, written partitioned by date and energy.
 
@@ -124,20 +144,7 @@ class DataSet:
         """
         if "hourly" not in self._paths:
             kept_obs, hourly_obs = Observation("kept"), Observation("hourly")
-            buckets = self.files_per_folder()
-            valid = self.parsed().filter(F.col("reason").isNull())
-            valid = valid.select("*", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"))
-            valid = valid.select("*", F.pmod(F.xxhash64("building_id", "hour"), F.lit(buckets))
-                                 .alias("_bucket"))
-            layout = ("date", "energy", "_bucket")
-            valid = valid.repartition(*layout)
-            kept = (valid.groupBy(*layout, "building_id", "hour", "unit", "ts")
-                    .agg(F.min("value").alias("value"))
-                    .observe(kept_obs, F.count(F.lit(1)).alias("kept")))
-            hourly = (kept.groupBy(*layout, "building_id", "unit", "hour")
-                      .agg(cleaning.exact_mean("value").alias("consumption"))
-                      .observe(hourly_obs, F.count(F.lit(1)).alias("hourly"))
-                      .drop("_bucket"))
+            hourly = self.hourly_layout_plan(kept_obs, hourly_obs)
             path = self.store.new_version("hourly")
             (hourly.write.partitionBy("date", "energy")
              .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))

@@ -28,3 +28,18 @@ def test_cleaning_uses_one_hash_shuffle(spark, sf001):
 def test_scan_reads_only_needed_columns(spark, sf001):
     plan = _plan(jobs.readings_per_building(spark, sf001))
     assert "ReadSchema: struct<building_id:string>" in plan
+
+
+def test_cleaning_and_layout_share_one_shuffle(spark, sf001):
+    d = DataSet(spark, sf001)
+    plan = d.hourly_layout_plan()._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert "SortAggregate" not in plan
+
+
+def test_enrichment_does_not_shuffle_fact_rows(spark, sf001):
+    d = DataSet(spark, sf001)
+    plan = d.enriched_plan()._jdf.queryExecution().executedPlan().toString()
+    # Buildings, weather (small here), tariffs and type means are all broadcast.
+    assert "Exchange hashpartitioning" not in plan
+    assert plan.count("BroadcastHashJoin") == 4
