@@ -188,3 +188,15 @@ def repair_report(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS) -> DataFrame:
         metrics += [f"null_before_fill_{m}", f"null_after_fill_{m}"]
     pairs = ", ".join(f"'{m}', cast(`{m}` as bigint)" for m in metrics)
     return row.selectExpr(f"stack({len(metrics)}, {pairs}) as (metric, rows)")
+
+
+def gap_hours(hourly: DataFrame) -> DataFrame:
+    """Per municipality: first and last observed hour, hours with observations,
+    and the hours missing in between (what gap filling has to bridge)."""
+    g = hourly.groupBy("municipality").agg(
+        F.min("ts_h").alias("first_hour"), F.max("ts_h").alias("last_hour"),
+        F.count("*").alias("hours_present"))
+    span = (F.unix_micros(F.col("last_hour").cast("timestamp"))
+            - F.unix_micros(F.col("first_hour").cast("timestamp"))) / F.lit(3_600_000_000) + 1
+    return g.select("municipality", "first_hour", "last_hour", "hours_present",
+                    (span.cast("long") - F.col("hours_present")).alias("hours_missing"))

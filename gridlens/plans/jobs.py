@@ -476,3 +476,10 @@ def forecast_accuracy(spark, data_dir):
 def hourly_completeness(spark, data_dir):
     """Share of hours present per building and energy within the days they report."""
     return quality.hourly_completeness(open_dataset(spark, data_dir).hourly())
+
+
+def weather_gap_hours(spark, data_dir):
+    """Hours missing per municipality between its first and last weather observation."""
+    d = open_dataset(spark, data_dir)
+    hourly = weather.resample_hourly(weather.repaired_observations(d.inputs.weather_raw, d.layouts))
+    return weather.gap_hours(hourly)
