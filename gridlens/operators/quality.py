@@ -222,3 +222,20 @@ def hourly_completeness(hourly: DataFrame, hours_per_day: int = 24) -> DataFrame
     return g.select("building_id", "energy", "days", "hours",
                     percent_2(F.col("hours"), F.col("days") * F.lit(hours_per_day))
                     .alias("completeness"))
+
+
+def corrections(parsed: DataFrame) -> DataFrame:
+    """Per building and energy: distinct reading keys (building, time, energy) among
+    valid readings, keys re-sent with a different value, and the mean absolute change
+    from the first received value to the last (ties on receipt time: smallest value)."""
+    valid = parsed.filter(F.col("reason").isNull())
+    received = F.unix_micros(F.col("received_at"))
+    keys = valid.groupBy("building_id", "energy", "ts").agg(
+        F.count_distinct("value").alias("_values"),
+        F.min_by("value", F.struct(received, F.col("value"))).alias("_first"),
+        F.min_by("value", F.struct(-received, F.col("value"))).alias("_last"))
+    changed = F.col("_values") > 1
+    return keys.groupBy("building_id", "energy").agg(
+        F.count("*").alias("keys"),
+        F.count_if(changed).alias("corrected_keys"),
+        F.avg(F.when(changed, F.abs(F.col("_last") - F.col("_first")))).alias("mean_abs_change"))

@@ -483,3 +483,8 @@ def weather_gap_hours(spark, data_dir):
     d = open_dataset(spark, data_dir)
     hourly = weather.resample_hourly(weather.repaired_observations(d.inputs.weather_raw, d.layouts))
     return weather.gap_hours(hourly)
+
+
+def correction_report(spark, data_dir):
+    """Re-sent readings per building and energy and how much the corrections moved values."""
+    return quality.corrections(open_dataset(spark, data_dir).parsed())
