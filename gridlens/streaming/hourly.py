@@ -83,26 +83,38 @@ def _day_updater(policy: str):
     emit the day's hourly means (exact, half up to 2 decimals)."""
 
     def update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        parts = [b[["second", "received", "units"]] for b in batches]
+        sec, rec, units = [], [], []
         if state.exists:
-            sec, rec, units = state.get
-            parts.insert(0, pd.DataFrame({"second": sec, "received": rec, "units": units}))
-        rows = pd.concat(parts, ignore_index=True).astype("int64")
+            s0, r0, u0 = state.get
+            sec.append(np.asarray(s0, dtype=np.int64))
+            rec.append(np.asarray(r0, dtype=np.int64))
+            units.append(np.asarray(u0, dtype=np.int64))
+        for b in batches:
+            sec.append(b["second"].to_numpy(np.int64))
+            rec.append(b["received"].to_numpy(np.int64))
+            units.append(b["units"].to_numpy(np.int64))
+        sec, rec, units = np.concatenate(sec), np.concatenate(rec), np.concatenate(units)
         if policy == "latest":
             # Latest received wins; among rows received together, the smallest value.
-            rows = rows.sort_values(["second", "received", "units"], ascending=[True, False, True])
+            order = np.lexsort((units, -rec, sec))
         else:
-            rows = rows.sort_values(["second", "units"])
-        kept = rows.drop_duplicates("second", keep="first")
-        state.update((kept["second"].tolist(), kept["received"].tolist(), kept["units"].tolist()))
-        hour = kept["second"].to_numpy() // 3600
-        g = pd.DataFrame({"hour": hour, "units": kept["units"].to_numpy()}).groupby("hour")["units"]
-        s, n = g.sum(), g.count()
-        cents = (2 * s.to_numpy() + 100 * n.to_numpy()) // (200 * n.to_numpy())
+            order = np.lexsort((units, sec))
+        sec, rec, units = sec[order], rec[order], units[order]
+        first = np.ones(len(sec), dtype=bool)
+        first[1:] = sec[1:] != sec[:-1]
+        sec, rec, units = sec[first], rec[first], units[first]
+        state.update((sec.tolist(), rec.tolist(), units.tolist()))
+        hour = sec // 3600
+        hours = np.unique(hour)
+        idx = np.searchsorted(hours, hour)
+        s = np.bincount(idx, weights=None, minlength=len(hours)).astype(np.int64)
+        total = np.zeros(len(hours), dtype=np.int64)
+        np.add.at(total, idx, units)
+        cents = (2 * total + 100 * s) // (200 * s)
         building_id, energy, unit, date = key
         yield pd.DataFrame({
             "building_id": building_id, "energy": energy, "unit": unit, "date": date,
-            "hour": s.index.to_numpy().astype(np.int32), "consumption": cents / 100.0})
+            "hour": hours.astype(np.int32), "consumption": cents / 100.0})
 
     return update
 
