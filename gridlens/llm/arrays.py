@@ -112,3 +112,11 @@ def windows(words: np.ndarray, size: int) -> np.ndarray:
     for k in range(1, size):
         out = mix(out * np.uint64(_BASE) + words[k:n + k])
     return out
+
+
+def unmix(x: np.ndarray) -> np.ndarray:
+    """The number that :func:`mix` was given."""
+    back = np.uint64(pow(0xD6E8FEB86659FD93, -1, 1 << 64))
+    x = (x ^ (x >> np.uint64(32))) * back
+    x = (x ^ (x >> np.uint64(32))) * back
+    return x ^ (x >> np.uint64(32))

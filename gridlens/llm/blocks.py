@@ -72,3 +72,11 @@ def gather(batches: Iterable[pa.RecordBatch], dtypes: list[str]) -> Iterator[tup
                 mine.append(column[k])
     for bucket in sorted(held):
         yield bucket, [np.concatenate(c) for c in held.pop(bucket)]
+
+
+def summed(keys: np.ndarray, *columns: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct keys in ascending order with the sums of the other columns."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    starts = np.flatnonzero(np.append(len(keys) > 0, keys[1:] != keys[:-1]))
+    return keys[starts], *[np.add.reduceat(c[order], starts, dtype=np.int64) if len(starts) else c[:0] for c in columns]
