@@ -13,8 +13,9 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from gridlens.llm import mixing, quality, sharding
+from gridlens.llm import decontamination, mixing, near_duplicates, quality, sharding
 from gridlens.session import work_dir
 
 
@@ -24,6 +25,17 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     return quality.judge_documents(docs, labels, docs.columns).filter("kept").select("row.*")
 
 
+def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keeps one document of each group of near-duplicates."""
+    return near_duplicates.drop_near_duplicates(docs)
+
+
+def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drops documents that hold a passage of the benchmark."""
+    benchmark = spark.read.parquet(f"{data_dir}/benchmark.parquet")
+    return decontamination.find_benchmark(docs, benchmark, docs.columns).filter(F.size("spans") == 0).select("row.*")
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Samples documents so that their tokens meet the target mix."""
     return mixing.mix_documents(docs, docs.columns).filter("sampled").select("row.*")
@@ -36,6 +48,8 @@ def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", keep_good),
+    ("near duplicates", keep_distinct),
+    ("benchmark decontamination", keep_uncontaminated),
     ("source mixing", mix_sources),
     ("sharding", shard),
 ]

@@ -46,7 +46,7 @@ def _tempered(totals: dict, power: float) -> dict:
     return {k: v / whole for k, v in raised.items()}
 
 
-def rake(cells: DataFrame, power: float = 0.8, tolerance: float = 1e-4, max_sweeps: int = 25) -> DataFrame:
+def rake(cells: DataFrame, power: float = 0.9, tolerance: float = 1e-4, max_sweeps: int = 25) -> DataFrame:
     """``cells`` (``source``, ``lang``, ``topic``, ``tokens``) with a ``weight`` each.
 
     The target share of every source, language and topic is its present share
@@ -97,7 +97,7 @@ def _margin(sums: dict, axis: int) -> dict:
 
 
 def mix_documents(docs: DataFrame, columns: list[str], topic: Column | None = None, key: str = "doc_id",
-                  text: str = "text", source: str = "source", lang: str = "lang", power: float = 0.8,
+                  text: str = "text", source: str = "source", lang: str = "lang", power: float = 0.9,
                   seed: int = 17) -> DataFrame:
     """``row`` (a struct of ``columns``) of every document with ``n_tokens``,
     ``topic``, ``weight`` (relative to the present mix), ``probability`` and

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from gridlens.llm.arrays import SPACED, Part, byte_values, mix, parts, windows
 from gridlens.llm.blocks import bucket_bits, gather, shuffle_blocks
 from gridlens.llm.components import connected_components
-from gridlens.operators.joins import join_aggregate
+from gridlens.operators.joins import join_aggregate, materialised_aggregate
 from gridlens.session import work_dir
 
 SHINGLE = 5
@@ -240,8 +240,9 @@ def _links(pairs: DataFrame, sets: DataFrame, docs: DataFrame, key: str, text: s
     return rows.mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id that links reach) of every document."""
+def linked_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``component`` (null for empty
+    sets) of every document; linked documents share a component."""
     spark = docs.sparkSession
     root = f"{work_dir(spark)}/gridlens/near/{uuid.uuid4().hex}"
 
@@ -279,10 +280,38 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
 
-    placed = described.join(joined, F.col("set_id") == F.col("node"), "left").select(
-        "doc_id", F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("component"))
+    return stored(described.join(joined, F.col("set_id") == F.col("node"), "left").select(
+        "doc_id", "text_hash", F.col("n").alias("n_shingles"),
+        F.when(F.col("n") > 0, F.coalesce("component", "set_id")).alias("component")), "result")
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` (the smallest id that links reach) of every document."""
+    placed = linked_sets(docs, key, text)
     lowest = placed.filter("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return placed.join(lowest, "component", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    return placed.join(lowest, "component", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+
+
+def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with one document of each component, that with the smallest id.
+
+    Documents without words all stay.
+    """
+    placed = linked_sets(docs, key, text).filter("component is not null")
+    identity = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), "text_hash")
+    kept = placed.groupBy("component").agg(F.min(identity).alias("kept"))
+    names = placed.groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
+    names = names.join(kept, "component").select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"),
+                                                 (identity == F.col("kept")).alias("stays"), "rows")
+    same = F.col(key).cast("long").eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("of_hash"))
+    left = docs.join(materialised_aggregate(names.filter("not stays")), same, "left_anti")
+    repeated = materialised_aggregate(names.filter("stays and rows > 1"))
+    if repeated.isEmpty():
+        return left
+    # Rows repeated in both id and text are one document too.
+    return left.join(repeated, same, "left_anti").unionByName(
+        left.join(repeated, same, "left_semi").dropDuplicates([key, text]))
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
