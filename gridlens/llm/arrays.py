@@ -1,6 +1,6 @@
 """Words and rolling hashes of whole Arrow text columns, as numpy arrays.
 
-Texts are handled a few megabytes at a time, straight from Arrow's buffers.
+Texts are handled half a megabyte at a time, straight from Arrow's buffers.
 A string's hash is a polynomial over random 64-bit numbers, one per byte value,
 so the hash of any substring is a difference of two prefix sums.
 """
@@ -12,10 +12,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
 
 _BASE = 0x9E3779B97F4A7C15 & ~7 | 3  # odd, so that it has an inverse modulo 2**64; 3 modulo 8 mixes best
 _INVERSE = pow(_BASE, -1, 1 << 64)
-PART_BYTES = 2 << 20
+PART_BYTES = 1 << 19
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Makes Spark hand texts to Python some megabytes at a time, however long they are."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2000)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20)
 
 
 def byte_values(lower: bool) -> np.ndarray:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Entries that a task holds before it sends them off.
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 
 
 def bucket_bits(docs: DataFrame, text: str = "text", bytes_per_bucket: int = 16 << 20) -> int:

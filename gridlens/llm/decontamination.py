@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
-from gridlens.llm.arrays import ALPHANUMERIC, Part, byte_values, parts
+from gridlens.llm.arrays import ALPHANUMERIC, Part, bound_batches, byte_values, parts
 
 WINDOW = 10
 #: Benchmark text that one pass over the documents searches for.
@@ -188,6 +188,7 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, columns: list[str], te
                    item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``row`` (a struct of ``columns``), ``n_words``, the ``spans`` of hit words
     (starts and exclusive ends in turn) and the sorted ids of the ``items`` found."""
+    bound_batches(docs.sparkSession)
     items = benchmark.select(F.col(item_id).cast("string").alias("id"), F.col(item_text).alias("text"))
     total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     n_blocks = 1 + 2 * total // BLOCK_BYTES  # hashing spreads the items; twice as many blocks leave room

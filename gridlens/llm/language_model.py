@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.arrays import SPACED, Part, byte_values, mix, parts, unmix
+from gridlens.llm.arrays import SPACED, Part, bound_batches, byte_values, mix, parts, unmix
 from gridlens.llm.blocks import bucket_bits, gather, shuffle_blocks, summed
 from gridlens.session import work_dir
 
@@ -193,6 +193,7 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
     ``base_score`` (smoothed word frequencies) and ``score`` (the model), both as
     log10 probabilities of the whole text, and the ``perplexity`` per token.
     """
+    bound_batches(docs.sparkSession)
     held_out = F.coalesce(F.crc32(F.col(key).cast("string")) % folds == 0, F.lit(True))
     rows = docs.select(F.col(key).alias("doc_id"), held_out.alias("held_out"), F.coalesce(text, F.lit("")).alias("text"))
     model = BigramModel(shared_folder(docs.sparkSession), bucket_bits(docs, text))

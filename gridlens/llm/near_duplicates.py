@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.arrays import SPACED, Part, byte_values, mix, parts, windows
+from gridlens.llm.arrays import SPACED, Part, bound_batches, byte_values, mix, parts, windows
 from gridlens.llm.blocks import bucket_bits, gather, shuffle_blocks
 from gridlens.llm.components import connected_components
 from gridlens.operators.joins import join_aggregate, materialised_aggregate
@@ -41,9 +41,9 @@ from gridlens.session import work_dir
 
 SHINGLE = 5
 #: Bits of the two tables; a fuller table costs time, never a link.
-REPEATED_BITS, FREQUENT_BITS = 27, 24
+REPEATED_BITS, FREQUENT_BITS = 27, 27
 #: Lists longer than this make a shingle frequent.
-FREQUENT = 50
+FREQUENT = 10
 #: Share of all hashes, from the low end, that is counted.
 COUNTED = int(0.3 * 2**64)
 #: Documents compared with one query in one group.
@@ -99,7 +99,7 @@ def shingle_tables(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
         mark, "bucket int, repeated binary, frequent binary")
     repeated = np.zeros(1 << (REPEATED_BITS - 3), dtype=np.uint8)
     frequent = np.zeros(1 << (FREQUENT_BITS - 3), dtype=np.uint8)
-    for row in marked.toLocalIterator():  # 18 MB in all, whatever the input
+    for row in marked.toLocalIterator():  # 32 MB in all, whatever the input
         for table, piece in ((repeated, row["repeated"]), (frequent, row["frequent"])):
             table[row["bucket"] * len(piece):(row["bucket"] + 1) * len(piece)] = np.frombuffer(piece, dtype=np.uint8)
     return repeated, frequent
@@ -244,6 +244,7 @@ def linked_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """``doc_id``, ``text_hash``, ``n_shingles`` and ``component`` (null for empty
     sets) of every document; linked documents share a component."""
     spark = docs.sparkSession
+    bound_batches(spark)
     root = f"{work_dir(spark)}/gridlens/near/{uuid.uuid4().hex}"
 
     def stored(df: DataFrame, name: str) -> DataFrame:

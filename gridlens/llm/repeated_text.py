@@ -32,15 +32,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridlens.llm.arrays import Part, byte_values, hashes, mix, parts
+from gridlens.llm.arrays import Part, bound_batches, byte_values, hashes, mix, parts
 from gridlens.llm.blocks import bucket_bits, gather, shuffle_blocks
 from gridlens.operators.joins import join_aggregate
 from gridlens.session import work_dir
 
 LENGTH = 200
 ANCHOR = 40
-#: Windows handled at a time; positions within such a step take 20 bits.
-STEP = 1 << 20
+#: Windows handled at a time; positions within such a step take 18 bits.
+STEP = 1 << 17
 #: Stretches of text around one anchor that are sorted together.
 GROUP = 512
 
@@ -224,6 +224,7 @@ def remove_repeats(docs: DataFrame, columns: list[str], text: str = "text") -> D
     """``row`` (a struct of ``columns``), ``n_bytes``, ``n_removed``, ``n_spans``,
     ``kept_sha256`` and ``kept``, the remaining bytes."""
     spark = docs.sparkSession
+    bound_batches(spark)
     root = f"{work_dir(spark)}/gridlens/repeats/{uuid.uuid4().hex}"
 
     def stored(df: DataFrame, name: str) -> DataFrame:

@@ -10,11 +10,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from gridlens.llm.arrays import bound_batches
+
 
 def map_texts(docs: DataFrame, columns: list[str], text: str, function: Callable[[str], tuple],
               fields: str) -> DataFrame:
     """``row`` (a struct of ``columns``) and the ``fields`` (a DDL string) that
     ``function`` returns for each text. A null text is passed as an empty one."""
+    bound_batches(docs.sparkSession)
     rows = docs.select(F.struct(*columns).alias("row"), F.coalesce(text, F.lit("")).alias("text"))
     schema = StructType([rows.schema["row"], *StructType.fromDDL(fields)])
 
