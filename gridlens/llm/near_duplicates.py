@@ -8,7 +8,7 @@ linked documents form components. No link is lost:
 2. Sets are ordered with frequent shingles last, otherwise by hash. Linked sets
    must share a shingle in the first part of that order, so only those parts that
    repeat become inverted lists. Equal sets count once.
-3. Every member of a list is compared with the list's first one. The links found
+3. Every member of a list is compared with a few of them. The links found
    already join large groups of copies; afterwards only members that still lie in
    different components are compared with each other.
 4. A parity bitmap of each set bounds its distance to others and discards nearly
@@ -46,6 +46,8 @@ REPEATED_BITS, FREQUENT_BITS = 27, 27
 FREQUENT = 10
 #: Share of all hashes, from the low end, that is counted.
 COUNTED = int(0.3 * 2**64)
+#: Members of each list that all others are compared with at first.
+HEADS = 4
 #: Documents compared with one query in one group.
 GROUP = 128
 
@@ -258,11 +260,15 @@ def linked_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     sets = stored(described.filter("n > 0").groupBy("set_id").agg(first.alias("s")).select("set_id", "s.*"), "sets")
     lists = sets.select("set_id", "n", "n_short", F.posexplode("tokens").alias("place", "token"))
     lists = lists.select("set_id", "n", (F.col("place") < F.col("n_short")).alias("short"), "token")
-    heads = lists.groupBy("token").agg(F.min("set_id").alias("a"), F.count(F.lit(1)).alias("size"),
-                                       F.min_by("n", "set_id").alias("n_a")).filter("size > 1").drop("size")
+    # Several heads per list, drawn by hash: where copies of copies miss one head, they meet another.
+    draws = [F.min_by(F.struct(F.col("set_id").alias("a"), F.col("n").alias("n_a")), F.xxhash64(F.lit(k), "set_id"))
+             for k in range(HEADS)]
+    heads = (lists.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.array(*draws).alias("heads")).filter("size > 1")
+             .select("token", F.explode(F.array_distinct("heads")).alias("head")).select("token", "head.*"))
     fits = "5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)"
     members = lists.select("token", F.col("set_id").alias("b"), F.col("n").alias("n_b"))
-    pairs = heads.join(members, "token").filter(f"a <> b and {fits}").select("a", "b").distinct()
+    pairs = heads.join(members, "token").filter(f"a <> b and {fits}").select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     tried = stored(_may_link(pairs, sets), "tried-1")
     links = stored(_links(tried, sets, docs, key, text), "links-1")
     joined = connected_components(links)

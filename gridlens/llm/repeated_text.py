@@ -41,6 +41,7 @@ LENGTH = 200
 ANCHOR = 40
 #: Windows handled at a time; positions within such a step take 18 bits.
 STEP = 1 << 17
+OPEN = ["u8", "i8", "i4", "u1"]  # window, text id, place, whether it was found again
 #: Stretches of text around one anchor that are sorted together.
 GROUP = 512
 
@@ -171,16 +172,19 @@ def repeated_windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.nda
 
 def sorted_edges(texts: DataFrame, runs: DataFrame) -> DataFrame:
     """Repeated windows (``text_id``, ``first``, ``last``) among runs that share an
-    anchor; with ``window`` set, a single window that its group could not decide."""
+    anchor. Rows with ``windows`` set hold packed arrays instead: hashes, text ids,
+    places and findings of windows that have to meet the other parts of their group."""
     wanted = runs.filter("sorted").groupBy("text_id").agg(
-        F.collect_list(F.struct("first", "last", "anchor", "n_groups")).alias("runs")).withColumnRenamed("text_id", "of")
+        F.collect_list(F.struct("first", "last", "anchor", "n_groups")).alias("runs"))
+    # One of several copies of a text stands for all.
+    wanted = wanted.join(texts.groupBy("text_id").agg(F.min("key").alias("of_key")), "text_id").withColumnRenamed("text_id", "of")
     # Positions count bytes, so the text is cut as binary.
-    cut = (join_aggregate(texts, wanted, F.col("text_id") == F.col("of"), "inner")
+    cut = (join_aggregate(texts, wanted, (F.col("text_id") == F.col("of")) & F.col("key").eqNullSafe(F.col("of_key")), "inner")
            .select("text_id", F.encode("text", "UTF-8").alias("data"), F.explode("runs").alias("run")).select("text_id", "data", "run.*")
            .select("text_id", "first", "anchor", "n_groups", F.pmod(F.xxhash64("text_id", "first"), F.col("n_groups")).alias("part"),
                    F.expr(f"substring(data, first + 1, last - first + {LENGTH})").alias("stretch"))
            .repartition("anchor", "part").sortWithinPartitions("anchor", "part"))
-    fields = ["text_id", "first", "last", "window", "again"]
+    fields = ["text_id", "first", "last", "windows"]
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
@@ -198,13 +202,11 @@ def sorted_edges(texts: DataFrame, runs: DataFrame) -> DataFrame:
             edge = np.flatnonzero(np.append(True, (np.diff(stretch) != 0) | (again[1:] != again[:-1])))
             ends = np.append(edge[1:], len(again)) - 1
             edge, ends = edge[again[edge]], ends[again[edge]]
-            n = int(open_.sum())
+            packed = [c[open_].astype(k).tobytes() for c, k in zip((hashed, ids, first, again), OPEN, strict=True)]
             return pa.RecordBatch.from_arrays([
-                pa.array(np.concatenate([ids[edge], ids[open_]])), pa.array(np.concatenate([first[edge], first[open_]]).astype(np.int32)),
-                pa.array(np.concatenate([first[ends], first[open_]]).astype(np.int32)),
-                pa.array(np.concatenate([np.zeros(len(edge), dtype=np.int64), hashed[open_].view(np.int64)]),
-                         mask=np.arange(len(edge) + n) < len(edge)),
-                pa.array(np.concatenate([np.ones(len(edge), dtype=bool), again[open_]]))], names=fields)
+                pa.array([*ids[edge].tolist(), None], pa.int64()), pa.array([*first[edge].tolist(), None], pa.int32()),
+                pa.array([*first[ends].tolist(), None], pa.int32()),
+                pa.array([*[None] * len(edge), packed if open_.any() else None], pa.list_(pa.binary()))], names=fields)
 
         last = None
         for batch in batches:
@@ -217,10 +219,28 @@ def sorted_edges(texts: DataFrame, runs: DataFrame) -> DataFrame:
         if held:
             yield search()
 
-    return cut.mapInArrow(run, "text_id long, first int, last int, window long, again boolean")
+    return cut.mapInArrow(run, "text_id long, first int, last int, windows array<binary>")
 
 
-def remove_repeats(docs: DataFrame, columns: list[str], text: str = "text") -> DataFrame:
+def met_windows(edges: DataFrame, bits: int) -> DataFrame:
+    """Windows that were unique in their part of a group but occur in another one."""
+    def produce(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
+        for batch in batches:
+            for packed in batch.column(0).to_pylist():
+                yield tuple(np.frombuffer(c, dtype=k) for c, k in zip(packed, OPEN, strict=True))
+
+    def meet(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, (hashed, ids, first, again) in gather(batches, OPEN):
+            _, kind, counts = np.unique(hashed, return_inverse=True, return_counts=True)
+            new = (counts[kind] > 1) & (again == 0)
+            yield pa.RecordBatch.from_arrays([pa.array(ids[new]), pa.array(first[new]), pa.array(first[new])],
+                                             names=["text_id", "first", "last"])
+
+    return shuffle_blocks(edges.filter("windows is not null").select("windows"), produce, lambda *c: c, OPEN, bits).mapInArrow(
+        meet, "text_id long, first int, last int")
+
+
+def remove_repeats(docs: DataFrame, columns: list[str], key: str = "doc_id", text: str = "text") -> DataFrame:
     """``row`` (a struct of ``columns``), ``n_bytes``, ``n_removed``, ``n_spans``,
     ``kept_sha256`` and ``kept``, the remaining bytes."""
     spark = docs.sparkSession
@@ -232,15 +252,14 @@ def remove_repeats(docs: DataFrame, columns: list[str], text: str = "text") -> D
         return spark.read.parquet(f"{root}/{name}")
 
     body = F.coalesce(text, F.lit(""))
-    texts = docs.select(F.xxhash64(body).alias("text_id"), body.alias("text"))
-    runs = stored(shared_runs(texts, bucket_bits(docs, text)), "runs")
+    texts = docs.select(F.xxhash64(body).alias("text_id"), body.alias("text"), F.col(key).alias("key"))
+    bits = bucket_bits(docs, text)
+    runs = stored(shared_runs(texts.drop("key"), bits), "runs")
     edges = stored(sorted_edges(texts, runs), "edges")
-    met = edges.filter("window is not null")
-    twice = met.groupBy("window").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("window")
     copies = texts.groupBy("text_id").agg(F.count(F.lit(1)).alias("n"), F.max(F.octet_length("text")).alias("n_bytes"))
     ranges = (runs.filter("recurs").select("text_id", "first", "last")
-              .unionByName(edges.filter("window is null").select("text_id", "first", "last"))
-              .unionByName(met.filter("not again").join(twice, "window", "left_semi").select("text_id", "first", "last"))
+              .unionByName(edges.filter("text_id is not null").select("text_id", "first", "last"))
+              .unionByName(met_windows(edges, bits))
               .unionByName(copies.filter(f"n > 1 and n_bytes >= {LENGTH}")
                            .select("text_id", F.lit(0).alias("first"), (F.col("n_bytes") - LENGTH).cast("int").alias("last"))))
     found = ranges.groupBy("text_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges")).withColumnRenamed("text_id", "of")
