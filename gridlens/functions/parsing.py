@@ -30,11 +30,11 @@ MONTH_FIRST_LAYOUTS = (
 
 # A number as the cleaning rules accept it: optional sign, digits with an
 # optional point, optional exponent. Rejects NaN, Infinity and type suffixes.
-_FINITE_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_FINITE_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A raw reading that is "plain numeric" for the audit: optional minus, digits,
 # at most one point or comma, digits. No blanks, no exponent.
-_PLAIN_NUMERIC = r"^-?[0-9]+[.,]?[0-9]*$"
+_PLAIN_NUMERIC = r"^-?[0-9]+[.,]?[0-9]*\z"
 
 _MAX_DOUBLE = 1.7976931348623157e308
 

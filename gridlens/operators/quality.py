@@ -91,7 +91,9 @@ def value_stats(df: DataFrame, value, by: str = "energy") -> DataFrame:
     v = df.select(by, value.alias("value")).filter(F.col("value").isNotNull())
     moments = v.groupBy(by).agg(
         F.count("*").alias("count"),
-        exact_mean("value").alias("mean"),
+        # Exact sums hold values up to 1e13; a group with a larger one gets the plain mean.
+        F.when(F.max(F.abs("value")) >= 1e13, F.round(F.avg("value"), 2))
+        .otherwise(exact_mean(F.when(F.abs("value") < 1e13, F.col("value")))).alias("mean"),
         F.round(F.stddev_samp("value"), 2).alias("std"),
         F.round(F.min("value"), 2).alias("min"),
         F.round(F.max("value"), 2).alias("max"))
@@ -187,17 +189,19 @@ def late_arrivals(parsed: DataFrame, late_after_s: int = 86400) -> DataFrame:
 def orphan_keys(fact: DataFrame, dim: DataFrame, key: str = "building_id",
                 count_name: str = "hourly_rows") -> DataFrame:
     """Keys of ``fact`` with no row in ``dim``, with their number of fact rows."""
-    return (fact.join(dim.select(key), key, "left_anti")
-            .groupBy(key).agg(F.count("*").alias(count_name)))
+    # Counting first leaves one row per key for the join, also for a key with very many rows.
+    return (fact.groupBy(key).agg(F.count("*").alias(count_name))
+            .join(dim.select(key), key, "left_anti"))
 
 
 def missing_report(df: DataFrame) -> DataFrame:
     """Columns with at least one missing value (NULL, or empty for strings)."""
-    prof = column_profile(df)
-    rows = df.agg(F.count("*").alias("_rows"))
-    return (prof.filter(F.col("missing") > 0).crossJoin(rows)
-            .select("column_name", "missing",
-                    percent_2(F.col("missing"), F.col("_rows")).alias("percent")))
+    counts = df.agg(F.count("*").alias("_rows"), *[
+        F.count_if(F.col(f.name).isNull() | (F.col(f.name) == "" if f.dataType.simpleString() == "string" else F.lit(False)))
+        .alias(f.name) for f in df.schema.fields])
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("missing")) for c in df.columns])
+    return (counts.select("_rows", F.inline(columns)).filter(F.col("missing") > 0)
+            .select("column_name", "missing", percent_2(F.col("missing"), F.col("_rows")).alias("percent")))
 
 
 class IncompleteDataError(RuntimeError):
@@ -225,12 +229,12 @@ def hourly_completeness(hourly: DataFrame, hours_per_day: int = 24) -> DataFrame
 
 
 def corrections(parsed: DataFrame) -> DataFrame:
-    """Per building and energy: distinct reading keys (building, time, energy) among
-    valid readings, keys re-sent with a different value, and the mean absolute change
+    """Per building and energy: distinct reading keys (building, time as sent, energy)
+    among valid readings, keys re-sent with a different value, and the mean absolute change
     from the first received value to the last (ties on receipt time: smallest value)."""
     valid = parsed.filter(F.col("reason").isNull())
     received = F.unix_micros(F.col("received_at"))
-    keys = valid.groupBy("building_id", "energy", "ts").agg(
+    keys = valid.groupBy("building_id", "energy", "ts_raw").agg(
         F.count_distinct("value").alias("_values"),
         F.min_by("value", F.struct(received, F.col("value"))).alias("_first"),
         F.min_by("value", F.struct(-received, F.col("value"))).alias("_last"))

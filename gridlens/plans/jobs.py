@@ -20,6 +20,16 @@ from gridlens.schemas import RAW_TABLES
 from gridlens.sources.readers import read_table, table_path
 from gridlens.sources.views import register_views
 
+
+def _publish(spark: SparkSession, data_dir: str, name: str, report: DataFrame) -> DataFrame:
+    """Compute a report once, write it as Parquet and as header CSV, and return it
+    from the written table."""
+    store = open_dataset(spark, data_dir).store
+    table = spark.read.parquet(store.write(report, name))
+    store.write(table, f"{name}_csv", fmt="csv")
+    return table
+
+
 # Readings: cleaning and audits --------------------------------------------
 
 
@@ -183,8 +193,12 @@ def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly, repaired, gap-filled weather, written as Parquet."""
-    return open_dataset(spark, data_dir).weather()
+    """Hourly, repaired, gap-filled weather, written as Parquet with a profile of
+    its columns before and after."""
+    d = open_dataset(spark, data_dir)
+    d.store.write(quality.column_profile(d.inputs.weather_raw), "weather_profile_before")
+    d.store.write(quality.column_profile(d.weather()), "weather_profile_after")
+    return d.weather()
 
 
 def weather_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -217,8 +231,13 @@ def off_grid_weather_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched table, written as Parquet (and as header CSV by the refresh job)."""
-    return open_dataset(spark, data_dir).enriched()
+    """The enriched table, written as Parquet and as header CSV, with reports of
+    buildings missing from the register and of hours without weather."""
+    d = open_dataset(spark, data_dir)
+    d.store.write(d.enriched(), "enriched_csv", fmt="csv")
+    d.store.write(orphan_building_ids(spark, data_dir), "orphan_building_ids")
+    d.store.write(weather_coverage(spark, data_dir), "weather_coverage")
+    return d.enriched()
 
 
 def _e(spark, data_dir) -> DataFrame:
@@ -246,11 +265,11 @@ def enrichment_completeness_gate(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def segment_stats(spark, data_dir):
-    return summaries.segment_stats(_e(spark, data_dir))
+    return _publish(spark, data_dir, "segment_stats", summaries.segment_stats(_e(spark, data_dir)))
 
 
 def building_totals(spark, data_dir):
-    return summaries.building_totals(_e(spark, data_dir))
+    return _publish(spark, data_dir, "building_totals", summaries.building_totals(_e(spark, data_dir)))
 
 
 def top_consumers(spark, data_dir):
@@ -262,19 +281,19 @@ def bottom_consumers(spark, data_dir):
 
 
 def totals_by_rating(spark, data_dir):
-    return summaries.totals_by_rating(_e(spark, data_dir))
+    return _publish(spark, data_dir, "totals_by_rating", summaries.totals_by_rating(_e(spark, data_dir)))
 
 
 def monthly_trend(spark, data_dir):
-    return summaries.monthly_trend(_e(spark, data_dir))
+    return _publish(spark, data_dir, "monthly_trend", summaries.monthly_trend(_e(spark, data_dir)))
 
 
 def seasonal_mean(spark, data_dir):
-    return summaries.seasonal_mean(_e(spark, data_dir))
+    return _publish(spark, data_dir, "seasonal_mean", summaries.seasonal_mean(_e(spark, data_dir)))
 
 
 def rating_comparison(spark, data_dir):
-    return summaries.rating_comparison(_e(spark, data_dir))
+    return _publish(spark, data_dir, "rating_comparison", summaries.rating_comparison(_e(spark, data_dir)))
 
 
 def daily_totals_by_energy(spark, data_dir):
@@ -351,11 +370,12 @@ def energy_pair_distribution(spark, data_dir):
 
 
 def correlation_matrix(spark, data_dir):
-    return stats.correlation_matrix(summaries.hourly_feature_table(_e(spark, data_dir)))
+    return _publish(spark, data_dir, "correlation_matrix", stats.correlation_matrix(summaries.hourly_feature_table(_e(spark, data_dir))))
 
 
 def strong_correlations(spark, data_dir):
-    return stats.strong_correlations(correlation_matrix(spark, data_dir))
+    return stats.strong_correlations(
+        stats.correlation_matrix(summaries.hourly_feature_table(_e(spark, data_dir))))
 
 
 def weather_energy_correlations(spark, data_dir):
@@ -392,11 +412,11 @@ def audit_scorecard(spark, data_dir):
 
 
 def audit_shortlist(spark, data_dir):
-    return anomalies.audit_shortlist(anomalies.audit_scorecard(_e(spark, data_dir)))
+    return _publish(spark, data_dir, "audit_shortlist", anomalies.audit_shortlist(anomalies.audit_scorecard(_e(spark, data_dir))))
 
 
 def anomaly_log(spark, data_dir):
-    return anomalies.anomaly_log(_e(spark, data_dir))
+    return _publish(spark, data_dir, "anomaly_log", anomalies.anomaly_log(_e(spark, data_dir)))
 
 
 def annual_intensity(spark, data_dir):

@@ -12,7 +12,6 @@ from __future__ import annotations
 import hashlib
 import logging
 import math
-import os
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,24 +19,29 @@ from pyspark.sql import functions as F
 from gridlens.functions.parsing import DAY_FIRST_LAYOUTS
 from gridlens.operators import cleaning, weather
 from gridlens.operators.enrich import ENRICHED_COLUMNS, enrich
+from gridlens.schemas import RAW_TABLES
 from gridlens.session import prepare_session, work_dir
-from gridlens.sources.readers import RawInputs, read_inputs
-from gridlens.sources.sinks import TableStore
+from gridlens.sources.readers import RawInputs, read_inputs, table_path
+from gridlens.sources.sinks import TableStore, list_files
 
 log = logging.getLogger("gridlens")
 
 HOURLY_COLUMNS = ("building_id", "energy", "unit", "date", "hour", "consumption")
-# Folders of the hourly table (days of the two-year span times energies) and the
-# target number of readings per file, for deriving the files per folder.
-DATE_ENERGY_FOLDERS = 731 * 3
+# Target number of readings per file of the hourly table.
 ROWS_PER_FILE = 2_000_000
 
 _OPEN: dict[tuple, "DataSet"] = {}
 
 
+def input_fingerprint(spark: SparkSession, data_dir: str) -> str:
+    """Changes whenever a file of the raw tables is added, removed or rewritten."""
+    files = sorted(f for name in RAW_TABLES for f in list_files(spark, table_path(data_dir, name)))
+    return hashlib.sha1(repr(files).encode()).hexdigest()
+
+
 def store_for(spark: SparkSession, data_dir: str, layouts=DAY_FIRST_LAYOUTS) -> TableStore:
-    """Table store of one data set under the session's work folder."""
-    key = f"{os.path.abspath(data_dir)}|{'/'.join(layouts)}"
+    """Table store of one state of a data set under the session's work folder."""
+    key = f"{data_dir.rstrip('/')}|{'/'.join(layouts)}|{input_fingerprint(spark, data_dir)}"
     tag = hashlib.sha1(key.encode()).hexdigest()[:12]
     return TableStore(spark, f"{work_dir(spark)}/gridlens/{tag}")
 
@@ -103,13 +107,12 @@ class DataSet:
 
     def files_per_folder(self) -> int:
         """Files per date-energy folder of the hourly table: the given number, or
-        one per ``ROWS_PER_FILE`` valid readings of an average folder."""
+        one per ``ROWS_PER_FILE`` valid readings of the largest folder."""
         if self.files_per_partition:
             return self.files_per_partition
-        self.parsed()
-        c = getattr(self, "_raw_counts", {})
-        valid = c.get("input", 0) - sum(c.get(r, 0) for r in cleaning.REJECT_REASONS)
-        return max(1, math.ceil(valid / (DATE_ENERGY_FOLDERS * ROWS_PER_FILE)))
+        valid = self.parsed().filter(F.col("reason").isNull())
+        largest = valid.groupBy(F.to_date("ts"), "energy").count().agg(F.max("count")).first()[0]
+        return max(1, math.ceil((largest or 0) / ROWS_PER_FILE))
 
     def hourly_layout_plan(self, kept_obs: Observation | None = None,
                            hourly_obs: Observation | None = None) -> DataFrame:
@@ -187,8 +190,10 @@ class DataSet:
 
 
 def open_dataset(spark: SparkSession, data_dir: str, layouts=DAY_FIRST_LAYOUTS) -> DataSet:
-    """The data set of a folder, shared by all jobs of this Spark application."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(data_dir), tuple(layouts))
+    """The data set of a folder, shared by all jobs of this Spark application until
+    its input files change."""
+    key = (spark.sparkContext.applicationId, data_dir.rstrip("/"), tuple(layouts),
+           input_fingerprint(spark, data_dir))
     if key not in _OPEN:
         _OPEN[key] = DataSet(spark, data_dir, layouts)
     return _OPEN[key]

@@ -59,6 +59,10 @@ def _step(store: TableStore, name: str, build: Callable[[], DataFrame], fmt: str
     return path
 
 
+# Summaries with rows per reading or building: written by as many tasks as hold them.
+GROWING = {"anomaly_log", "building_totals", "audit_shortlist"}
+
+
 def build_panels(store: TableStore, enriched: DataFrame) -> dict[str, str]:
     """Write the six dashboard panel tables; returns their paths."""
     return {name: _step(store, name, lambda f=f: f(enriched), single_file=True)
@@ -113,7 +117,8 @@ def refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
     written["municipal_totals"] = ("parquet", d.path("municipal_totals"))
 
     for name, f in CSV_SUMMARIES.items():
-        written[name] = ("csv", _step(store, name, lambda f=f: f(e), fmt="csv", single_file=True))
+        written[name] = ("csv", _step(store, name, lambda f=f: f(e), fmt="csv",
+                                      single_file=name not in GROWING))
     for name, path in build_panels(store, e).items():
         written[name] = ("parquet", path)
 

@@ -21,11 +21,12 @@ def prepare_session(spark: SparkSession) -> SparkSession:
 def work_dir(spark: SparkSession) -> str:
     """Folder for materialised tables and streaming checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir`` (a shared folder). Only a local
+    Uses the cluster's ``spark.checkpoint.dir`` (a shared folder) as it is set, so
+    that a later application finds what an earlier one has finished. Only a local
     session without one gets a fresh temporary folder, as in tests.
     """
     sc = spark.sparkContext
-    found = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    found = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if found:
         return found.rstrip("/")
     if not sc.master.startswith("local"):

@@ -59,6 +59,16 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, jpath, jvm
 
 
+def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Path, length and time of change of every file at or below ``path``."""
+    fs, base, _ = _fs_and_path(spark, path)
+    files, found = fs.listFiles(base, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return found
+
+
 class TableStore:
     """Named, versioned tables under one root folder (see module notes)."""
 
