@@ -34,6 +34,9 @@ from gridlens.session import work_dir
 #: Stand-ins for the hashes of a text's end and of the place before its first word.
 END, BEGIN = np.uint64(0x5EED0E4D5EED0E4D), np.uint64(0x5EED0B015EED0B01)
 
+#: Largest count that fits a byte; nearly all pairs are rarer.
+MOST = 255
+
 
 def tokens_of(part: Part, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Hashes of all words with an end after each text, the word before each, and where texts start."""
@@ -51,16 +54,24 @@ def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
 
 
 class Arrays:
-    """Columns sorted by their first one, in files per range of hashes."""
+    """Columns sorted by their first one, in files per range of hashes.
+
+    With ``short`` keys a file holds 32 bits of each hash below those that name the
+    file, half the size; about one absent key in ten thousand is then mistaken for
+    another one.
+    """
+
+    def __init__(self, folder: str, name: str, n_columns: int, bits: int, short: bool = False):
+        self.folder, self.name, self.n_columns, self.bits, self.short = folder, name, n_columns, bits, short
 
-    def __init__(self, folder: str, name: str, n_columns: int, bits: int):
-        self.folder, self.name, self.n_columns, self.bits = folder, name, n_columns, bits
+    def _stored(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys << np.uint64(self.bits)) >> np.uint64(32)).astype(np.uint32) if self.short else keys
 
     def _path(self, bucket: int, column: int) -> str:
         return f"{self.folder}/{self.name}-{bucket}-{column}.npy"
 
-    def save(self, bucket: int, columns: Iterable[np.ndarray]) -> None:
-        for i, column in enumerate(columns):
+    def save(self, bucket: int, keys: np.ndarray, *columns: np.ndarray) -> None:
+        for i, column in enumerate((self._stored(keys), *columns)):
             part = f"{self._path(bucket, i)}.{uuid.uuid4().hex}"
             with open(part, "wb") as out:
                 np.save(out, column)
@@ -75,7 +86,7 @@ class Arrays:
             stored = _mapped(self._path(bucket, 0))
             if stored is None or not len(stored):
                 continue
-            own = distinct[start:end]
+            own = self._stored(distinct[start:end])
             at = np.minimum(np.searchsorted(stored, own), len(stored) - 1)
             hit = stored[at] == own
             for i, values in enumerate(out):
@@ -103,7 +114,8 @@ class BigramModel:
 
     def __init__(self, folder: str, bits: int):
         self.words = Arrays(folder, "words", 2, bits)  # hash, count
-        self.pairs = Arrays(folder, "pairs", 2, bits)  # key, count
+        self.pairs = Arrays(folder, "pairs", 2, bits, short=True)  # key, count up to MOST
+        self.frequent_pairs = Arrays(folder, "frequent-pairs", 2, bits)  # key, count from MOST on
         # Upper half of a hash; as context: tokens after it, words after it once, twice and more; as word: contexts.
         self.contexts = Arrays(folder, "contexts", 6, bits)
         self.n_tokens = self.n_words = self.n_pairs = 0
@@ -112,7 +124,7 @@ class BigramModel:
 
     def train(self, docs: DataFrame, text: str) -> None:
         texts, bits = docs.select(text), self.words.bits
-        words, pairs, contexts = self.words, self.pairs, self.contexts
+        words, pairs, frequent, contexts = self.words, self.pairs, self.frequent_pairs, self.contexts
 
         def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
             for part in (p for b in batches for p in parts(b.column(0))):
@@ -127,14 +139,16 @@ class BigramModel:
         def store_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for bucket, columns in gather(batches, ["u8", "u4"]):
                 keys, counts = summed(*columns)
-                words.save(bucket, (keys, counts))
+                words.save(bucket, keys, counts.astype(np.uint32))
                 yield pa.RecordBatch.from_pydict({"n": [int(counts.sum())], "v": [len(keys)]})
 
         def store_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
             """Stores a bucket of pairs and passes on what they say about either word."""
             for bucket, columns in gather(batches, ["u8", "u4"]):
                 keys, counts = summed(*columns)
-                pairs.save(bucket, (keys, counts.astype(np.uint32)))
+                pairs.save(bucket, keys, np.minimum(counts, MOST).astype(np.uint8))
+                often = counts >= MOST
+                frequent.save(bucket, keys[often], counts[often].astype(np.uint32))
                 plain, zero = unmix(keys), np.zeros(len(keys), dtype=np.int64)
                 yield (plain & ~np.uint64(0xFFFFFFFF), counts, *[(counts == k) * 1 for k in (1, 2)], (counts > 2) * 1,
                        zero, (counts == 3) * 1, (counts == 4) * 1)
@@ -143,7 +157,7 @@ class BigramModel:
         def store_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for bucket, columns in gather(batches, ["u8", *["u4"] * 7]):
                 keys, *sums = summed(*columns)
-                contexts.save(bucket, (keys, *sums[:5]))
+                contexts.save(bucket, keys, *[s.astype(np.uint32) for s in sums[:5]])
                 yield pa.RecordBatch.from_pydict(
                     {f"p{k}": [int(s.sum())] for k, s in zip((1, 2, 3, 4), (sums[1], sums[2], sums[5], sums[6]), strict=True)}
                     | {f"w{k}": [int((sums[4] == k).sum())] for k in (1, 2, 3, 4)}
@@ -170,7 +184,10 @@ class BigramModel:
         if self.n_pairs:
             lower = lower + (contexts - self.word_discounts[np.minimum(contexts, 3)]) / self.n_pairs
         total, once, twice, more, _ = self.contexts.find(before & upper)
-        seen = self.pairs.find(pair_keys(before, tokens))[0]
+        keys = pair_keys(before, tokens)
+        seen = self.pairs.find(keys)[0]
+        often = seen == MOST
+        seen[often] = np.maximum(MOST, self.frequent_pairs.find(keys[often])[0])
         d, known = self.pair_discounts, np.maximum(total, 1)
         own = (seen - d[np.minimum(seen, 3)]) / known + (d[1] * once + d[2] * twice + d[3] * more) / known * lower
         return self.words.find(tokens)[0], np.log10(np.where(total > 0, own, lower))
