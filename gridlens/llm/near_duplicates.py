@@ -7,10 +7,13 @@ linked documents form components. No link is lost:
    at all, and which are frequent.
 2. Sets are ordered with frequent shingles last, otherwise by hash. Linked sets
    must share a shingle in the first part of that order, so only those parts that
-   repeat become inverted lists. Equal sets count once.
-3. Every member of a list is compared with a few of them. The links found
-   already join large groups of copies; afterwards only members that still lie in
-   different components are compared with each other.
+   repeat become inverted lists. Equal sets count once. What precedes the first
+   shared shingle is not shared, so its place in both sets bounds their overlap;
+   most sets of a large group that differ too much are told apart by that alone.
+3. Every member of a list is compared with a few of them, first with the one that
+   has the fewest shingles of its own. The links found already join large groups
+   of copies; afterwards only members that still lie in different components are
+   compared with each other.
 4. A parity bitmap of each set bounds its distance to others and discards nearly
    all pairs that are not links. The rest is searched by T-occurrence: short
    inverted lists are merged with a heap, long ones probed by binary search, and
@@ -44,10 +47,10 @@ SHINGLE = 5
 REPEATED_BITS, FREQUENT_BITS = 27, 27
 #: Lists longer than this make a shingle frequent.
 FREQUENT = 10
-#: Share of all hashes, from the low end, that is counted.
-COUNTED = int(0.3 * 2**64)
 #: Members of each list that all others are compared with at first.
 HEADS = 4
+#: Whether sets ``a`` and ``b`` can overlap enough if their first shared shingle is at these places.
+REACH = "9 * least(n_a - place_a, n_b - place_b) >= 4 * (n_a + n_b)"
 #: Documents compared with one query in one group.
 GROUP = 128
 
@@ -69,22 +72,24 @@ def _table_place(hashed: np.ndarray, bits: int) -> np.ndarray:
 
 
 def shingle_tables(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Bit tables of repeated and of frequent shingles among those counted."""
+    """Bit tables of repeated and of frequent shingles."""
     bits = min(bucket_bits(docs, text), FREQUENT_BITS - 3)
 
     def produce(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
         values = byte_values(lower=True)
         for batch in batches:
             for part in parts(batch.column(0)):
-                found = [s[:np.searchsorted(s, np.uint64(COUNTED))] for s in shingle_sets(part, values)]
-                mixed = mix(np.concatenate(found))
-                yield mixed, np.ones(len(mixed), dtype=np.uint32)
+                mixed = mix(np.concatenate(list(shingle_sets(part, values))))
+                # The bucket's bits stay on top; the 32 bits after them move to the end and are sent.
+                low = np.uint64(64 - bits)
+                yield (mixed >> low << low | mixed << np.uint64(bits) >> np.uint64(32),)
 
-    def combine(hashed: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, ...]:
-        return np.unique(hashed, return_counts=True)
+    def combine(hashed: np.ndarray) -> tuple[np.ndarray, ...]:
+        distinct, counts = np.unique(hashed, return_counts=True)
+        return distinct, np.minimum(counts, FREQUENT + 1)
 
     def mark(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for bucket, (hashed, counts) in gather(batches, ["u8", "u4"]):
+        for bucket, (hashed, counts) in gather(batches, ["u4", "u1"]):
             order = np.argsort(hashed)
             hashed = hashed[order]
             starts = np.flatnonzero(np.append(True, hashed[1:] != hashed[:-1]))
@@ -92,12 +97,11 @@ def shingle_tables(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
             tables = []
             for table_bits, least in ((REPEATED_BITS, 2), (FREQUENT_BITS, FREQUENT + 1)):
                 table = np.zeros(1 << (table_bits - bits), dtype=bool)
-                table[(hashed[starts[totals >= least]] >> np.uint64(64 - table_bits)).astype(np.int64)
-                      - (bucket << (table_bits - bits))] = True
+                table[hashed[starts[totals >= least]] >> np.uint32(32 - table_bits + bits)] = True
                 tables.append(pa.array([np.packbits(table).tobytes()], pa.binary()))
             yield pa.RecordBatch.from_arrays([pa.array([bucket], pa.int32()), *tables], names=["bucket", "repeated", "frequent"])
 
-    marked = shuffle_blocks(docs.select(text), produce, combine, ["u8", "u4"], bits).mapInArrow(
+    marked = shuffle_blocks(docs.select(text), produce, combine, ["u4", "u1"], bits).mapInArrow(
         mark, "bucket int, repeated binary, frequent binary")
     repeated = np.zeros(1 << (REPEATED_BITS - 3), dtype=np.uint8)
     frequent = np.zeros(1 << (FREQUENT_BITS - 3), dtype=np.uint8)
@@ -112,12 +116,12 @@ def _marked(table: np.ndarray, bits: int, hashed: np.ndarray) -> np.ndarray:
     return (table[place >> np.uint64(3)] >> (7 - (place & np.uint64(7)).astype(np.uint8))) & 1 == 1
 
 
-SETS = "n long, set_id long, parity binary, tokens array<long>, n_short int"
+SETS = "n long, set_id long, parity binary, tokens array<long>, places array<int>, n_rare long"
 
 
 def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """Per document: set size, set id, parity bitmap and the repeated shingles of
-    its prefix; the first ``n_short`` of these also serve it as the smaller set."""
+    """Per document: set size, set id, parity bitmap, the repeated shingles of its
+    prefix with their places in the set's order, and how many are not frequent."""
     tables = docs.sparkSession.sparkContext.broadcast(shingle_tables(docs, text))
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,17 +133,16 @@ def describe_sets(docs: DataFrame, key: str, text: str) -> DataFrame:
                 for own in shingle_sets(part, values):
                     n = len(own)
                     if not n:
-                        out.append((0, 0, b"", [], 0))
+                        out.append((0, 0, b"", [], [], 0))
                         continue
                     often = _marked(frequent, FREQUENT_BITS, own)
                     prefix = np.concatenate([own[~often], own[often]])[:n - (4 * n + 4) // 5 + 1]
-                    keep = (prefix >= np.uint64(COUNTED)) | _marked(repeated, REPEATED_BITS, prefix)
-                    short = n - (8 * n + 8) // 9 + 1
+                    places = np.flatnonzero(_marked(repeated, REPEATED_BITS, prefix))
                     width = max(64, 1 << (n - 1).bit_length())
                     parity = np.packbits(np.bincount((own & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1)
                     set_id = int(mix(np.array([mix(own).sum() + np.uint64(n)]))[0].view(np.int64))
-                    out.append((n, set_id, parity.tobytes(), prefix[keep].view(np.int64), int(keep[:short].sum())))
-            types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.int32()]
+                    out.append((n, set_id, parity.tobytes(), prefix[places].view(np.int64), places, int((~often).sum())))
+            types = [pa.int64(), pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.int64()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(2), *[pa.array([x[i] for x in out], t) for i, t in enumerate(types)]],
                 names=["doc_id", "text_hash", *[f.split()[0] for f in SETS.split(", ")]])
@@ -255,34 +258,35 @@ def linked_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
 
     described = stored(describe_sets(docs, key, text), "described")
     # One document stands for all with an equal set.
-    first = F.min_by(F.struct("doc_id", "text_hash", "n", "parity", "tokens", "n_short"),
+    first = F.min_by(F.struct("doc_id", "text_hash", "n", "parity", "tokens", "places", "n_rare"),
                      F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)), "text_hash"))
     sets = stored(described.filter("n > 0").groupBy("set_id").agg(first.alias("s")).select("set_id", "s.*"), "sets")
-    lists = sets.select("set_id", "n", "n_short", F.posexplode("tokens").alias("place", "token"))
-    lists = lists.select("set_id", "n", (F.col("place") < F.col("n_short")).alias("short"), "token")
-    # Several heads per list, drawn by hash: where copies of copies miss one head, they meet another.
-    draws = [F.min_by(F.struct(F.col("set_id").alias("a"), F.col("n").alias("n_a")), F.xxhash64(F.lit(k), "set_id"))
-             for k in range(HEADS)]
-    heads = (lists.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.array(*draws).alias("heads")).filter("size > 1")
-             .select("token", F.explode(F.array_distinct("heads")).alias("head")).select("token", "head.*"))
-    fits = "5 * least(n_a, n_b) >= 4 * greatest(n_a, n_b)"
-    members = lists.select("token", F.col("set_id").alias("b"), F.col("n").alias("n_b"))
-    pairs = heads.join(members, "token").filter(f"a <> b and {fits}").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    lists = sets.select("set_id", "n", "n_rare", F.explode(F.arrays_zip("tokens", "places")).alias("at"))
+    lists = lists.select("set_id", "n", "n_rare", F.col("at.tokens").alias("token"), F.col("at.places").alias("place"))
+    # The set with the smallest share of rare shingles is nearest to the others. More heads are
+    # drawn by hash: where copies of copies miss one head, they meet another.
+    orders = [F.struct(F.col("n_rare") / F.col("n"), "set_id"), *[F.xxhash64(F.lit(k), "set_id") for k in range(1, HEADS)]]
+    head = F.struct(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"))
+    heads = (lists.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.array(*[F.min_by(head, o) for o in orders]).alias("heads"))
+             .filter("size > 1").select("token", F.explode(F.array_distinct("heads")).alias("head")).select("token", "head.*"))
+    members = lists.select("token", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"))
+    pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+    pairs = heads.join(members, "token").filter(f"a <> b and {REACH}").select(*pair).distinct()
     tried = stored(_may_link(pairs, sets), "tried-1")
     links = stored(_links(tried, sets, docs, key, text), "links-1")
     joined = connected_components(links)
 
     placed = stored(lists.join(joined, F.col("set_id") == F.col("node"), "left")
-                    .select("token", "set_id", "n", "short", F.coalesce("component", "set_id").alias("component")), "placed")
-    mixed = placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low <> high")
-    open_ = placed.join(mixed.select("token"), "token", "left_semi")
-    left, right = (open_.select("token", *[F.col(c).alias(f"{c}_{s}") for c in ("n", "short", "component")],
-                                F.col("set_id").alias(s)) for s in ("a", "b"))
-    pairs = (left.join(right, "token").filter(
-        f"component_a <> component_b and short_b and (n_a > n_b or n_a = n_b and a < b) and {fits}")
-        .select("a", "b").distinct())
-    pairs = pairs.join(tried, "a b".split(), "left_anti").join(tried.select(F.col("b").alias("a"), F.col("a").alias("b")), ["a", "b"], "left_anti")
+                    .select("token", "set_id", "n", "place", F.coalesce("component", "set_id").alias("component")), "placed")
+    mixed = (placed.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least_n"))
+             .filter("low <> high"))
+    open_ = placed.join(mixed, "token").filter("9 * (n - place) >= 4 * (n + least_n)")
+    # A component is named by its smallest set, so that of a list's lowest name is mostly its largest.
+    # Of two sets in different components, at least one lies outside it.
+    left, right = (rows.select("token", F.col("set_id").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("n", "place", "component")])
+                   for s, rows in (("a", open_.filter("component <> low")), ("b", open_)))
+    pairs = left.join(right, "token").filter(f"component_a <> component_b and {REACH}").select(*pair).distinct()
+    pairs = pairs.join(tried, ["a", "b"], "left_anti")
     more = stored(_links(stored(_may_link(pairs, sets), "tried-2"), sets, docs, key, text), "links-2")
     if not more.isEmpty():
         joined = connected_components(links.unionByName(more))
