@@ -44,11 +44,11 @@ from gridlens.session import work_dir
 
 SHINGLE = 5
 #: Bits of the two tables; a fuller table costs time, never a link.
-REPEATED_BITS, FREQUENT_BITS = 27, 27
+REPEATED_BITS, FREQUENT_BITS = 28, 27
 #: Lists longer than this make a shingle frequent.
 FREQUENT = 10
 #: Members of each list that all others are compared with at first.
-HEADS = 4
+HEADS = 2
 #: Whether sets ``a`` and ``b`` can overlap enough if their first shared shingle is at these places.
 REACH = "9 * least(n_a - place_a, n_b - place_b) >= 4 * (n_a + n_b)"
 #: Documents compared with one query in one group.
@@ -105,7 +105,7 @@ def shingle_tables(docs: DataFrame, text: str) -> tuple[np.ndarray, np.ndarray]:
         mark, "bucket int, repeated binary, frequent binary")
     repeated = np.zeros(1 << (REPEATED_BITS - 3), dtype=np.uint8)
     frequent = np.zeros(1 << (FREQUENT_BITS - 3), dtype=np.uint8)
-    for row in marked.toLocalIterator():  # 32 MB in all, whatever the input
+    for row in marked.toLocalIterator():  # 48 MB in all, whatever the input
         for table, piece in ((repeated, row["repeated"]), (frequent, row["frequent"])):
             table[row["bucket"] * len(piece):(row["bucket"] + 1) * len(piece)] = np.frombuffer(piece, dtype=np.uint8)
     return repeated, frequent
@@ -265,10 +265,11 @@ def linked_sets(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     lists = lists.select("set_id", "n", "n_rare", F.col("at.tokens").alias("token"), F.col("at.places").alias("place"))
     # The set with the smallest share of rare shingles is nearest to the others. More heads are
     # drawn by hash: where copies of copies miss one head, they meet another.
-    orders = [F.struct(F.col("n_rare") / F.col("n"), "set_id"), *[F.xxhash64(F.lit(k), "set_id") for k in range(1, HEADS)]]
-    head = F.struct(F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a"))
-    heads = (lists.groupBy("token").agg(F.count(F.lit(1)).alias("size"), F.array(*[F.min_by(head, o) for o in orders]).alias("heads"))
-             .filter("size > 1").select("token", F.explode(F.array_distinct("heads")).alias("head")).select("token", "head.*"))
+    orders = [F.floor(1_000_000 * F.col("n_rare") / F.col("n")), *[F.xxhash64(F.lit(k), "set_id") for k in range(1, HEADS)]]
+    head = [F.col("set_id").alias("a"), F.col("n").alias("n_a"), F.col("place").alias("place_a")]
+    heads = (lists.groupBy("token").agg(F.count(F.lit(1)).alias("size"),
+                                        F.array(*[F.min(F.struct(o.alias("order"), *head)) for o in orders]).alias("heads"))
+             .filter("size > 1").select("token", F.explode("heads").alias("head")).select("token", "head.*").drop("order"))
     members = lists.select("token", F.col("set_id").alias("b"), F.col("n").alias("n_b"), F.col("place").alias("place_b"))
     pair = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
     pairs = heads.join(members, "token").filter(f"a <> b and {REACH}").select(*pair).distinct()
