@@ -16,7 +16,7 @@ neither loses nor double counts anything.
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -200,9 +200,10 @@ def start_quarantine(spark: SparkSession, source: str, sink: str, checkpoint: st
     return writer.start()
 
 
-def stream_folder(spark: SparkSession, name: str) -> str:
-    """A new folder for one streaming run under the session's work folder."""
-    return f"{work_dir(spark)}/gridlens/streams/{name}-{uuid.uuid4().hex[:10]}"
+def stream_folder(spark: SparkSession, name: str, source: str) -> str:
+    """Folder of a continuous table under the session's work folder. It is the same
+    for each run over ``source``, so a restart goes on with the files that are new."""
+    return f"{work_dir(spark)}/gridlens/streams/{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
 def _source_of(data_dir: str) -> str:
@@ -211,22 +212,26 @@ def _source_of(data_dir: str) -> str:
 
 def stream_hourly_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the hourly stream over the whole raw table and return the resulting table."""
-    base = stream_folder(spark, "hourly")
+    base = stream_folder(spark, "hourly", _source_of(data_dir))
     start_hourly(spark, _source_of(data_dir), f"{base}/log", f"{base}/checkpoint").awaitTermination()
     return latest_per_key(spark.read.parquet(f"{base}/log"), HOURLY_KEY)
 
 
 def incremental_hourly_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge readings into the hourly table with corrections replacing earlier values."""
-    base = stream_folder(spark, "merge")
+    base = stream_folder(spark, "merge", _source_of(data_dir))
     start_hourly(spark, _source_of(data_dir), f"{base}/log", f"{base}/checkpoint",
                  policy="latest").awaitTermination()
     return latest_per_key(spark.read.parquet(f"{base}/log"), HOURLY_KEY)
 
 
 def stream_reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    base = stream_folder(spark, "quarantine")
-    start_quarantine(spark, _source_of(data_dir), f"{base}/sink", f"{base}/checkpoint").awaitTermination()
+    """Divert rows that fail a rule, while the others go on to an hourly table, and return the diverted ones."""
+    base = stream_folder(spark, "quarantine", _source_of(data_dir))
+    running = [start_quarantine(spark, _source_of(data_dir), f"{base}/sink", f"{base}/checkpoint"),
+               start_hourly(spark, _source_of(data_dir), f"{base}/hourly", f"{base}/hourly-checkpoint")]
+    for query in running:
+        query.awaitTermination()
     return spark.read.parquet(f"{base}/sink").select(*cleaning.RAW_COLUMNS, "reason")
 
 
@@ -234,7 +239,7 @@ def stream_daily_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     from gridlens.sources.readers import read_table, table_path
     from gridlens.schemas import TARIFFS
 
-    base = stream_folder(spark, "daily_cost")
+    base = stream_folder(spark, "daily_cost", _source_of(data_dir))
     tariffs = read_table(spark, table_path(data_dir, "tariffs"), TARIFFS)
     start_daily_cost(spark, _source_of(data_dir), tariffs, f"{base}/log",
                      f"{base}/checkpoint").awaitTermination()

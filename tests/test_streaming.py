@@ -105,3 +105,18 @@ def test_quarantine_stream_and_daily_cost(spark):
     want = cost_by_period(priced, "day").drop("grain")
     cols = ["building_id", "energy", "period", "consumption", "cost"]
     assert _sorted(got, cols) == _sorted(want, cols)
+
+
+def test_registered_stream_goes_on_with_new_files(spark):
+    folder = tempfile.mkdtemp(prefix="gridlens-stream-src-")
+    raw = readings(spark, _rows()).orderBy("received_at").collect()
+    schema = readings(spark, []).schema
+    cols = list(S.HOURLY_OUT.fieldNames())
+    for part in (raw[:100], raw[100:]):
+        spark.createDataFrame(part, schema).write.mode("append").parquet(f"{folder}/readings_raw.parquet")
+        got = S.stream_hourly_consumption(spark, folder)
+        seen = spark.read.parquet(f"{folder}/readings_raw.parquet")
+        assert _sorted(got, cols) == _sorted(cleaning.hourly_mean(cleaning.clean_readings(seen)), cols)
+    # Nothing is read twice: the second run added one micro-batch.
+    base = S.stream_folder(spark, "hourly", f"{folder}/readings_raw.parquet")
+    assert {r.batch_id for r in spark.read.parquet(f"{base}/log").select("batch_id").distinct().collect()} == {0, 1}
