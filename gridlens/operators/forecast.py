@@ -19,26 +19,26 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridlens.operators.joins import join_aggregate, with_buildings
 from gridlens.operators.summaries import total
 
 KEY = ("building_id", "energy")
 
 
-def daily_actuals(e: DataFrame) -> DataFrame:
-    """Daily total per building, energy and date; rows repeated by two tariffs count once."""
-    hourly = e.select("building_id", "energy", "unit", "date", "hour", "consumption").distinct()
+def daily_actuals(hourly: DataFrame) -> DataFrame:
+    """Daily total per building, energy and date."""
     return hourly.groupBy("building_id", "energy", "date").agg(total().alias("actual"))
 
 
-def _with_temperature(days: DataFrame, weather: DataFrame, sites: DataFrame) -> DataFrame:
+def _with_temperature(days: DataFrame, weather: DataFrame, buildings: DataFrame) -> DataFrame:
     day = weather.groupBy("municipality", F.to_date("ts_h").alias("date")).agg(
         F.avg("temperature").alias("_t"))
     month = weather.groupBy("municipality", F.month("ts_h").alias("_m")).agg(
         F.avg("temperature").alias("_tm"))
-    out = (days.join(F.broadcast(sites), "building_id", "left")
-           .join(day, ["municipality", "date"], "left")
-           .withColumn("_m", F.month("date"))
-           .join(F.broadcast(month), ["municipality", "_m"], "left"))
+    sites = buildings.select("building_id", "municipality").distinct()
+    out = (with_buildings(days, sites).join(day, ["municipality", "date"], "left")
+           .withColumn("_m", F.month("date")))
+    out = join_aggregate(out, month, ["municipality", "_m"])
     return out.withColumn("temperature", F.coalesce("_t", "_tm")).drop("_t", "_tm", "_m")
 
 
@@ -49,12 +49,11 @@ def baseline(actuals: DataFrame, cutoff: dt.date) -> DataFrame:
             .agg(F.avg("actual").alias("weekday_mean")))
 
 
-def forecast_daily(e: DataFrame, weather: DataFrame, cutoff: dt.date = dt.date(2024, 7, 1),
+def forecast_daily(hourly: DataFrame, buildings: DataFrame, weather: DataFrame, cutoff: dt.date = dt.date(2024, 7, 1),
                    end: dt.date = dt.date(2024, 12, 31)) -> DataFrame:
     """Forecast for every building, energy and date in [cutoff, end] that has an actual."""
-    actuals = daily_actuals(e)
-    sites = e.select("building_id", "municipality").distinct()
-    days = _with_temperature(actuals, weather, sites).withColumn("weekday", F.weekday("date"))
+    actuals = daily_actuals(hourly)
+    days = _with_temperature(actuals, weather, buildings).withColumn("weekday", F.weekday("date"))
     base = baseline(actuals, cutoff)
     train = (days.filter(F.col("date") < F.lit(cutoff)).join(base, [*KEY, "weekday"])
              .withColumn("_r", F.col("actual") - F.col("weekday_mean")))
@@ -65,13 +64,12 @@ def forecast_daily(e: DataFrame, weather: DataFrame, cutoff: dt.date = dt.date(2
     adjust = F.coalesce(F.col("_a") + F.col("_s") * F.col("temperature"), F.lit(0.0))
     value = F.coalesce(F.col("weekday_mean"), F.lit(0.0)) + F.when(
         F.col("weekday_mean").isNotNull(), adjust).otherwise(F.lit(0.0))
-    return target.select(*KEY, "date").join(
-        scored.select(*KEY, "date", F.greatest(value, F.lit(0.0)).alias("forecast")), [*KEY, "date"])
+    return scored.dropna(subset=list(KEY)).select(*KEY, "date", F.greatest(value, F.lit(0.0)).alias("forecast"))
 
 
-def forecast_error(e: DataFrame, forecast: DataFrame, cutoff: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
+def forecast_error(hourly: DataFrame, forecast: DataFrame, cutoff: dt.date = dt.date(2024, 7, 1)) -> DataFrame:
     """Mean absolute error of the forecast and of the weekday-mean baseline on the same rows."""
-    actuals = daily_actuals(e)
+    actuals = daily_actuals(hourly)
     base = baseline(actuals, cutoff)
     rows = (forecast.join(actuals, [*KEY, "date"])
             .withColumn("weekday", F.weekday("date"))

@@ -1,49 +1,53 @@
 """Joins of the fact tables to their dimensions.
 
-Dimensions are broadcast only after their row count has been checked against a
+Dimensions are broadcast only after their size has been checked against a
 bound; above it the join falls back to a shuffle join that scales with the data.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Row bound below which a dimension table is broadcast to every task.
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from gridlens.session import work_dir
+
+# Size below which a table is broadcast to every task.
+BROADCAST_BYTES = 128 << 20
 
 
-def bounded_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame | None:
-    """``broadcast(dim)`` when it has at most ``max_rows`` rows, else None.
+def bounded_broadcast(table: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """``table``, marked for broadcast when its rows take at most ``max_bytes``.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap on a large table.
+    Measured is their length as JSON, which also covers long names and nested
+    columns. Tables with very many rows are told apart by their count alone.
     """
-    n = dim.limit(max_rows + 1).count()
-    return F.broadcast(dim) if n <= max_rows else None
+    if table.count() > max_bytes // 16:
+        return table
+    row = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    size = table.select(F.length(row).alias("size")).agg(F.sum("size")).first()[0] or 0
+    return F.broadcast(table) if size <= max_bytes else table
 
 
-def materialised_aggregate(agg: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Write a per-group aggregate to the shared checkpoint folder, count it there,
-    and return it broadcast when it has at most ``max_rows`` rows.
+def written(table: DataFrame) -> DataFrame:
+    """``table``, computed once into a new folder under the shared work folder and read back."""
+    path = f"{work_dir(table.sparkSession)}/gridlens/aggregates/{uuid.uuid4().hex}"
+    table.write.parquet(path)
+    return table.sparkSession.read.parquet(path)
 
-    The aggregate is computed once and written as Parquet to a new folder under
-    the shared work folder, which also cuts its lineage; the size check then
-    reads only that small table. Above the bound it is returned as is, for a
-    shuffle join with adaptive skew splitting.
-    """
-    import uuid
 
-    from gridlens.session import work_dir
+def materialised_aggregate(agg: DataFrame, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
+    """A per-group aggregate, computed once and broadcast when it is small enough.
 
-    spark = agg.sparkSession
-    path = f"{work_dir(spark)}/gridlens/aggregates/{uuid.uuid4().hex}"
-    agg.write.parquet(path)
-    done = spark.read.parquet(path)
-    return F.broadcast(done) if done.count() <= max_rows else done
+    The size check reads only the written table. Above the bound it is returned as
+    is, for a shuffle join with adaptive skew splitting.
+    """
+    return bounded_broadcast(written(agg), max_bytes)
 
 
 def join_aggregate(df: DataFrame, agg: DataFrame, on, how: str = "left",
-                   max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Join rows to a per-group aggregate computed from data, broadcasting the
     aggregate after its size is checked (see :func:`materialised_aggregate`).
 
@@ -51,11 +55,11 @@ def join_aggregate(df: DataFrame, agg: DataFrame, on, how: str = "left",
     building) would send a large share of the rows to one task; the broadcast
     leaves the large side where it is.
     """
-    return df.join(materialised_aggregate(agg, max_rows), on, how)
+    return df.join(materialised_aggregate(agg, max_bytes), on, how)
 
 
 def with_buildings(df: DataFrame, buildings: DataFrame, cols=None,
-                   max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                   max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Left join on ``building_id``; ids absent from ``buildings`` keep NULL attributes.
 
     One building can hold a large share of all readings, so a shuffle join on
@@ -63,12 +67,11 @@ def with_buildings(df: DataFrame, buildings: DataFrame, cols=None,
     size allows; otherwise Spark's adaptive skew handling splits the hot key.
     """
     dim = buildings if cols is None else buildings.select("building_id", *cols)
-    small = bounded_broadcast(dim, max_broadcast_rows)
-    return df.join(small if small is not None else dim, "building_id", "left")
+    return df.join(bounded_broadcast(dim, max_broadcast_bytes), "building_id", "left")
 
 
 def with_tariffs(df: DataFrame, tariffs: DataFrame, how: str = "inner",
-                 max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                 max_broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """Attach ``valid_from`` and ``unit_price`` of every tariff whose period holds the date.
 
     Periods are inclusive on both ends. Overlapping periods give one row per
@@ -78,8 +81,8 @@ def with_tariffs(df: DataFrame, tariffs: DataFrame, how: str = "inner",
     partitions evenly instead of gathering each energy in one task.
     """
     t = tariffs.select(F.col("energy").alias("t_energy"), "valid_from", "valid_to", "unit_price")
-    small = bounded_broadcast(t, max_broadcast_rows)
-    if small is not None:
+    small = bounded_broadcast(t, max_broadcast_bytes)
+    if small is not t:
         cond = ((F.col("energy") == F.col("t_energy"))
                 & (F.col("date") >= F.col("valid_from")) & (F.col("date") <= F.col("valid_to")))
         out = df.join(small, cond, how)
@@ -101,11 +104,6 @@ def with_weather(df: DataFrame, weather: DataFrame) -> DataFrame:
     return df.join(w, ["municipality", "ts_h"], "left")
 
 
-def keep_top_groups(df: DataFrame, top: DataFrame, key: str) -> DataFrame:
-    """Semi-join to the keys of a small top-k table."""
-    return df.join(F.broadcast(top.select(key)), key, "left_semi")
-
-
 def complete_domain(df: DataFrame, key: str, values) -> DataFrame:
     """Exactly one row per listed key value, in order; absent values get NULL columns."""
     spark = df.sparkSession

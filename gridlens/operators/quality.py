@@ -155,18 +155,15 @@ def describe_numeric(df: DataFrame, cols) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each column."""
     from gridlens.operators.stats import exact_percentiles
 
-    parts = []
-    for c in cols:
-        one = df.select(F.lit(c).alias("measure"), F.col(c).alias("_v"))
-        moments = one.groupBy("measure").agg(
-            F.count("_v").alias("count"), F.avg("_v").alias("mean"),
-            F.stddev_samp("_v").alias("std"), F.min("_v").alias("min"), F.max("_v").alias("max"))
-        q = exact_percentiles(one, "measure", "_v", [0.25, 0.5, 0.75])
-        parts.append(moments.join(q.drop("n"), "measure", "left")
-                     .select("measure", "count", "mean", "std", "min",
-                             F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("median"),
-                             F.col("_q")[2].alias("q75"), "max"))
-    return reduce(DataFrame.unionByName, parts)
+    values = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("measure"), F.col(c).cast("double").alias("value")) for c in cols])))
+    moments = values.groupBy("measure").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
+    q = exact_percentiles(values, "measure", "value", [0.25, 0.5, 0.75])
+    return (moments.join(q.drop("n"), "measure", "left")
+            .select("measure", "count", "mean", "std", "min", F.col("_q")[0].alias("q25"),
+                    F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q75"), "max"))
 
 
 def late_arrivals(parsed: DataFrame, late_after_s: int = 86400) -> DataFrame:

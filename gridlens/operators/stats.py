@@ -1,9 +1,8 @@
 """Statistics over the enriched table: z-scores, quantiles, fits, correlations,
 densities and binned distributions, all as distributed aggregations.
 
-Exact quantiles use Spark's ``percentile``, whose buffer holds one count per
-distinct value of a group; consumption has two decimals in a bounded range, so
-that buffer is bounded by the value domain, not by the number of rows.
+Exact quantiles rank the counts of distinct values, range by range, so that no
+task has to hold all values of a group.
 """
 
 from __future__ import annotations
@@ -11,10 +10,10 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.operators.joins import join_aggregate
+from gridlens.operators.joins import join_aggregate, written
 
 FEATURES = ("electricite", "gaz", "eau", "temperature", "humidity", "solar", "wind",
             "area_m2", "occupants", "year_built")
@@ -55,11 +54,32 @@ def value_counts(df: DataFrame, by, col: str) -> DataFrame:
 
 def exact_percentiles(df: DataFrame, by, col: str, percentages) -> DataFrame:
     """Exact quantiles (linear interpolation at p*(n-1)) per group, as an array column
-    ``_q``, plus the count ``n``; computed from value counts with frequencies."""
+    ``_q``, plus the count ``n``.
+
+    Value counts are dealt out by ranges of values. The number of rows in the
+    ranges before gives each range its first rank.
+    """
     by = [by] if isinstance(by, str) else list(by)
-    vc = value_counts(df, by, col)
-    return vc.groupBy(*by).agg(F.sum("_c").alias("n"),
-                               F.percentile(col, list(percentages), F.col("_c")).alias("_q"))
+    counts = written(value_counts(df, by, col).repartitionByRange(*by, col)
+                     .withColumn("_part", F.spark_partition_id()))
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (counts.groupBy(*by, "_part").agg(F.sum("_c").alias("_rows"))
+             .select(*[F.col(c).alias(f"_of_{c}") for c in (*by, "_part")], F.sum("_rows").over(group).alias("n"),
+                     F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before")))
+    same = reduce(lambda a, b: a & b, [F.col(c).eqNullSafe(F.col(f"_of_{c}")) for c in (*by, "_part")])
+    end = F.col("_before") + F.sum("_c").over(Window.partitionBy(*by, "_part").orderBy(col))
+    ranks = counts.join(parts, same).select(*by, "n", "_c", F.col(col).cast("double").alias("_v"), end.alias("_end"))
+
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when((F.col("_end") - F.col("_c") <= rank) & (rank < F.col("_end")), F.col("_v")))
+
+    quantiles = []
+    for p in percentages:
+        at = F.lit(float(p)) * (F.col("n") - 1)
+        low, high = value_at(F.floor(at)), value_at(F.ceil(at))
+        quantiles.append(F.when(low == high, low).otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high))
+    return ranks.groupBy(*by, "n").agg(F.array(*quantiles).alias("_q"))
 
 
 def box_summary(df: DataFrame, col: str = "consumption", by: str = "building_type") -> DataFrame:

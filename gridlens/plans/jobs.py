@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gridlens.functions.parsing import parse_number
 from gridlens.operators import anomalies, cleaning, dashboard, quality, stats, summaries, weather
-from gridlens.operators.joins import with_buildings
+from gridlens.operators.joins import with_buildings, with_tariffs
 from gridlens.plans.pipeline import open_dataset
 from gridlens.schemas import RAW_TABLES
 from gridlens.sources.readers import read_table, table_path
@@ -70,6 +70,12 @@ def _hourly_with_buildings(spark, data_dir, cols) -> DataFrame:
     return with_buildings(d.hourly(), d.inputs.buildings, cols=cols)
 
 
+def _priced_hourly(spark, data_dir) -> DataFrame:
+    """Hourly rows that at least one tariff covers, each once."""
+    d = open_dataset(spark, data_dir)
+    return with_tariffs(d.hourly(), d.inputs.tariffs, how="left_semi")
+
+
 def municipal_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total hourly consumption and buildings per municipality, type, energy and
     unit; written as Parquet and registered as the ``municipal_totals`` view."""
@@ -420,11 +426,12 @@ def anomaly_log(spark, data_dir):
 
 
 def annual_intensity(spark, data_dir):
-    return anomalies.annual_intensity(_e(spark, data_dir))
+    sites = open_dataset(spark, data_dir).inputs.buildings.select("building_id", "rating", "area_m2").distinct()
+    return anomalies.annual_intensity(with_buildings(_priced_hourly(spark, data_dir), sites))
 
 
 def annual_rating_gaps(spark, data_dir):
-    return anomalies.annual_rating_gaps(anomalies.annual_intensity(_e(spark, data_dir)))
+    return anomalies.annual_rating_gaps(annual_intensity(spark, data_dir))
 
 
 # Dashboard ----------------------------------------------------------------------------
@@ -462,7 +469,7 @@ def consumption_forecast(spark, data_dir):
     from gridlens.operators.forecast import forecast_daily
 
     d = open_dataset(spark, data_dir)
-    return forecast_daily(d.enriched(), d.weather())
+    return forecast_daily(_priced_hourly(spark, data_dir), d.inputs.buildings, d.weather())
 
 
 # Orchestration -------------------------------------------------------------------------
@@ -490,7 +497,8 @@ def forecast_accuracy(spark, data_dir):
     from gridlens.operators.forecast import forecast_daily, forecast_error
 
     d = open_dataset(spark, data_dir)
-    return forecast_error(d.enriched(), forecast_daily(d.enriched(), d.weather()))
+    hourly = _priced_hourly(spark, data_dir)
+    return forecast_error(hourly, forecast_daily(hourly, d.inputs.buildings, d.weather()))
 
 
 def hourly_completeness(spark, data_dir):
