@@ -1,9 +1,9 @@
 """Perplexity under an interpolated modified Kneser-Ney bigram model.
 
-Spark counts words and word pairs of the training documents. The counts are stored
-as sorted arrays of hashes, one set of files per range of hashes, in the shared
-work folder; scoring tasks map these files into memory, so workers of a machine
-share one copy and load only what they look up.
+Spark counts and numbers the words of the training documents by 64-bit hashes, and
+then counts pairs of these numbers. The counts are stored as sorted arrays, one set
+of files per range of keys, in the shared work folder; tasks map these files into
+memory, so workers of a machine share one copy and load only what they look up.
 
 The folder must be mounted on all machines (a local path or ``file:`` URI); files
 appear under their final name only when complete, so a repeated task is harmless.
@@ -31,47 +31,35 @@ from gridlens.llm.arrays import SPACED, Part, bound_batches, byte_values, mix, p
 from gridlens.llm.blocks import bucket_bits, gather, shuffle_blocks, summed
 from gridlens.session import work_dir
 
-#: Stand-ins for the hashes of a text's end and of the place before its first word.
-END, BEGIN = np.uint64(0x5EED0E4D5EED0E4D), np.uint64(0x5EED0B015EED0B01)
+#: Stand-in for the hash of a text's end.
+END = np.uint64(0x5EED0E4D5EED0E4D)
 
 #: Largest count that fits a byte; nearly all pairs are rarer.
 MOST = 255
 
 
-def tokens_of(part: Part, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Hashes of all words with an end after each text, the word before each, and where texts start."""
+def tokens_of(part: Part, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words with an end after each text, and where texts start."""
     words, places = part.words(SPACED, values)
-    tokens = np.insert(words, places[1:], END)
-    starts = places + np.arange(len(places))
-    before = np.append(BEGIN, tokens[:-1])
-    before[starts[:-1]] = BEGIN
-    return tokens, before, starts
+    return np.insert(words, places[1:], END), places + np.arange(len(places))
 
 
-def pair_keys(before: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-    """One key per word pair, made of the upper halves of both hashes."""
-    return mix((before & ~np.uint64(0xFFFFFFFF)) | (tokens >> np.uint64(32)))
+def pair_keys(before: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """One key per pair of word numbers; no two pairs share one."""
+    return mix((before << np.uint64(32)) | numbers)
 
 
 class Arrays:
-    """Columns sorted by their first one, in files per range of hashes.
+    """Columns sorted by their first one, in files per range of hashes."""
 
-    With ``short`` keys a file holds 32 bits of each hash below those that name the
-    file, half the size; about one absent key in ten thousand is then mistaken for
-    another one.
-    """
-
-    def __init__(self, folder: str, name: str, n_columns: int, bits: int, short: bool = False):
-        self.folder, self.name, self.n_columns, self.bits, self.short = folder, name, n_columns, bits, short
-
-    def _stored(self, keys: np.ndarray) -> np.ndarray:
-        return ((keys << np.uint64(self.bits)) >> np.uint64(32)).astype(np.uint32) if self.short else keys
+    def __init__(self, folder: str, name: str, n_columns: int, bits: int):
+        self.folder, self.name, self.n_columns, self.bits = folder, name, n_columns, bits
 
     def _path(self, bucket: int, column: int) -> str:
         return f"{self.folder}/{self.name}-{bucket}-{column}.npy"
 
     def save(self, bucket: int, keys: np.ndarray, *columns: np.ndarray) -> None:
-        for i, column in enumerate((self._stored(keys), *columns)):
+        for i, column in enumerate((keys, *columns)):
             part = f"{self._path(bucket, i)}.{uuid.uuid4().hex}"
             with open(part, "wb") as out:
                 np.save(out, column)
@@ -82,11 +70,11 @@ class Arrays:
         distinct, back = np.unique(keys, return_inverse=True)
         out = [np.zeros(len(distinct), dtype=np.int64) for _ in range(self.n_columns - 1)]
         buckets, starts = np.unique(distinct >> np.uint64(64 - self.bits), return_index=True)
-        for bucket, start, end in zip(buckets.tolist(), starts, [*starts[1:], len(distinct)], strict=True):
+        for bucket, start, end in zip(buckets.tolist(), starts, [*starts, len(distinct)][1:], strict=True):
             stored = _mapped(self._path(bucket, 0))
             if stored is None or not len(stored):
                 continue
-            own = self._stored(distinct[start:end])
+            own = distinct[start:end]
             at = np.minimum(np.searchsorted(stored, own), len(stored) - 1)
             hit = stored[at] == own
             for i, values in enumerate(out):
@@ -113,34 +101,48 @@ class BigramModel:
     """Counts of a training corpus; ``train`` fills it and ``score`` reads it."""
 
     def __init__(self, folder: str, bits: int):
-        self.words = Arrays(folder, "words", 2, bits)  # hash, count
-        self.pairs = Arrays(folder, "pairs", 2, bits, short=True)  # key, count up to MOST
+        self.words = Arrays(folder, "words", 3, bits)  # hash, count, place in its range of hashes from 1 on
+        self.pairs = Arrays(folder, "pairs", 2, bits)  # key, count up to MOST
         self.frequent_pairs = Arrays(folder, "frequent-pairs", 2, bits)  # key, count from MOST on
-        # Upper half of a hash; as context: tokens after it, words after it once, twice and more; as word: contexts.
+        # Key of a number; as context: tokens after it, words after it once, twice and more; as word: contexts.
         self.contexts = Arrays(folder, "contexts", 6, bits)
         self.n_tokens = self.n_words = self.n_pairs = 0
+        self.words_before = np.zeros(1 << bits, dtype=np.int64)  # each range of hashes
         self.pair_discounts = self.word_discounts = discounts([0])
         self.free = 1.0
 
+    def look_up(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Training count and number of every token, and the number of the word before it.
+
+        Known words are numbered from 1 on, unknown ones are 0, and the place before
+        a text's first word has the number after the last.
+        """
+        counts, places = self.words.find(tokens)
+        first = self.words_before[tokens >> np.uint64(64 - self.words.bits)]
+        numbers = np.where(places > 0, first + places, 0).astype(np.uint64)
+        before = np.roll(numbers, 1)
+        before[starts[:-1]] = self.n_words + 1
+        return counts, numbers, before
+
     def train(self, docs: DataFrame, text: str) -> None:
         texts, bits = docs.select(text), self.words.bits
         words, pairs, frequent, contexts = self.words, self.pairs, self.frequent_pairs, self.contexts
 
         def count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
             for part in (p for b in batches for p in parts(b.column(0))):
-                tokens = tokens_of(part, byte_values(lower=True))[0]
+                tokens, _ = tokens_of(part, byte_values(lower=True))
                 yield summed(tokens, np.ones(len(tokens), dtype=np.int64))
 
         def count_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
             for part in (p for b in batches for p in parts(b.column(0))):
-                tokens, before, _ = tokens_of(part, byte_values(lower=True))
-                yield summed(pair_keys(before, tokens), np.ones(len(tokens), dtype=np.int64))
+                _, numbers, before = self.look_up(*tokens_of(part, byte_values(lower=True)))
+                yield summed(pair_keys(before, numbers), np.ones(len(numbers), dtype=np.int64))
 
         def store_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for bucket, columns in gather(batches, ["u8", "u4"]):
                 keys, counts = summed(*columns)
-                words.save(bucket, keys, counts.astype(np.uint32))
-                yield pa.RecordBatch.from_pydict({"n": [int(counts.sum())], "v": [len(keys)]})
+                words.save(bucket, keys, counts.astype(np.uint32), np.arange(1, len(keys) + 1, dtype=np.uint32))
+                yield pa.RecordBatch.from_pydict({"bucket": [bucket], "n": [int(counts.sum())], "v": [len(keys)]})
 
         def store_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
             """Stores a bucket of pairs and passes on what they say about either word."""
@@ -150,9 +152,9 @@ class BigramModel:
                 often = counts >= MOST
                 frequent.save(bucket, keys[often], counts[often].astype(np.uint32))
                 plain, zero = unmix(keys), np.zeros(len(keys), dtype=np.int64)
-                yield (plain & ~np.uint64(0xFFFFFFFF), counts, *[(counts == k) * 1 for k in (1, 2)], (counts > 2) * 1,
+                yield (mix(plain >> np.uint64(32)), counts, *[(counts == k) * 1 for k in (1, 2)], (counts > 2) * 1,
                        zero, (counts == 3) * 1, (counts == 4) * 1)
-                yield plain << np.uint64(32), *[zero] * 4, zero + 1, zero, zero
+                yield mix(plain & np.uint64(0xFFFFFFFF)), *[zero] * 4, zero + 1, zero, zero
 
         def store_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for bucket, columns in gather(batches, ["u8", *["u4"] * 7]):
@@ -163,9 +165,12 @@ class BigramModel:
                     | {f"w{k}": [int((sums[4] == k).sum())] for k in (1, 2, 3, 4)}
                     | {"more": [int((sums[4] > 2).sum())], "pairs": [int(sums[4].sum())]})
 
-        totals = shuffle_blocks(texts, count_words, summed, ["u8", "u4"], bits).mapInArrow(store_words, "n long, v long")
-        n, v = totals.agg(F.sum("n"), F.sum("v")).first()
-        self.n_tokens, self.n_words = n or 0, v or 0
+        totals = shuffle_blocks(texts, count_words, summed, ["u8", "u4"], bits).mapInArrow(store_words, "bucket long, n long, v long")
+        for bucket, n, v in sorted(totals.collect()):
+            self.words_before[bucket] = self.n_words
+            self.n_tokens, self.n_words = self.n_tokens + n, self.n_words + v
+        if self.n_words >= (1 << 32) - 1:
+            raise ValueError("more distinct words than 32-bit numbers")
         found = shuffle_blocks(texts, count_pairs, summed, ["u8", "u4"], bits)
         names = ["p1", "p2", "p3", "p4", "w1", "w2", "w3", "w4", "more", "pairs"]
         t = (shuffle_blocks(found, store_pairs, summed, ["u8", *["u4"] * 7], bits)
@@ -176,21 +181,21 @@ class BigramModel:
             self.word_discounts = discounts([t[f"w{k}"] for k in (1, 2, 3, 4)])
             self.free = float(self.word_discounts[1:] @ [t["w1"], t["w2"], t["more"]]) / self.n_pairs
 
-    def score(self, tokens: np.ndarray, before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def score(self, tokens: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Training count and log10 probability of every token after the word before it."""
-        upper = ~np.uint64(0xFFFFFFFF)
-        contexts = self.contexts.find(tokens & upper)[4]
+        counts, numbers, before = self.look_up(tokens, starts)
+        contexts = self.contexts.find(mix(numbers))[4]
         lower = self.free / (self.n_words + 1)
         if self.n_pairs:
             lower = lower + (contexts - self.word_discounts[np.minimum(contexts, 3)]) / self.n_pairs
-        total, once, twice, more, _ = self.contexts.find(before & upper)
-        keys = pair_keys(before, tokens)
+        total, once, twice, more, _ = self.contexts.find(mix(before))
+        keys = pair_keys(before, numbers)
         seen = self.pairs.find(keys)[0]
         often = seen == MOST
         seen[often] = np.maximum(MOST, self.frequent_pairs.find(keys[often])[0])
         d, known = self.pair_discounts, np.maximum(total, 1)
         own = (seen - d[np.minimum(seen, 3)]) / known + (d[1] * once + d[2] * twice + d[3] * more) / known * lower
-        return self.words.find(tokens)[0], np.log10(np.where(total > 0, own, lower))
+        return counts, np.log10(np.where(total > 0, own, lower))
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -222,8 +227,8 @@ def score_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", fo
         for batch in batches:
             sums: list[list[np.ndarray]] = [[], [], [], []]
             for part in parts(batch.column(2)):
-                tokens, before, starts = tokens_of(part, values)
-                counts, scores = model.score(tokens, before)
+                tokens, starts = tokens_of(part, values)
+                counts, scores = model.score(tokens, starts)
                 for out, x in zip(sums, (np.ones(len(tokens), dtype=np.int64), (counts > 0) * 1,
                                          np.log10((counts + 0.1) / whole), scores), strict=True):
                     out.append(np.add.reduceat(x, starts[:-1]))
