@@ -3,9 +3,9 @@ decontamination, source mixing and sharding, in this order.
 
 Each stage takes ``(spark, docs, data_dir)`` and works on all documents that the
 stage before it kept. Between stages the documents are written to the shared work
-folder, so a lost executor costs no more than a part of the running stage. All
-stages but the last return the columns of ``documents``; the last one adds the
-shard of every document.
+folder, so a lost executor costs no more than a part of the running stage. The
+stages return the columns of ``documents``; mixing adds how many ``copies`` of a
+document the corpus holds (each is stored once), and sharding adds its shard.
 """
 
 from __future__ import annotations
@@ -37,8 +37,8 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Samples documents so that their tokens meet the target mix."""
-    return mixing.mix_documents(docs, docs.columns).filter("sampled").select("row.*")
+    """Samples and repeats documents so that their tokens meet the target mix."""
+    return mixing.mix_documents(docs, docs.columns).filter("sampled").select("row.*", "copies")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

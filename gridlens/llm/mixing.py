@@ -2,14 +2,14 @@
 
 The tokens of every (source, language, topic) cell are summed once. Raking then
 finds one factor per source, language and topic so that the weighted tokens meet
-all three target marginals, and documents are sampled with probabilities in
-proportion to the product of their factors. Each sweep is an aggregation over the
+all three target marginals, and documents are dropped or repeated in proportion to
+the product of their factors, so that the mix has a stated number of tokens. Each sweep is an aggregation over the
 cells; only the sums per language and topic, whose number is checked, reach the
 driver.
 
-Defined results for odd input: null texts have no tokens; a null source, language
-or topic is a category like any other; documents with equal ids are kept or
-dropped together; an empty table gives an empty result. Where empty cells make
+Defined results for odd input: null texts have no tokens; documents without tokens
+do not bear on the mix and are kept once; a null source, language
+or topic is a category like any other; documents with equal ids share one draw; an empty table gives an empty result. Where empty cells make
 the targets unreachable, the last sweep's factors hold.
 """
 
@@ -98,14 +98,15 @@ def _margin(sums: dict, axis: int) -> dict:
 
 def mix_documents(docs: DataFrame, columns: list[str], topic: Column | None = None, key: str = "doc_id",
                   text: str = "text", source: str = "source", lang: str = "lang", power: float = 0.9,
-                  seed: int = 17) -> DataFrame:
+                  seed: int = 17, budget: int | None = None) -> DataFrame:
     """``row`` (a struct of ``columns``) of every document with ``n_tokens``,
-    ``topic``, ``weight`` (relative to the present mix), ``probability`` and
-    ``sampled``.
+    ``topic``, ``weight`` (share of the mix per token), ``probability`` (of being
+    in the mix), ``sampled`` and ``copies`` (how often the mix holds it).
 
-    Probabilities are the weights divided by the largest one, so no document is
-    repeated and the expected tokens of the sample meet the targets. The draw
-    hashes the document's key, so a repeated task draws the same.
+    The mix is expected to have ``budget`` tokens, by default as many as ``docs``.
+    Its weight times the budget says how often a document is due: the whole part
+    for certain, the rest by a draw. The draw hashes the document's key, so a
+    repeated task draws the same.
     """
     spark = docs.sparkSession
     path = f"{work_dir(spark)}/gridlens/mixing/{uuid.uuid4().hex}"
@@ -117,17 +118,21 @@ def mix_documents(docs: DataFrame, columns: list[str], topic: Column | None = No
     rows = spark.read.parquet(path)
     cells_path = f"{path}-cells"
     (rows.groupBy("source", "lang", "topic").agg(F.sum("n_tokens").alias("tokens")).write.parquet(cells_path))
-    cells = rake(spark.read.parquet(cells_path), power)
+    cells = spark.read.parquet(cells_path)
+    if budget is None:
+        budget = cells.agg(F.sum("tokens")).first()[0] or 0
+    cells = rake(cells, power)
     names = {"source": "of_source", "lang": "of_lang", "topic": "of_topic"}
     cells = cells.drop("tokens").withColumnsRenamed(names)
-    cells = cells.withColumn("probability", F.col("weight") / F.max("weight").over(Window.partitionBy()))
     mixed = join_aggregate(rows, cells, [F.col(a).eqNullSafe(F.col(b)) for a, b in names.items()])
     draw = F.pmod(F.xxhash64(F.lit(seed), "key"), F.lit(1 << 40)) / float(1 << 40)
-    return mixed.select("row", "n_tokens", "topic", "weight", "probability",
-                        (draw < F.col("probability")).alias("sampled"))
+    due = F.when(F.col("n_tokens") > 0, F.col("weight") * F.lit(float(budget))).otherwise(1.0)
+    copies = F.floor(due) + (draw < due - F.floor(due)).cast("long")
+    return mixed.select("row", "n_tokens", "topic", "weight", F.least(due, F.lit(1.0)).alias("probability"),
+                        (copies > 0).alias("sampled"), copies.alias("copies"))
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sampling weight, probability and draw of every document in ``documents``."""
+    """Sampling weight, probability and copies of every document in ``documents``."""
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    return mix_documents(docs, ["doc_id"]).select("row.*", "n_tokens", "topic", "weight", "probability", "sampled")
+    return mix_documents(docs, ["doc_id"]).select("row.*", "n_tokens", "topic", "weight", "probability", "sampled", "copies")
