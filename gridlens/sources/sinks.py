@@ -69,6 +69,12 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def match_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths of the files and folders that match a glob pattern."""
+    fs, glob, _ = _fs_and_path(spark, pattern)
+    return [s.getPath().toString() for s in fs.globStatus(glob) or []]
+
+
 class TableStore:
     """Named, versioned tables under one root folder (see module notes)."""
 

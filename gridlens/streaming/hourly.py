@@ -17,7 +17,9 @@ neither loses nor double counts anything.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
+from urllib.parse import unquote
 
 import numpy as np
 import pandas as pd
@@ -36,6 +38,7 @@ from gridlens.operators.joins import with_tariffs
 from gridlens.operators.summaries import total
 from gridlens.schemas import READINGS_RAW
 from gridlens.session import prepare_session, work_dir
+from gridlens.sources.sinks import list_files, match_paths
 
 DAY_KEY = ("building_id", "energy", "unit", "date")
 HOURLY_KEY = ("building_id", "energy", "unit", "date", "hour")
@@ -200,10 +203,43 @@ def start_quarantine(spark: SparkSession, source: str, sink: str, checkpoint: st
     return writer.start()
 
 
+def _plain(path: str) -> str:
+    return re.sub("^file:/+", "/", path)
+
+
+def _was_changed(spark: SparkSession, folder: str, files: dict[str, tuple[int, int]], noted: set[tuple[str, int]]) -> bool:
+    """Whether a file that the streams in ``folder`` have read is gone or differs from
+    ``files`` (length and time of change by path). Checkpoints hold the times."""
+    logs = f"{folder}/*checkpoint/sources/0/*"
+    if not match_paths(spark, logs):
+        return False
+    entry = F.from_json("value", "path string, timestamp long").alias("file")
+    lines = spark.read.text(logs).filter(F.col("value").startswith("{"))
+    times = {_plain(unquote(r.path)): r.timestamp for r in lines.select(entry).select("file.*").distinct().collect()}
+    return (any(path not in files or files[path][1] != time for path, time in times.items())
+            or any(path in times and files[path][0] != length for path, length in noted))
+
+
 def stream_folder(spark: SparkSession, name: str, source: str) -> str:
-    """Folder of a continuous table under the session's work folder. It is the same
-    for each run over ``source``, so a restart goes on with the files that are new."""
-    return f"{work_dir(spark)}/gridlens/streams/{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    """Folder of a continuous table under the session's work folder.
+
+    A restart over ``source`` goes on in the same folder with the files that are new.
+    A stream never reads a path twice, so once a file that was read has changed or is
+    gone, the table starts anew in the next folder. Lengths of files are noted before
+    each start, since some stores keep only coarse times.
+    """
+    root = f"{work_dir(spark)}/gridlens/streams/{name}-{hashlib.sha1(source.encode()).hexdigest()[:12]}"
+    files = {_plain(path): (length, time) for path, length, time in list_files(spark, source)}
+    number = max((int(p.rsplit("/", 1)[1]) for p in match_paths(spark, f"{root}/*")), default=0)
+    lengths = f"{root}/{number}/lengths"
+    noted = {tuple(r) for r in spark.read.parquet(lengths).collect()} if match_paths(spark, f"{lengths}/_SUCCESS") else set()
+    if _was_changed(spark, f"{root}/{number}", files, noted):
+        number, noted = number + 1, set()
+    new = [(path, length) for path, (length, _) in files.items() if (path, length) not in noted]
+    if new:
+        table = spark.createDataFrame(new, "path string, length long")
+        table.coalesce(1).write.mode("append").parquet(f"{root}/{number}/lengths")
+    return f"{root}/{number}"
 
 
 def _source_of(data_dir: str) -> str:

@@ -2,7 +2,9 @@
 and resume after a stop without loss or double counting."""
 
 import datetime as dt
+import shutil
 import tempfile
+from pathlib import Path
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -107,6 +109,19 @@ def test_quarantine_stream_and_daily_cost(spark):
     assert _sorted(got, cols) == _sorted(want, cols)
 
 
+def test_registered_streams_start_anew_when_a_file_was_rewritten(spark):
+    folder = tempfile.mkdtemp(prefix="gridlens-stream-src-")
+    rows, schema = _rows(), readings(spark, []).schema
+    cols = list(S.HOURLY_OUT.fieldNames())
+    for part in (rows[:100], rows[100:]):
+        made = tempfile.mkdtemp(prefix="gridlens-stream-src-")
+        spark.createDataFrame(readings(spark, part).collect(), schema).coalesce(1).write.parquet(f"{made}/out")
+        shutil.copyfile(next(Path(made, "out").glob("part-*")), f"{folder}/readings_raw.parquet")
+        want = cleaning.hourly_mean(cleaning.clean_readings(readings(spark, part)))
+        assert _sorted(S.stream_hourly_consumption(spark, folder), cols) == _sorted(want, cols)
+        assert S.stream_reading_quarantine(spark, folder).count() == (2 if part[-1][3] == "ERR" else 0)
+
+
 def test_registered_stream_goes_on_with_new_files(spark):
     folder = tempfile.mkdtemp(prefix="gridlens-stream-src-")
     raw = readings(spark, _rows()).orderBy("received_at").collect()
