@@ -2,7 +2,7 @@
 words nearby adjust their score.
 
 Kinds: ``email``, ``ip`` (v4), ``card`` (16 to 19 digits, Luhn), ``phone``
-(international, 8 to 15 digits) and ``iban`` (mod 97). Positions count code
+(international, 8 to 15 digits) and ``iban`` (length of its country, mod 97). Positions count code
 points; ends are exclusive. Patterns are anchored so that a text takes time in
 proportion to its length, also where it consists of one endless run of digits.
 
@@ -13,8 +13,10 @@ the text are handed through untouched.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import re
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,7 +30,14 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+_IBAN_HEAD = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?= ?[A-Z0-9]{4})")
+
+#: Characters of an IBAN by country, without spaces.
+IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 
 #: Words that make a kind more likely when they stand within CONTEXT characters before it.
 CONTEXT = 40
@@ -69,6 +78,25 @@ def _emails(text: str) -> list[tuple[int, int]]:
     return found
 
 
+@functools.cache
+def _iban_rest(country: str) -> re.Pattern:
+    """What follows country and check digits; countries without a known length may have any."""
+    groups, last = divmod(IBAN_LENGTHS.get(country, 0) - 4, 4)
+    if groups < 0:
+        return re.compile(r"(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+    end = f" ?[A-Z0-9]{{{last}}}" if last else ""
+    return re.compile(f"(?: ?[A-Z0-9]{{4}}){{{groups}}}{end}(?![A-Za-z0-9])")
+
+
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    end = 0
+    for head in _IBAN_HEAD.finditer(text):
+        rest = _iban_rest(head[0][:2]).match(text, head.end()) if head.start() >= end else None
+        if rest and 15 <= len(plain := (head[0] + rest[0]).replace(" ", "")) <= 34 and mod97(plain):
+            end = rest.end()
+            yield head.start(), end
+
+
 def find_spans(text: str) -> list[tuple[str, int, int]]:
     """All confirmed spans, by kind and then by start."""
     spans = [("email", *s) for s in _emails(text)]
@@ -80,9 +108,7 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
             if 16 <= len(digits) <= 19 and luhn(digits):
                 spans.append(("card", *m.span()))
     spans += [("phone", *m.span()) for m in _PHONE.finditer(text) if 8 <= sum(map(str.isdigit, m[0])) <= 15]
-    spans += [("iban", *m.span()) for m in _IBAN.finditer(text)
-              if 15 <= len(plain := m[0].replace(" ", "")) <= 34 and mod97(plain)]
-    return spans
+    return spans + [("iban", *s) for s in _ibans(text)]
 
 
 def score_span(text: str, kind: str, start: int) -> float:
