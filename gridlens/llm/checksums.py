@@ -1,6 +1,6 @@
 """CRC-32C checksums of many records at once, in numpy.
 
-Records are sequences of 32-bit words. They are cut into lanes of equal length that
+Records are sequences of 16-bit words. They are cut into lanes of equal length that
 advance side by side; as the checksum is linear, the lanes of a record are then
 joined by appending zeros to each and adding them up (exclusive or).
 """
@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import numpy as np
 
-_LANE = 64
+#: 16-bit words in a lane.
+_LANE = 128
 
 
 def _bytewise() -> np.ndarray:
@@ -44,7 +45,8 @@ def _map(images: np.ndarray, state: np.ndarray) -> np.ndarray:
 
 
 def _append_zeros(state: np.ndarray, words: np.ndarray) -> np.ndarray:
-    images, left = _pass(np.uint32(1) << np.arange(32, dtype=np.uint32)), words.copy()
+    bits = np.uint32(1) << np.arange(32, dtype=np.uint32)
+    images, left = _HIGH[bits & 0xFFFF] ^ bits >> 16, words.copy()
     while left.any():
         state = np.where(left & 1, _map(images, state), state)
         images, left = _map(images, images), left >> 1
@@ -52,15 +54,15 @@ def _append_zeros(state: np.ndarray, words: np.ndarray) -> np.ndarray:
 
 
 def crc32c(words: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Checksums of consecutive records of ``counts`` words each (at least one)."""
+    """Checksums of consecutive records of ``counts`` 16-bit words each (at least one)."""
     counts = np.asarray(counts, dtype=np.int64)
     lanes = -(-counts // _LANE)
     ends = np.cumsum(lanes)
     # Zeros in front of a record change nothing before the initial value is added.
-    padded = np.zeros(int(lanes.sum()) * _LANE, dtype=np.uint32)
+    padded = np.zeros(int(lanes.sum()) * _LANE, dtype=np.uint16)
     padded[np.arange(len(words)) + np.repeat(ends * _LANE - np.cumsum(counts), counts)] = words
-    state = np.zeros(len(padded) // _LANE, dtype=np.uint32)
-    for column in np.ascontiguousarray(padded.reshape(-1, _LANE).T):
+    state = np.zeros(int(lanes.sum()), dtype=np.uint32)
+    for column in np.ascontiguousarray(padded.view(np.uint32).reshape(-1, _LANE // 2).T):
         state = _pass(state ^ column)
     after = np.repeat(ends, lanes) - 1 - np.arange(len(state))
     if len(counts):

@@ -4,10 +4,11 @@ Documents are put in order of their key and tokenized inside the tasks that writ
 them. A file is a series of frames: the length of the data as an unsigned 64-bit
 integer, its masked CRC-32C, the data, and the masked CRC-32C of the data (all
 little-endian), which common record readers of training frameworks take as they are.
-The data are the document's ids as unsigned 32-bit integers, the end id last.
+The data are the document's ids, the end id last: unsigned integers of 16 bits where the
+vocabulary allows that, else of 32.
 
-The index is a Parquet table with one row per document: file, offset and number of
-ids. Any sample or order of it can be read, so shuffling an epoch means shuffling the
+The index is a Parquet table with one row per document: file, offset, length and number
+of ids. Any sample or order of it can be read, so shuffling an epoch means shuffling the
 index. A task that is run again writes a file of a new name, and only files of tasks
 that finished are in the index.
 
@@ -19,14 +20,14 @@ an empty index. Special tokens are not added. Other columns are handed through i
 from __future__ import annotations
 
 import os
-import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate, chain, pairwise
+from itertools import accumulate, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -38,14 +39,33 @@ from gridlens.llm.checksums import crc32c, masked
 from gridlens.operators.joins import join_aggregate
 from gridlens.session import work_dir
 
-_INDEX = "file string, part int, offset long, n_ids long, ids_before long"
+_INDEX = "file string, part int, offset long, n_bytes long, n_ids long, ids_before long"
 _FRAME_BYTES = 16
-#: White space (as tokenizers see it) and what follows it up to the next white space.
-_CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
+#: Data that a reading task holds at a time, unless a single record is larger.
+_READ_BYTES = 4 << 20
+#: White space of one byte, and first bytes of characters that may be white space of several bytes.
+_WHITE = np.zeros(256, dtype=bool)
+_WHITE[[32, *range(9, 14)]] = True
+_PERHAPS_WHITE = {2: [0xC2], 3: [0xE1, 0xE2, 0xE3]}
 #: Chunks held in memory, about 200 bytes each.
 _CHUNKS_KEPT = 1 << 20
 
 
+def _chunks(texts: list[bytes]) -> tuple[pa.StringArray, np.ndarray]:
+    """The texts, cut in front of white space that follows other characters, and the chunks of each text."""
+    data = np.frombuffer(b"".join(texts), dtype=np.uint8)
+    white = _WHITE[data]
+    cut = white.copy()
+    cut[1:] &= ~white[:-1]
+    for size, first in _PERHAPS_WHITE.items():
+        cut[size:] &= ~np.isin(data[:-size], first)
+    starts = np.cumsum([0, *map(len, texts)])
+    cut[starts[:-1][np.diff(starts) > 0]] = True
+    at = np.append(np.flatnonzero(cut), len(data)).astype(np.int32)
+    chunks = pa.StringArray.from_buffers(len(at) - 1, pa.py_buffer(at), pa.py_buffer(data))
+    return chunks, np.diff(np.searchsorted(at, starts))
+
+
 class ChunkEncoder:
     """Ids of texts, with each distinct word encoded once.
 
@@ -60,36 +80,53 @@ class ChunkEncoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.width = np.zeros(self.tokenizer.get_vocab_size(), dtype=np.int64)
+        size = self.tokenizer.get_vocab_size()
+        self.dtype = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        self.width = np.zeros(size, dtype=np.int64)
         for token, number in self.tokenizer.get_vocab().items():
             self.width[number] = len(token)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, dtype="<u4") for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, dtype=self.dtype) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _learn(self, chunks: set[str]) -> None:
-        blank = [c for c in chunks if c.isspace()]  # these would run into the next chunk
-        self.known.update(zip(blank, (ids.tobytes() for ids in self._ids(blank)), strict=True))
-        words = list(chunks.difference(blank))
+    def _learn(self, chunks: list[str]) -> list[bytes]:
+        """The ids of new chunks, packed; they are remembered."""
+        # White space at the end would run into the next chunk, so these are encoded alone.
+        alone = [c[-1].isspace() for c in chunks]
+        words = [c for c, a in zip(chunks, alone, strict=True) if not a]
         ids = self._ids(["".join(words)])[0]
-        cuts = np.searchsorted(np.cumsum(self.width[ids]), np.cumsum([len(w.encode()) for w in words])) + 1
-        packed = ids.tobytes()
-        self.known.update(zip(words, (packed[4 * a:4 * b] for a, b in pairwise([0, *cuts.tolist()])), strict=True))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed unsigned 32-bit integers."""
+        ends = np.cumsum(pc.binary_length(pa.array(words, pa.string())).to_numpy(), dtype=np.int64)
+        cuts = np.searchsorted(np.cumsum(self.width[ids]), ends) + 1
+        packed, n = ids.tobytes(), self.dtype.itemsize
+        joined = (packed[n * a:n * b] for a, b in pairwise([0, *cuts.tolist()]))
+        single = (ids.tobytes() for ids in self._ids([c for c, a in zip(chunks, alone, strict=True) if a]))
+        found = [next(single if a else joined) for a in alone]
+        self.known.update(zip(chunks, found, strict=True))
+        return found
+
+    def encode(self, texts: list[str]) -> list[np.ndarray]:
+        """The ids of each text."""
         if any(s in t for s in self.special for t in texts):
-            return [ids.tobytes() for ids in self._ids(texts)]
+            return self._ids(texts)
         if len(self.known) > _CHUNKS_KEPT:
             self.known.clear()
         # With a line feed in front, which is an id of its own there, the first chunk is like all others.
-        bare = [_CHUNK.match(t) is not None and not t[0].isspace() for t in texts]
-        split = [_CHUNK.findall("\n" + t if b else t) for t, b in zip(texts, bare, strict=True)]
-        new = set(chain.from_iterable(split)).difference(self.known)
-        if new:
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, chunks))[4 * b:] for chunks, b in zip(split, bare, strict=True)]
+        bare = [t != "" and (not t[0].isspace() or t[0] in "\x1c\x1d\x1e\x1f") for t in texts]
+        chunks, per_text = _chunks([b"\n" * b + t.encode() for t, b in zip(texts, bare, strict=True)])
+        chunks = chunks.dictionary_encode()
+        distinct, which = chunks.dictionary.to_pylist(), chunks.indices.to_numpy()
+        packed = list(map(self.known.get, distinct))
+        if new := [i for i, p in enumerate(packed) if p is None]:
+            for i, p in zip(new, self._learn([distinct[i] for i in new]), strict=True):
+                packed[i] = p
+        ids = np.frombuffer(b"".join(packed), dtype=self.dtype)
+        counts = np.array([len(p) for p in packed], dtype=np.int64) // self.dtype.itemsize
+        starts, n = (np.cumsum(counts) - counts)[which], counts[which]
+        ends = np.cumsum(n)
+        ids = ids[np.arange(n.sum()) + np.repeat(starts - ends + n, n)]
+        stops = np.append(0, ends)[np.append(0, np.cumsum(per_text))].tolist()
+        return [ids[a + b:z] for (a, z), b in zip(pairwise(stops), bare, strict=True)]
 
 
 @lru_cache(maxsize=1)
@@ -101,8 +138,8 @@ def encoder(tokenizer_file: str) -> ChunkEncoder:
 def frames(records: list[bytes]) -> list[bytes]:
     """Each record with its length and checksums."""
     sizes = np.array([len(r) for r in records], dtype="<u8")
-    heads = masked(crc32c(sizes.view("<u4"), np.full(len(sizes), 2)))
-    tails = masked(crc32c(np.frombuffer(b"".join(records), dtype="<u4"), sizes // 4))
+    heads = masked(crc32c(sizes.view("<u2"), np.full(len(sizes), 4)))
+    tails = masked(crc32c(np.frombuffer(b"".join(records), dtype="<u2"), sizes // 2))
     return [size.tobytes() + head.tobytes() + record + tail.tobytes()
             for size, head, record, tail in zip(sizes, heads, records, tails, strict=True)]
 
@@ -119,7 +156,7 @@ def write_records(docs: DataFrame, columns: list[str], path: str, tokenizer_file
                   text: str = "text", end_id: int = 0) -> DataFrame:
     """Write the ids of all documents in ascending order of ``key`` below the new folder
     ``path``, which all machines have to reach under that name, and return the index:
-    ``row`` (a struct of ``columns``), ``file``, ``offset``, ``n_ids`` and ``start``, the
+    ``row`` (a struct of ``columns``), ``file``, ``offset``, ``n_bytes``, ``n_ids`` and ``start``, the
     number of ids of all documents before. ``tokenizer_file`` has to be a byte-level
     tokenizer present on every machine; ``end_id`` closes each document.
     """
@@ -127,7 +164,6 @@ def write_records(docs: DataFrame, columns: list[str], path: str, tokenizer_file
     rows = docs.select(F.struct(*columns).alias("row"), F.coalesce(text, F.lit("")).alias("text"), F.col(key).alias("key"))
     rows = rows.repartitionByRange("key").sortWithinPartitions("key").select("row", "text")
     schema = StructType([rows.schema["row"], *StructType.fromDDL(_INDEX)])
-    end = np.array([end_id], dtype="<u4").tobytes()
 
     def write(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
@@ -140,16 +176,19 @@ def write_records(docs: DataFrame, columns: list[str], path: str, tokenizer_file
                 store, folder = fs.FileSystem.from_uri(path)
                 store.create_dir(f"{folder}/data")
                 out = store.open_output_stream(f"{folder}/data/{name}")
-            encode = encoder(tokenizer_file).encode
-            records = [ids + end for ids in encode(batch.column(1).to_pylist())]
+            chunks = encoder(tokenizer_file)
+            end = np.array([end_id], dtype=chunks.dtype).tobytes()
+            records = [ids.tobytes() + end for ids in chunks.encode(batch.column(1).to_pylist())]
             for frame in frames(records):
                 out.write(frame)
-            counts = [len(r) // 4 for r in records]
+            sizes = [len(r) for r in records]
+            counts = [n // len(end) for n in sizes]
             ids = [*accumulate(counts, initial=before)]
-            starts = [*accumulate((4 * n + _FRAME_BYTES for n in counts), initial=offset)]
+            starts = [*accumulate((n + _FRAME_BYTES for n in sizes), initial=offset)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([name] * len(counts)), pa.array([part] * len(counts), pa.int32()),
-                 pa.array(starts[:-1], pa.int64()), pa.array(counts, pa.int64()), pa.array(ids[:-1], pa.int64())],
+                 pa.array(starts[:-1], pa.int64()), pa.array(sizes, pa.int64()), pa.array(counts, pa.int64()),
+                 pa.array(ids[:-1], pa.int64())],
                 names=schema.fieldNames())
             offset, before = starts[-1], ids[-1]
         if out is not None:
@@ -161,7 +200,7 @@ def write_records(docs: DataFrame, columns: list[str], path: str, tokenizer_file
     files = index.groupBy("part").agg(F.sum("n_ids").alias("n")).select(
         "part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("base"))
     join_aggregate(index, files, "part").select(
-        "row", "file", "offset", "n_ids", (F.col("base") + F.col("ids_before")).alias("start")).write.parquet(f"{path}/index")
+        "row", "file", "offset", "n_bytes", "n_ids", (F.col("base") + F.col("ids_before")).alias("start")).write.parquet(f"{path}/index")
     return docs.sparkSession.read.parquet(f"{path}/index")
 
 
@@ -172,22 +211,24 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
     checksums are verified.
     """
     schema = StructType([*index.schema, *StructType.fromDDL("ids binary")])
-    at = [index.columns.index(c) for c in ("file", "offset", "n_ids")]
+    at = [index.columns.index(c) for c in ("file", "offset", "n_bytes", "n_ids")]
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = fs.FileSystem.from_uri(path)
         name, data = None, None
         for whole in batches:
-            sizes = np.cumsum(whole.column(at[2]).to_numpy()) // (1 << 21)
+            sizes = np.cumsum(whole.column(at[2]).to_numpy()) // _READ_BYTES
             cuts = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), whole.num_rows]
             for a, b in zip(cuts, cuts[1:]):
                 batch, found = whole.slice(a, b - a), []
-                for file, offset, n in zip(*(batch.column(c).to_pylist() for c in at), strict=True):
+                for file, offset, n, _ in zip(*(batch.column(c).to_pylist() for c in at), strict=True):
                     if file != name:
                         name, data = file, store.open_input_file(f"{folder}/data/{file}")
                     data.seek(offset)
-                    found.append(data.read(4 * n + _FRAME_BYTES))
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(unframed(found), pa.binary())],
+                    found.append(data.read(n + _FRAME_BYTES))
+                ids = [np.frombuffer(r, f"<u{len(r) // n}").astype("<u4").tobytes()
+                       for r, n in zip(unframed(found), batch.column(at[3]).to_pylist(), strict=True)]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ids, pa.binary())],
                                                  names=schema.fieldNames())
 
     return index.mapInArrow(read, schema)

@@ -29,8 +29,8 @@ def plain_crc32c(data):
 
 def test_checksums_match_the_bitwise_definition():
     assert plain_crc32c(b"123456789") == 0xE3069283
-    counts = [1, 2, 63, 64, 65, 700]
-    words = np.random.default_rng(1).integers(0, 1 << 32, sum(counts), dtype=np.uint32)
+    counts = [1, 2, 127, 128, 129, 700]
+    words = np.random.default_rng(1).integers(0, 1 << 16, sum(counts), dtype=np.uint16)
     ends = np.cumsum(counts)
     assert crc32c(words, counts).tolist() == [plain_crc32c(words[e - n:e].tobytes()) for e, n in zip(ends, counts, strict=True)]
 
