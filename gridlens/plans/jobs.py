@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.parsing import parse_number
-from gridlens.operators import anomalies, cleaning, dashboard, quality, stats, summaries, weather
-from gridlens.operators.joins import with_buildings, with_tariffs
+from gridlens.operators import anomalies, cleaning, dashboard, load, quality, restatement, stats, summaries, weather
+from gridlens.operators.joins import bounded_broadcast, with_buildings, with_tariffs
 from gridlens.plans.pipeline import open_dataset
 from gridlens.schemas import RAW_TABLES
 from gridlens.sources.readers import read_table, table_path
@@ -434,6 +434,45 @@ def annual_rating_gaps(spark, data_dir):
     return anomalies.annual_rating_gaps(annual_intensity(spark, data_dir))
 
 
+# Load curves -------------------------------------------------------------------------
+
+
+def closure_periods(spark, data_dir):
+    """Periods in which a meter stayed far below its usual level for the weekday and hour."""
+    return load.closure_periods(open_dataset(spark, data_dir).hourly())
+
+
+def complete_load_curve(spark, data_dir):
+    """Hourly curve of every meter without gaps, written as a table."""
+    d = open_dataset(spark, data_dir)
+    return spark.read.parquet(d.store.write(load.complete_curve(d.hourly()), "load_curve"))
+
+
+def load_shape_segments(spark, data_dir):
+    """Buildings in five segments by the shape of their electricity week; the typical week
+    of each segment is written beside."""
+    d = open_dataset(spark, data_dir)
+    electricity = d.hourly().filter("energy = 'electricite' and unit = 'kWh'")
+    known = electricity.join(bounded_broadcast(d.inputs.buildings.select("building_id")), "building_id", "left_semi")
+    segments, weeks = load.shape_segments(load.weekly_profiles(known))
+    d.store.write(weeks, "segment_weeks", single_file=True)
+    return segments
+
+
+# Restated figures ----------------------------------------------------------------------
+
+
+def monthly_restatement(spark, data_dir):
+    """Monthly consumption as known when each month's books closed, and as known now."""
+    return restatement.monthly_restatement(open_dataset(spark, data_dir).parsed())
+
+
+def hourly_value_history(spark, data_dir):
+    """Every value that each metered hour has had and when it was known, written as a table."""
+    d = open_dataset(spark, data_dir)
+    return spark.read.parquet(d.store.write(restatement.value_history(d.parsed()), "value_history"))
+
+
 # Dashboard ----------------------------------------------------------------------------
 
 
