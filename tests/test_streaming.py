@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from gridlens.operators import cleaning
 from gridlens.operators.summaries import cost_by_period
+from gridlens.sources.dated import DatedTable
 from gridlens.streaming import hourly as S
 from tests.builders import readings, tariffs
 
@@ -52,9 +53,9 @@ def test_hourly_stream_matches_batch_for_any_batches(spark):
     for parts in (1, 4):
         src = _split_files(spark, raw, parts)
         base = tempfile.mkdtemp(prefix="gridlens-stream-")
-        S.start_hourly(spark, f"{src}/*", f"{base}/log", f"{base}/ck",
+        S.start_hourly(spark, f"{src}/*", f"{base}/hourly", f"{base}/ck",
                        max_files_per_trigger=1).awaitTermination()
-        got = S.latest_per_key(spark.read.parquet(f"{base}/log"), S.HOURLY_KEY)
+        got = S.hourly_table(spark, f"{base}/hourly").read()
         assert _sorted(got, cols) == _sorted(batch, cols)
 
 
@@ -65,11 +66,13 @@ def test_restart_resumes_without_double_counting(spark):
     half = len(ordered) // 2
     spark.createDataFrame(ordered[:half], raw.schema).write.parquet(f"{src}/a")
     base = tempfile.mkdtemp(prefix="gridlens-stream-")
-    S.start_hourly(spark, f"{src}/*", f"{base}/log", f"{base}/ck").awaitTermination()
+    S.start_hourly(spark, f"{src}/*", f"{base}/hourly", f"{base}/ck").awaitTermination()
     spark.createDataFrame(ordered[half:], raw.schema).write.parquet(f"{src}/b")
-    S.start_hourly(spark, f"{src}/*", f"{base}/log", f"{base}/ck").awaitTermination()
-    # Replaying the last committed batch's sink write must not change the table.
-    got = S.latest_per_key(spark.read.parquet(f"{base}/log"), S.HOURLY_KEY)
+    S.start_hourly(spark, f"{src}/*", f"{base}/hourly", f"{base}/ck").awaitTermination()
+    # Replaying the last batch must not change the table.
+    table = S.hourly_table(spark, f"{base}/hourly")
+    S.merge_readings(table, S.stream_valid_readings(spark.read.parquet(f"{src}/b")), table.last_change())
+    got = S.hourly_table(spark, f"{base}/hourly").read()
     batch = cleaning.hourly_mean(cleaning.clean_readings(raw))
     cols = list(S.HOURLY_OUT.fieldNames())
     assert _sorted(got, cols) == _sorted(batch, cols)
@@ -82,9 +85,9 @@ def test_corrections_replace_values_with_latest_policy(spark):
                            ("B1", "2023-01-01 05:00:00", "gaz", "12", "kWh", t + dt.timedelta(days=3))])
     src = _split_files(spark, raw, 2)
     base = tempfile.mkdtemp(prefix="gridlens-stream-")
-    S.start_hourly(spark, f"{src}/*", f"{base}/log", f"{base}/ck", policy="latest",
+    S.start_hourly(spark, f"{src}/*", f"{base}/hourly", f"{base}/ck", policy="latest",
                    max_files_per_trigger=1).awaitTermination()
-    got = S.latest_per_key(spark.read.parquet(f"{base}/log"), S.HOURLY_KEY).collect()
+    got = S.hourly_table(spark, f"{base}/hourly").read().collect()
     assert [r.consumption for r in got] == [12.0]
 
 
@@ -97,9 +100,9 @@ def test_quarantine_stream_and_daily_cost(spark):
     q = spark.read.parquet(f"{base}/q")
     assert sorted(r.reason for r in q.collect()) == ["bad_timestamp", "non_numeric"]
     t = tariffs(spark)
-    S.start_daily_cost(spark, f"{src}/*", t, f"{base}/cost", f"{base}/cck",
-                       max_files_per_trigger=1).awaitTermination()
-    got = S.latest_per_key(spark.read.parquet(f"{base}/cost"), ("building_id", "energy", "period"))
+    costs = S.daily_cost(t, f"{base}/cost")
+    S.start_hourly(spark, f"{src}/*", f"{base}/hourly", f"{base}/cck", max_files_per_trigger=1, derived=costs).awaitTermination()
+    got = DatedTable(spark, costs.path, costs.schema).read().withColumnRenamed("date", "period")
     hourly = cleaning.hourly_mean(cleaning.clean_readings(raw))
     from gridlens.operators.joins import with_tariffs
     from gridlens.operators.enrich import cost
@@ -134,4 +137,43 @@ def test_registered_stream_goes_on_with_new_files(spark):
         assert _sorted(got, cols) == _sorted(cleaning.hourly_mean(cleaning.clean_readings(seen)), cols)
     # Nothing is read twice: the second run added one micro-batch.
     base = S.stream_folder(spark, "hourly", f"{folder}/readings_raw.parquet")
-    assert {r.batch_id for r in spark.read.parquet(f"{base}/log").select("batch_id").distinct().collect()} == {0, 1}
+    assert S.hourly_table(spark, f"{base}/hourly").last_change() == 1
+
+
+def test_rows_of_an_archived_file_stay(spark):
+    folder = Path(tempfile.mkdtemp(prefix="gridlens-stream-src-"), "readings_raw.parquet")
+    raw = readings(spark, _rows()).orderBy("received_at").collect()
+    schema, cols = readings(spark, []).schema, list(S.HOURLY_OUT.fieldNames())
+    for name, part in (("a", raw[:100]), ("b", raw[100:])):
+        made = tempfile.mkdtemp(prefix="gridlens-stream-src-")
+        spark.createDataFrame(part, schema).coalesce(1).write.parquet(f"{made}/out")
+        folder.mkdir(exist_ok=True)
+        shutil.copyfile(next(Path(made, "out").glob("part-*")), folder / f"{name} 1+1.parquet")
+        got = _sorted(S.stream_hourly_consumption(spark, str(folder.parent)), cols)
+        if name == "a":
+            shutil.move(folder / "a 1+1.parquet", made)
+    assert got == _sorted(cleaning.hourly_mean(cleaning.clean_readings(readings(spark, _rows()))), cols)
+
+
+def test_alerts_follow_the_final_value_of_an_hour(spark):
+    t = dt.datetime(2024, 3, 1, tzinfo=UTC)
+    past = readings(spark, [("B1", f"2023-03-01 {h}:00:00", "gaz", str(10 + h % 2), "kWh") for h in range(24)]
+                    + [("B2", f"2023-03-01 {h}:00:00", "gaz", "10", "kWh") for h in range(24)])
+    past = cleaning.hourly_mean(cleaning.clean_readings(past))
+    rows = [("B1", "2024-03-01 05:00:00", "gaz", "90", "kWh", t),                          # disproved below
+            ("B1", "2024-03-01 06:00:00", "gaz", "90", "kWh", t), ("B2", "2024-03-01 06:00:00", "gaz", "90", "kWh", t),
+            ("B1", "2024-03-02 06:00:00", "gaz", "11", "kWh", t),
+            ("B1", "2023-12-31 06:00:00", "gaz", "90", "kWh", t), ("B3", "2024-03-02 06:00:00", "gaz", "90", "kWh", t),
+            ("B1", "2024-03-01 05:00:00", "gaz", "11", "kWh", t + dt.timedelta(days=30))]
+    results, seen = [], []
+    for parts in (1, 7):
+        src, base = _split_files(spark, readings(spark, rows), parts), tempfile.mkdtemp(prefix="gridlens-stream-")
+        alerts = S.consumption_alerts(past, f"{base}/alerts", dt.date(2024, 1, 1))
+        table = DatedTable(spark, alerts.path, alerts.schema)
+        for stop in range(1, parts + 1):  # the stream is stopped and started again after each file
+            S.start_hourly(spark, f"{src}/part-[1-{stop}]", f"{base}/hourly", f"{base}/ck", derived=alerts).awaitTermination()
+            seen.append({(r.building_id, r.date.day, r.hour) for r in table.read().collect()})
+        results.append(_sorted(table.read(), alerts.schema.fieldNames()))
+    assert results[0] == results[1]
+    assert [r[:6] for r in results[0]] == [("B1", "gaz", "kWh", dt.date(2024, 3, 1), 6, 90.0)]
+    assert any(("B1", 1, 5) in s for s in seen)  # it was raised, and withdrawn later
