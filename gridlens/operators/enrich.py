@@ -56,11 +56,11 @@ def add_type_deviation(df: DataFrame, by: str = "building_type",
 
 
 def enrich(hourly: DataFrame, buildings: DataFrame, weather: DataFrame,
-           tariffs: DataFrame, tariff_join: str = "inner") -> DataFrame:
+           tariffs: DataFrame, tariff_join: str = "inner", columns=ENRICHED_COLUMNS) -> DataFrame:
     """Join hourly rows to buildings (left), weather by municipality and hour (left)
     and every tariff valid on the date (inner by default), then derive cost,
     per-occupant and per-m2 ratios, type deviation and calendar columns taken
-    from the reading's own hour."""
+    from the reading's own hour. ``columns`` may add ``has_weather``."""
     base = hourly.select("*", hour_key("date", "hour").alias("ts_h"))
     with_attrs = with_buildings(base, buildings)
     joined = with_tariffs(with_weather(with_attrs, weather), tariffs, how=tariff_join)
@@ -77,4 +77,4 @@ def enrich(hourly: DataFrame, buildings: DataFrame, weather: DataFrame,
         season("ts_h").alias("season"), F.month("ts_h").alias("month"),
         F.year("ts_h").alias("year"), weekday("ts_h").alias("weekday"))
     derived = derived.withColumn("ipe", F.col("per_m2"))
-    return add_type_deviation(derived, means_from=priced).select(*ENRICHED_COLUMNS)
+    return add_type_deviation(derived, means_from=priced).select(*columns)

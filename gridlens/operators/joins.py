@@ -95,13 +95,14 @@ def with_tariffs(df: DataFrame, tariffs: DataFrame, how: str = "inner",
 
 
 def with_weather(df: DataFrame, weather: DataFrame) -> DataFrame:
-    """Left join on (municipality, ts_h); hours without weather keep NULL measures.
+    """Left join on (municipality, ts_h); hours without weather keep NULL measures and
+    are the ones whose ``has_weather`` is false.
 
     Keys are per municipality and hour, so no single key is large; this is a
     shuffle join planned (and re-planned with AQE) by Spark.
     """
-    w = weather.select("municipality", "ts_h", "temperature", "humidity", "solar", "wind", "rain")
-    return df.join(w, ["municipality", "ts_h"], "left")
+    w = weather.select("municipality", "ts_h", "temperature", "humidity", "solar", "wind", "rain", F.lit(True).alias("_found"))
+    return df.join(w, ["municipality", "ts_h"], "left").select("*", F.col("_found").isNotNull().alias("has_weather")).drop("_found")
 
 
 def complete_domain(df: DataFrame, key: str, values) -> DataFrame:

@@ -114,22 +114,44 @@ def linear_fit_curve(df: DataFrame, x: str, y: str, points: int = 200) -> DataFr
                        .alias("fitted"), "slope", "intercept")
 
 
+def pairwise_moments(df: DataFrame, cols) -> DataFrame:
+    """Counts, sums and sums of products of all column pairs, by which columns have a value.
+
+    A row adds to one group, that of its non-NULL columns (``present``, a bit per column), so
+    one pass with one small state per task covers every pair and no row is repeated. Values
+    are taken relative to each column's mean, which keeps the sums well conditioned.
+    """
+    cols = list(cols)
+    rows = written(df.select(*[F.col(c).cast("double").alias(c) for c in cols]))
+    middle = rows.agg(*[F.coalesce(F.avg(c), F.lit(0.0)).alias(c) for c in cols]).first()
+    shifted = {c: F.coalesce(F.col(c) - F.lit(middle[c]), F.lit(0.0)) for c in cols}
+    present = reduce(lambda a, b: a + b, [F.when(F.col(c).isNotNull(), 1 << i).otherwise(0) for i, c in enumerate(cols)])
+    moments = [f(c).alias(f"{f.__name__}_{c}") for c in cols for f in (F.min, F.max)]
+    moments += [F.sum(f"_{c}").alias(f"sum_{c}") for c in cols]
+    moments += [F.sum(F.col(f"_{a}") * F.col(f"_{b}")).alias(f"{a}*{b}") for i, a in enumerate(cols) for b in cols[i:]]
+    return (rows.select("*", present.alias("present"), *[v.alias(f"_{c}") for c, v in shifted.items()])
+            .groupBy("present").agg(F.count(F.lit(1)).alias("n"), *moments))
+
+
 def correlation_matrix(df: DataFrame, cols=FEATURES, decimals: int = 2) -> DataFrame:
     """All ordered pairs (var1, var2) with pairwise-complete Pearson correlation,
-    rounded half to even. One pass over the data for all pairs."""
+    rounded half to even; NULL for fewer than two rows or a constant side."""
     cols = list(cols)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    # Each row becomes one (pair, x, y) entry per pair; three narrow aggregates
-    # grouped by pair then stay inside generated code, and partial aggregation
-    # leaves one row per pair and task before the shuffle.
-    entries = ", ".join(f"struct('{a}' as var1, '{b}' as var2, cast(`{a}` as double) as x, "
-                        f"cast(`{b}` as double) as y)" for a, b in pairs)
-    long = df.selectExpr(f"inline(array({entries}))")
-    r = long.groupBy("var1", "var2").agg(pearson("x", "y").alias("correlation"))
+    entries = ", ".join(
+        f"struct('{a}' as var1, '{b}' as var2, {1 << i | 1 << j} as both, `min_{a}` as lo_x, `max_{a}` as hi_x, `min_{b}` as lo_y, "
+        f"`max_{b}` as hi_y, `sum_{a}` as x, `sum_{b}` as y, `{a}*{a}` as xx, `{b}*{b}` as yy, `{a}*{b}` as xy)"
+        for i, a in enumerate(cols) for j, b in enumerate(cols) if i <= j)
+    # One row per combination of present columns is left here.
+    pairs = pairwise_moments(df, cols).selectExpr("present", "n", f"inline(array({entries}))")
+    n, x, y, xx, yy, xy = (F.sum(F.when(F.col("present").bitwiseAND(F.col("both")) == F.col("both"), F.col(c)))
+                           for c in ("n", "x", "y", "xx", "yy", "xy"))
+    whole = F.col("present").bitwiseAND(F.col("both")) == F.col("both")
+    varies = reduce(lambda a, b: a & b, [F.min(F.when(whole, F.col(f"lo_{s}"))) < F.max(F.when(whole, F.col(f"hi_{s}"))) for s in "xy"])
+    r = pairs.groupBy("var1", "var2").agg(
+        F.when(varies, F.try_divide(xy - x * y / n, F.sqrt((xx - x * x / n) * (yy - y * y / n)))).alias("correlation"))
     mirrored = r.filter(F.col("var1") != F.col("var2")).select(
         F.col("var2").alias("var1"), F.col("var1").alias("var2"), "correlation")
-    both = r.unionByName(mirrored)
-    return both.select("var1", "var2", F.bround("correlation", decimals).alias("correlation"))
+    return r.unionByName(mirrored).select("var1", "var2", F.bround("correlation", decimals).alias("correlation"))
 
 
 def strong_correlations(matrix: DataFrame, threshold: float = 0.5) -> DataFrame:

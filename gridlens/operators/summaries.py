@@ -9,6 +9,7 @@ number does not grow with the readings.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from gridlens.functions.calendar import season
 from gridlens.functions.ratings import RATINGS, rating_reference
 from gridlens.functions.rounding import cents, round_ratio, to_scaled
-from gridlens.operators.joins import complete_domain
+from gridlens.operators.joins import complete_domain, written
 from gridlens.schemas import ENERGIES
 
 
@@ -40,12 +41,27 @@ def non_null(df: DataFrame, *cols) -> DataFrame:
 
 def ranked(df: DataFrame, order, k: int | None = None, name: str = "rank") -> DataFrame:
     """Number rows 1.. in ``order``; with ``k`` keep the first k (a top-k, planned
-    as a take-ordered). Use only on aggregated tables of bounded size."""
+    as a take-ordered). Use only on aggregated tables of bounded size; see :func:`ranked_all`."""
     if k is not None:
         df = df.orderBy(*order).limit(k)
     return df.select("*", F.row_number().over(Window.orderBy(*order)).alias(name))
 
 
+def ranked_all(df: DataFrame, order, name: str = "rank") -> DataFrame:
+    """Number rows 1.. in ``order``, however many there are.
+
+    Rows are dealt out by ranges of the order and numbered within each range; the counts
+    of the ranges before, one number per task, make these the ranks of the whole.
+    """
+    rows = written(df.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()))
+    counts = sorted((r._part, r.n) for r in rows.groupBy("_part").agg(F.count(F.lit(1)).alias("n")).collect())
+    before = accumulate((n for _, n in counts), initial=0)
+    starts = df.sparkSession.createDataFrame([(p, b) for (p, _), b in zip(counts, before)], "_part int, _before long")
+    place = F.row_number().over(Window.partitionBy("_part").orderBy(*order))
+    return (rows.withColumn(name, place).join(F.broadcast(starts), "_part")
+            .select(*df.columns, (F.col("_before") + F.col(name)).cast("int").alias(name)))
+
+
 def segment_stats(e: DataFrame) -> DataFrame:
     """Mean and total consumption and total cost per energy, type and municipality
     (half to even, 2 decimals, from exact values)."""

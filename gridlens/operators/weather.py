@@ -82,8 +82,10 @@ def resample_hourly(obs: DataFrame) -> DataFrame:
                  F.count("*").alias("observations")))
 
 
-def interpolate(df: DataFrame, cols, by="municipality", order_by="ts_h") -> DataFrame:
+def interpolate(df: DataFrame, cols, by="municipality", order_by="ts_h", carried=()) -> DataFrame:
     """Linear fill by row position within each group; edges take the nearest value.
+    ``carried`` columns take the previous value instead, else the next; filling all in one
+    step sorts each group once per direction.
 
     For row i with NULL v, between the nearest non-NULL rows i0 before and i1
     after: v0 + (v1 - v0) * (i - i0) / (i1 - i0). A group without values stays
@@ -98,6 +100,9 @@ def interpolate(df: DataFrame, cols, by="municipality", order_by="ts_h") -> Data
         Window.unboundedPreceding, Window.currentRow)
     out = []
     for c in df.columns:
+        if c in carried:
+            out.append(F.coalesce(c, *[F.last(c, ignorenulls=True).over(w) for w in (fwd, bwd)]).alias(c))
+            continue
         if c not in cols:
             out.append(F.col(c))
             continue
@@ -139,7 +144,7 @@ def add_weather_calendar(df: DataFrame, ts: str = "ts_h") -> DataFrame:
 def clean_weather(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS) -> DataFrame:
     """Hourly, repaired and gap-filled weather per municipality with calendar columns."""
     hourly = resample_hourly(repaired_observations(raw, layouts)).drop("observations")
-    filled = fill_forward(interpolate(hourly, INTERPOLATED), ["rain"])
+    filled = interpolate(hourly, INTERPOLATED, carried=["rain"])
     return add_weather_calendar(filled).select(
         "municipality", "ts_h", *MEASURES, "day", "month", "season", "weekday")
 
@@ -173,7 +178,7 @@ def repair_report(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS) -> DataFrame:
                      .agg(F.count("*").alias("_distinct")))
     timed_rows = timed.agg(F.count("*").alias("_timed"))
     hourly = resample_hourly(repaired_observations(raw, layouts)).drop("observations")
-    filled = fill_forward(interpolate(hourly, INTERPOLATED), ["rain"])
+    filled = interpolate(hourly, INTERPOLATED, carried=["rain"])
     before = hourly.agg(F.count("*").alias("hours"),
                         *[F.count_if(F.col(m).isNull()).alias(f"null_before_fill_{m}")
                           for m in MEASURES])

@@ -252,11 +252,9 @@ def _e(spark, data_dir) -> DataFrame:
 
 def weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     d = open_dataset(spark, data_dir)
-    e = d.enriched()
-    w = d.weather().select("municipality", "ts_h", F.lit(True).alias("_has"))
-    flagged = e.join(w, ["municipality", "ts_h"], "left")
+    flagged = d.enriched("has_weather")
     return flagged.agg(F.count("*").alias("rows"),
-                       F.count_if(F.col("_has").isNull()).alias("without_weather")).select(
+                       F.count_if(~F.col("has_weather")).alias("without_weather")).select(
         "rows", "without_weather",
         quality.percent_2(F.col("without_weather"), F.col("rows")).alias("percent"))
 

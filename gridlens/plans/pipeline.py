@@ -46,6 +46,10 @@ def store_for(spark: SparkSession, data_dir: str, layouts=DAY_FIRST_LAYOUTS) ->
     return TableStore(spark, f"{work_dir(spark)}/gridlens/{tag}")
 
 
+def _rule_counts() -> list:
+    return [F.count(F.lit(1)).alias("input"), *[F.count_if(F.col("reason") == r).alias(r) for r in cleaning.REJECT_REASONS]]
+
+
 class DataSet:
     """Raw inputs of one folder and their stage tables."""
 
@@ -81,7 +85,7 @@ class DataSet:
 
     def enriched_plan(self) -> DataFrame:
         i = self.inputs
-        return enrich(self.hourly(), i.buildings, self.weather(), i.tariffs)
+        return enrich(self.hourly(), i.buildings, self.weather(), i.tariffs, columns=(*ENRICHED_COLUMNS, "has_weather"))
 
     # Materialised stages ------------------------------------------------
     def _read(self, name: str) -> DataFrame:
@@ -93,32 +97,42 @@ class DataSet:
 
     def parsed(self) -> DataFrame:
         """Raw readings with parsed ``ts``, ``value`` and first failed rule
-        (``reason``), written once; every readings report starts from it, so
-        the text is parsed once. The rule counts are observed during the write."""
+        (``reason``), written once for the reports that need them. The rule counts are observed during the write."""
         if "parsed" not in self._paths:
             raw_obs = Observation("raw")
             p = cleaning.parsed_with_reason(self.inputs.readings_raw, self.layouts)
-            p = p.observe(raw_obs, F.count(F.lit(1)).alias("input"),
-                          *[F.count_if(F.col("reason") == r).alias(r)
-                            for r in cleaning.REJECT_REASONS])
+            p = p.observe(raw_obs, *_rule_counts())
             self._paths["parsed"] = self.store.write(p, "parsed")
             self._raw_counts = raw_obs.get
         return self._read("parsed")
 
     def files_per_folder(self) -> int:
-        """Files per date-energy folder of the hourly table: the given number, or
-        one per ``ROWS_PER_FILE`` valid readings of the largest folder."""
+        """Files per date-energy folder of the hourly table: the given number, or one per
+        ``ROWS_PER_FILE`` readings that an energy sends on an average day. Readings arrive
+        soon after their time, so days of arrival tell that without parsing anything."""
         if self.files_per_partition:
             return self.files_per_partition
-        valid = self.parsed().filter(F.col("reason").isNull())
-        largest = valid.groupBy(F.to_date("ts"), "energy").count().agg(F.max("count")).first()[0]
-        return max(1, math.ceil((largest or 0) / ROWS_PER_FILE))
+        day = F.to_date("received_at")
+        n, days = (self.inputs.readings_raw.groupBy(day, "energy").agg(F.count(F.lit(1)).alias("n"))
+                   .agg(F.sum("n"), F.count(F.lit(1))).first())
+        return max(1, math.ceil((n or 0) / max(1, days) / ROWS_PER_FILE))
+
+    def _valid(self, observation: Observation | None) -> DataFrame:
+        """Readings that pass the row rules: parsed on the way from the raw table, or taken from
+        the parsed one if a report has written it."""
+        if "parsed" in self._paths:
+            return self.parsed().filter(F.col("reason").isNull())
+        p = cleaning.parse_readings(self.inputs.readings_raw, self.layouts).select("*", cleaning.reject_reason().alias("reason"))
+        if observation is not None:
+            p = p.observe(observation, *_rule_counts())
+        return cleaning.keep(p, F.col("reason").isNull())
 
     def hourly_layout_plan(self, kept_obs: Observation | None = None,
-                           hourly_obs: Observation | None = None) -> DataFrame:
+                           hourly_obs: Observation | None = None,
+                           raw_obs: Observation | None = None) -> DataFrame:
         """Hourly rows clustered for the partitioned write (see :meth:`hourly`)."""
         buckets = self.files_per_folder()
-        valid = self.parsed().filter(F.col("reason").isNull())
+        valid = self._valid(raw_obs)
         valid = valid.select("*", F.to_date("ts").alias("date"), F.hour("ts").alias("hour"))
         valid = valid.select("*", F.pmod(F.xxhash64("building_id", "hour"), F.lit(buckets))
                              .alias("_bucket"))
@@ -146,13 +160,15 @@ class DataSet:
         the funnel report computes them exactly).
         """
         if "hourly" not in self._paths:
-            kept_obs, hourly_obs = Observation("kept"), Observation("hourly")
-            hourly = self.hourly_layout_plan(kept_obs, hourly_obs)
+            kept_obs, hourly_obs, raw_obs = Observation("kept"), Observation("hourly"), Observation("raw")
+            parsed_before = "parsed" in self._paths
+            hourly = self.hourly_layout_plan(kept_obs, hourly_obs, raw_obs)
             path = self.store.new_version("hourly")
             (hourly.write.partitionBy("date", "energy")
              .option("mapreduce.fileoutputcommitter.algorithm.version", "2").parquet(path))
             self._paths["hourly"] = self.store.latest("hourly") or path
-            f = {**getattr(self, "_raw_counts", {}), **kept_obs.get, **hourly_obs.get}
+            raw_counts = getattr(self, "_raw_counts", {}) if parsed_before else raw_obs.get
+            f = {**raw_counts, **kept_obs.get, **hourly_obs.get}
             if "input" in f:
                 f["duplicate"] = f["input"] - sum(f[r] for r in cleaning.REJECT_REASONS) - f["kept"]
                 f["removed"] = f["input"] - f["kept"]
@@ -165,10 +181,16 @@ class DataSet:
             self._paths["weather"] = self.store.write(self.weather_plan(), "weather")
         return self._read("weather")
 
-    def enriched(self) -> DataFrame:
+    def enriched(self, *more: str) -> DataFrame:
+        """The enriched table (with ``has_weather`` on request), written in a folder per year
+        and month, so that reports on recent months read only these. Spark deals the rows out
+        so that folders get files of a good size, however large a month is."""
         if "enriched" not in self._paths:
-            self._paths["enriched"] = self.store.write(self.enriched_plan(), "enriched")
-        return self._read("enriched").select(*ENRICHED_COLUMNS)
+            path = self.store.new_version("enriched")
+            months = self.enriched_plan().hint("rebalance", "year", "month")
+            months.write.partitionBy("year", "month").parquet(path)
+            self._paths["enriched"] = self.store.latest("enriched") or path
+        return self._read("enriched").select(*ENRICHED_COLUMNS, *more)
 
     def municipal_totals(self) -> DataFrame:
         """Total hourly consumption (half up, 3 decimals) and distinct buildings per
