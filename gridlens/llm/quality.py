@@ -2,10 +2,10 @@
 
 Each document gets a few text measures (words, symbols, repeated lines, repeated
 word windows). Two fixed base rules reject very short and highly repetitive
-texts. Further rules compare a measure with a cutoff; the cutoff of every rule
-and stratum is chosen on labelled documents so that, with probability
-``1 - delta`` over all rules and strata together, no rule rejects more than
-``max_false_rejection`` of the stratum's good documents.
+texts. Further rules compare a measure with a cutoff. The cutoffs of a stratum are
+chosen together on labelled documents so that, with probability ``1 - delta`` over
+all strata, its rules as a whole reject at most ``max_false_rejection`` of its good
+documents.
 
 Everything is built from Spark SQL functions; no Python runs on the executors.
 
@@ -14,7 +14,7 @@ Defined results for odd input: a null text counts as an empty one (all measures
 an empty table gives an empty result; rows with a null stratum form a stratum of
 their own; labels that are null or name no document are ignored, and a document
 labelled several times counts as good only if every label says so. Without
-enough labels for a certificate a rule rejects nothing. Extra columns are never
+enough labels for a certificate the rules of a stratum reject nothing. Extra columns are never
 read, whatever their names.
 """
 
@@ -25,7 +25,7 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gridlens.operators.joins import join_aggregate
+from gridlens.operators.joins import join_aggregate, materialised_aggregate, written
 from gridlens.session import work_dir
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -111,39 +111,69 @@ def allowed_rejections(n: Column, rate: float, delta: Column) -> Column:
     return F.aggregate(F.sequence(F.lit(0).cast("long"), F.floor(n * rate)), start, step, lambda s: s["k"])
 
 
-def certified_cutoffs(labelled: DataFrame, max_false_rejection: float = 0.01, delta: float = 0.05,
+def severities(scores: DataFrame) -> DataFrame:
+    """How suspicious each score is: ``severity`` by ``stratum``, ``rule`` and ``score``, low
+    for scores above which there are many bad documents for each other one.
+
+    ``scores`` has one row per document and rule. Good documents that certify the cutoffs
+    (``role`` good) must not count here, or the certificate would be void.
+    """
+    counts = scores.groupBy("stratum", "rule", "score").agg(
+        F.count_if(F.col("role") == "bad").alias("bad"), F.count_if(F.col("role") == "other").alias("other"))
+    # At most TOP_SCORE + 1 rows per stratum and rule, whatever the number of documents.
+    rule = Window.partitionBy("stratum", "rule")
+    above = rule.orderBy(F.desc("score"))
+    cost = (F.sum("other").over(above) + 1) / (F.sum("bad").over(above) + 1)
+    # Only scores of bad documents can be cutoffs: lower ones would reject no more of them.
+    lowest = F.min(F.when(F.col("bad") > 0, F.col("cost"))).over(rule.orderBy("score"))
+    return counts.withColumn("cost", cost).select(
+        "stratum", "rule", "score", F.coalesce(lowest, F.lit(float("inf"))).alias("severity"))
+
+
+def certified_cutoffs(measured: DataFrame, max_false_rejection: float = 0.01, delta: float = 0.05,
                       good_worth: float = 20.0) -> DataFrame:
-    """One row per stratum with the cutoff of each rule (null: the rule is off).
-
-    ``labelled`` holds ``stratum``, boolean ``good`` and the measures. Cutoffs are
-    tested from the most lenient downwards and testing stops at the first one
-    that the exact binomial bound does not certify, which needs no correction
-    between cutoffs; ``delta`` is shared equally among all rules and strata.
-    Of the certified cutoffs the one is taken that rejects most bad documents,
-    each good one counting ``good_worth`` times as much.
+    """One row per stratum with the cutoff of each rule; strata without a certificate are absent.
+
+    ``measured`` holds ``key``, ``stratum``, the measures and ``good`` (null: no label). A
+    document is as severe as its most severe score, so a single level sets the cutoffs of all
+    rules. Levels are tested from the strictest on and testing stops at the first one at which
+    the rules together reject more good documents than the exact binomial bound allows. Such an
+    ordered sequence needs no correction, so ``delta`` is shared among strata only. Of the
+    certified levels the one is taken that rejects most bad documents, each good one counting
+    ``good_worth`` times as much.
+
+    What is severe is learned from bad and unlabelled documents. Where fewer are unlabelled
+    than are labelled good, a quarter of the good ones serve for this instead of for the test.
     """
-    scores = rule_scores()
-    per_rule = labelled.select("stratum", "good", F.explode(F.create_map(
-        *[x for name, score in scores.items() for x in (F.lit(name), score)])).alias("rule", "score"))
-    counts = per_rule.groupBy("stratum", "rule", "score").agg(
-        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad"))
-    # At most TOP_SCORE + 1 rows per stratum and rule, whatever the number of labels.
-    group = Window.partitionBy("stratum", "rule")
-    above = group.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    tried = counts.select(
-        "stratum", "rule", "score", F.sum("good").over(group).alias("n_good"),
-        F.coalesce(F.sum("good").over(above), F.lit(0)).alias("good_above"),
-        F.coalesce(F.sum("bad").over(above), F.lit(0)).alias("bad_above"))
-    strata = labelled.groupBy("stratum").agg(F.count_if("good").alias("n"))
-    n_tests = strata.agg((F.count(F.lit(1)) * len(scores)).alias("n_tests"))
-    limits = strata.crossJoin(F.broadcast(n_tests)).select(
-        F.col("stratum").alias("of"),
-        allowed_rejections(F.col("n"), max_false_rejection, delta / F.col("n_tests")).alias("allowed"))
-    gain = F.col("bad_above") - good_worth * F.col("good_above")
-    best = (tried.join(limits, F.col("stratum").eqNullSafe(F.col("of")))
-            .filter((F.col("good_above") <= F.col("allowed")) & (gain > 0))
-            .groupBy("stratum", "rule").agg(F.max_by("score", F.struct(gain, F.col("score"))).alias("cutoff")))
-    return best.groupBy("stratum").pivot("rule", list(scores)).agg(F.first("cutoff"))
+    rules = F.array(*[F.struct(F.lit(name).alias("rule"), score.alias("score")) for name, score in rule_scores().items()])
+    sizes = measured.groupBy(F.col("stratum").alias("of")).agg(
+        (F.count_if(F.col("good").isNull()) < F.count_if("good")).alias("few_unlabelled"))
+    lent = F.col("few_unlabelled") & (F.pmod(F.xxhash64("key"), F.lit(4)) == 0)
+    role = F.when(~F.col("good"), "bad").when(F.col("good") & ~lent, "good").otherwise("other")
+    scored = join_aggregate(measured, sizes, F.col("stratum").eqNullSafe(F.col("of"))).select(
+        "key", "stratum", role.alias("role"), rules.alias("rules"))
+    by_rule = scored.select("*", F.inline("rules"))
+    severity = written(severities(by_rule))
+
+    lookup = materialised_aggregate(severity.select(F.col("stratum").alias("of"), F.col("rule").alias("by"), F.col("score").alias("at"), "severity"))
+    tested = by_rule.filter("role <> 'other'").join(
+        lookup, F.col("stratum").eqNullSafe(F.col("of")) & (F.col("rule") == F.col("by")) & (F.col("score") == F.col("at")))
+    # Repeated rows fall into one group and count as often as they occur.
+    documents = tested.groupBy("key", "stratum", "role", "rules").agg(
+        F.min("severity").alias("severity"), (F.count(F.lit(1)) / len(rule_scores())).cast("long").alias("n"))
+    levels = written(documents.groupBy("stratum", "severity").agg(
+        *[F.coalesce(F.sum(F.when(F.col("role") == r, F.col("n"))), F.lit(0)).alias(r) for r in ("good", "bad")]))
+    strata = levels.groupBy(F.col("stratum").alias("of")).agg(F.sum("good").alias("n")).filter("n > 0")
+    limits = strata.crossJoin(F.broadcast(strata.agg(F.count(F.lit(1)).alias("n_tests")))).select(
+        "of", allowed_rejections(F.col("n"), max_false_rejection, delta / F.col("n_tests")).alias("allowed"))
+    upto = Window.partitionBy("stratum").orderBy("severity")
+    rejected = levels.select("stratum", "severity", F.sum("good").over(upto).alias("good"), F.sum("bad").over(upto).alias("bad"))
+    gain = F.col("bad") - good_worth * F.col("good")
+    level = (rejected.join(limits, F.col("stratum").eqNullSafe(F.col("of"))).filter((F.col("good") <= F.col("allowed")) & (gain > 0))
+             .groupBy("of").agg(F.max_by("severity", F.struct(gain, -F.col("severity"))).alias("level")))
+    passing = F.max(F.when(F.col("severity") > F.col("level"), F.col("score")))
+    return (severity.join(level, F.col("stratum").eqNullSafe(F.col("of"))).groupBy("stratum")
+            .pivot("rule", list(rule_scores())).agg(F.coalesce(passing, F.lit(-1))))
 
 
 def judge_documents(docs: DataFrame, labels: DataFrame, columns: list[str], key: str = "doc_id",
@@ -161,8 +191,8 @@ def judge_documents(docs: DataFrame, labels: DataFrame, columns: list[str], key:
     measured = docs.sparkSession.read.parquet(path).withColumn("base_failed", base_failed())
     known = (labels.filter(F.col("quality").isNotNull()).groupBy(F.col(key).alias("key"))
              .agg((F.min("quality") == 1).alias("good")))
-    labelled = measured.filter(~F.col("base_failed")).drop("row").join(known, "key")
-    cutoffs = certified_cutoffs(labelled, **limits).withColumnRenamed("stratum", "of")
+    judged = measured.filter(~F.col("base_failed")).drop("row").join(known, "key", "left")
+    cutoffs = certified_cutoffs(judged, **limits).withColumnRenamed("stratum", "of")
     judged = join_aggregate(measured, cutoffs, F.col("stratum").eqNullSafe(F.col("of")))
     passed = [F.coalesce(score <= F.col(rule), F.lit(True)) for rule, score in rule_scores().items()]
     kept = ~F.col("base_failed")

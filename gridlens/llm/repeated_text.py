@@ -74,7 +74,8 @@ def anchored_runs(part: Part, values: np.ndarray) -> tuple[np.ndarray, ...]:
         anchor = (lowest[starts] & np.uint64(STEP * 2 - 1)).astype(np.int64) + first
         starts, ends = starts + first, ends + first
         text = hashes(sums, starts, ends + LENGTH)
-        found.append((hashes(sums, anchor, anchor + ANCHOR), mix(text + (anchor - starts).astype(np.uint64)), starts, ends))
+        # Anchors have the smallest hashes around, so these are mixed before they choose a bucket.
+        found.append((mix(hashes(sums, anchor, anchor + ANCHOR)), mix(text + (anchor - starts).astype(np.uint64)), starts, ends))
     if not found:
         return tuple(np.zeros(0, dtype=t) for t in ("u8", "u8", "i8", "i8"))
     return tuple(np.concatenate(c) for c in zip(*found, strict=True))
