@@ -95,6 +95,7 @@ def refresh(spark: SparkSession, data_dir: str, run_dir: str | None = None,
                 resume=True)
     written: dict[str, tuple[str, str]] = {}
 
+    d.parsed()  # the audits below need it, so the hourly table starts from it too
     d.hourly()
     written["hourly"] = ("parquet", d.path("hourly"))
     if d.funnel:
