@@ -66,6 +66,17 @@ def _layout_regex(layout: str) -> tuple[str, str]:
     return regex + "\\z", iso
 
 
+def _readings_of(c, layouts) -> list[Column]:
+    """What each layout makes of a time text: ``timestamp_ntz``, or NULL where it does not fit."""
+    text = F.btrim(_col(c), F.lit(" \t"))
+    attempts = []
+    for layout in layouts:
+        regex, iso = _layout_regex(layout)
+        value = F.regexp_replace(text, regex, iso).try_cast("timestamp_ntz")
+        attempts.append(F.when(text.rlike(regex), value))
+    return attempts
+
+
 def parse_timestamp(c, layouts=DAY_FIRST_LAYOUTS) -> Column:
     """Parse mixed-layout time text into ``timestamp_ntz``; NULL when no layout fits.
 
@@ -74,13 +85,15 @@ def parse_timestamp(c, layouts=DAY_FIRST_LAYOUTS) -> Column:
     and cast, so an impossible date such as 31/02 gives NULL and the next
     layout is tried. No time zone is involved.
     """
-    text = F.btrim(_col(c), F.lit(" \t"))
-    attempts = []
-    for layout in layouts:
-        regex, iso = _layout_regex(layout)
-        value = F.regexp_replace(text, regex, iso).try_cast("timestamp_ntz")
-        attempts.append(F.when(text.rlike(regex), value))
-    return F.coalesce(*attempts)
+    return F.coalesce(*_readings_of(c, layouts))
+
+
+def parse_timestamp_by_arrival(c, received_at, layouts=DAY_FIRST_LAYOUTS) -> Column:
+    """Like :func:`parse_timestamp`, but where layouts disagree (3/4 is in March or in April)
+    the time of arrival decides: the latest time that is not after it, or the earliest one
+    when all are. Arrival is compared as wall-clock time of the session's zone."""
+    attempts, arrival = _readings_of(c, layouts), _col(received_at).cast("timestamp_ntz")
+    return F.coalesce(F.greatest(*[F.when(t <= arrival, t) for t in attempts]), F.least(*attempts))
 
 
 def parse_number(c) -> Column:

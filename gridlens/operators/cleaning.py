@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gridlens.functions.parsing import DAY_FIRST_LAYOUTS, parse_number, parse_timestamp
+from gridlens.functions.parsing import DAY_FIRST_LAYOUTS, parse_number, parse_timestamp, parse_timestamp_by_arrival
 from gridlens.functions.rounding import cents, round_ratio, to_scaled
 
 RAW_COLUMNS = ("building_id", "ts_raw", "energy", "value_raw", "unit", "received_at")
@@ -39,6 +39,13 @@ def parse_readings(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS) -> DataFrame:
                       F.spark_partition_id().alias("_task"))
 
 
+def redate_readings(raw: DataFrame, layouts=DAY_FIRST_LAYOUTS) -> DataFrame:
+    """Parsed readings whose day and month, where the text leaves both orders open, follow
+    from the time of arrival."""
+    return raw.select("*", parse_timestamp_by_arrival("ts_raw", "received_at", layouts).alias("ts"),
+                      parse_number("value_raw").alias("value"), F.spark_partition_id().alias("_task"))
+
+
 def keep(parsed: DataFrame, condition) -> DataFrame:
     """Filter parsed rows without re-parsing; drops ``_task`` when present."""
     if "_task" in parsed.columns:

@@ -1,5 +1,5 @@
-"""Load curves of meters: unbroken curves, runs of suspiciously low hours, and the
-shapes of typical weeks.
+"""Load curves of meters: unbroken curves, runs of suspiciously low hours, lasting
+changes of level, and the shapes of typical weeks.
 
 A meter is a building, energy and unit. What is usual for it depends on the weekday and
 the hour of day, so its hours fall into 168 slots. A slot holds one hour a week at most,
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridlens.functions.calendar import hour_key, weekday
-from gridlens.operators.joins import join_aggregate, written
+from gridlens.operators.joins import bounded_broadcast, join_aggregate, written
 
 METER = ("building_id", "energy", "unit")
 SLOT = (*METER, "weekday", "hour")
@@ -75,6 +75,40 @@ def complete_curve(hourly: DataFrame) -> DataFrame:
                         F.col("consumption").isNull().alias("filled"))
 
 
+def level_shifts(hourly: DataFrame, buildings: DataFrame, min_days: int = 7) -> DataFrame:
+    """The day on which each meter's level changed most for good, as after a leak or a
+    renovation.
+
+    A day's level is divided by the mean level of all meters of the same building type on
+    that day, which cancels seasons and holidays. The best split leaves the least squared
+    deviation from the means of its two sides, of ``min_days`` days at least; that is the
+    one whose sides lie furthest apart, so running sums over the meter's days find it.
+    """
+    types = bounded_broadcast(buildings.select("building_id", "building_type"))
+    days = written(hourly.groupBy(*METER, "date").agg(F.avg("consumption").alias("level")).join(types, "building_id"))
+    peers = ["building_type", "energy", "unit", "date"]
+    means = days.groupBy(*peers).agg(F.avg("level").alias("_peers")).filter("_peers <> 0")
+    index = join_aggregate(days, means, peers, "inner").select(*METER, "date", (F.col("level") / F.col("_peers")).alias("index"))
+
+    meter = Window.partitionBy(*METER)
+    earlier = meter.orderBy("date").rowsBetween(Window.unboundedPreceding, -1)
+    rows = index.select("*", F.count("index").over(meter).alias("n"), F.avg("index").over(meter).alias("mean"),
+                        (F.max("index").over(meter) - F.min("index").over(meter)).alias("_range"))
+    # Deviations from the overall mean keep the sums small, and so exact enough to compare.
+    off = F.col("index") - F.col("mean")
+    rows = rows.select("*", F.count("index").over(earlier).alias("n0"), F.sum(off).over(earlier).alias("_off"),
+                       F.sum(off * off).over(meter).alias("_squares"))
+    n0, n1 = F.col("n0"), F.col("n") - F.col("n0")
+    splits = rows.filter((n0 >= min_days) & (n1 >= min_days) & (F.col("_range") > 1e-12))
+    splits = splits.select(*METER, F.col("date").alias("shift_date"), (F.col("mean") + F.col("_off") / n0).alias("before"),
+                           (F.col("mean") - F.col("_off") / n1).alias("after"),
+                           (F.col("_off") * F.col("_off") * F.col("n") / (n0 * n1) / F.col("_squares")).alias("explained"))
+    # Splits that differ by rounding alone are ties, of which the earliest counts.
+    rank = F.struct(F.round("explained", 12), -F.unix_date("shift_date"))
+    best = F.max_by(F.struct("shift_date", "before", "after", "explained"), rank)
+    return splits.groupBy(*METER).agg(best.alias("_best")).select(*METER, "_best.*")
+
+
 def weekly_profiles(hourly: DataFrame) -> DataFrame:
     """``building_id`` and ``profile``: its mean consumption in each of the 168 slots (Monday
     midnight first) as a share of its mean over all hours, 1 where a slot has no hours.

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridlens.functions.parsing import parse_number
-from gridlens.operators import anomalies, cleaning, dashboard, load, quality, restatement, stats, summaries, weather
+from gridlens.operators import anomalies, cleaning, comparisons, dashboard, load, quality, restatement, stats, summaries, weather
 from gridlens.operators.joins import bounded_broadcast, with_buildings, with_tariffs
-from gridlens.plans.pipeline import open_dataset
+from gridlens.plans.pipeline import HOURLY_COLUMNS, open_dataset
 from gridlens.schemas import RAW_TABLES
 from gridlens.sources.readers import read_table, table_path
 from gridlens.sources.views import register_views
@@ -446,6 +446,12 @@ def complete_load_curve(spark, data_dir):
     return spark.read.parquet(d.store.write(load.complete_curve(d.hourly()), "load_curve"))
 
 
+def level_shifts(spark, data_dir):
+    """The day on which each meter's consumption changed most for good, seasons cancelled out."""
+    d = open_dataset(spark, data_dir)
+    return load.level_shifts(d.hourly(), d.inputs.buildings)
+
+
 def load_shape_segments(spark, data_dir):
     """Buildings in five segments by the shape of their electricity week; the typical week
     of each segment is written beside."""
@@ -457,6 +463,34 @@ def load_shape_segments(spark, data_dir):
     return segments
 
 
+# Fair comparisons ----------------------------------------------------------------------
+
+
+def weather_adjusted_gas(spark, data_dir):
+    """Gas used per building in 2024 beside what its 2023 behaviour predicts for the weather of 2024."""
+    d = open_dataset(spark, data_dir)
+    gas = d.hourly().filter("energy = 'gaz' and unit = 'kWh'")
+    return comparisons.weather_adjusted(gas, d.inputs.buildings, d.weather())
+
+
+def municipal_benchmark(spark, data_dir):
+    """Consumption of each municipality beside what its mix of building types and areas explains."""
+    d = open_dataset(spark, data_dir)
+    return comparisons.municipal_benchmark(d.hourly(), d.inputs.buildings)
+
+
+def closed_hours_use(spark, data_dir):
+    """What each building uses and pays while it is closed."""
+    d = open_dataset(spark, data_dir)
+    return comparisons.closed_hours_use(d.hourly(), d.inputs.buildings, d.inputs.tariffs)
+
+
+def cost_change_drivers(spark, data_dir):
+    """Why each building's monthly bill changed from 2023 to 2024: metered hours, use or prices."""
+    d = open_dataset(spark, data_dir)
+    return comparisons.cost_change_drivers(d.hourly(), d.inputs.tariffs)
+
+
 # Restated figures ----------------------------------------------------------------------
 
 
@@ -465,6 +499,16 @@ def monthly_restatement(spark, data_dir):
     return restatement.monthly_restatement(open_dataset(spark, data_dir).parsed())
 
 
+def redated_hourly_readings(spark, data_dir):
+    """The hourly table with swapped days and months put right by time of arrival, written
+    partitioned by date and energy."""
+    d = open_dataset(spark, data_dir)
+    parsed = cleaning.redate_readings(d.inputs.readings_raw, d.layouts)
+    hourly = cleaning.hourly_mean(cleaning.clean_readings(parsed, d.layouts))
+    path = d.store.write(hourly, "redated_hourly", partition_by=("date", "energy"), files_per_partition=d.files_per_folder())
+    return spark.read.parquet(path).select(*HOURLY_COLUMNS)
+
+
 def hourly_value_history(spark, data_dir):
     """Every value that each metered hour has had and when it was known, written as a table."""
     d = open_dataset(spark, data_dir)
