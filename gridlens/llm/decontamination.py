@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from gridlens.llm.arrays import ALPHANUMERIC, Part, bound_batches, byte_values, parts
+from gridlens.operators.joins import written
 
 WINDOW = 10
 #: Benchmark text that one pass over the documents searches for.
@@ -196,6 +197,8 @@ def find_benchmark(docs: DataFrame, benchmark: DataFrame, columns: list[str], te
                        F.lit(0).cast("long").alias("n_words"), F.array().cast("array<int>").alias("spans"),
                        F.array().cast("array<string>").alias("items"))
     for block in range(n_blocks):
+        if block:  # ends the search for one block before the next one begins, so memory holds one at a time
+            rows = written(rows)
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(n_blocks)) == block)
         rows = _search(rows, Phrases([tuple(r) for r in own.distinct().collect()]))
     return rows.drop("text")

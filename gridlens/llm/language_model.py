@@ -49,6 +49,17 @@ def pair_keys(before: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     return mix((before << np.uint64(32)) | numbers)
 
 
+def in_pieces(keys: np.ndarray, *columns: np.ndarray, most: int = (1 << 32) - 1) -> tuple[np.ndarray, ...]:
+    """Sums per key (see :func:`summed`), those above ``most`` as several entries that add up:
+    sums travel as 32-bit numbers, however large they grow."""
+    keys, *sums = summed(keys, *columns)
+    if not len(keys) or max(int(s.max()) for s in sums) <= most:
+        return keys, *sums
+    n = np.maximum(1, -(-np.max(sums, axis=0) // most))
+    piece = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
+    return np.repeat(keys, n), *[np.clip(np.repeat(s, n) - piece * most, 0, most) for s in sums]
+
+
 class Arrays:
     """Columns sorted by their first one, in files per range of hashes."""
 
@@ -82,7 +93,8 @@ class Arrays:
         return [values[back] for values in out]
 
 
-@functools.lru_cache(maxsize=100_000)
+# Linux lets a process map 65,530 files unless told otherwise.
+@functools.lru_cache(maxsize=40_000)
 def _mapped(path: str) -> np.ndarray | None:
     return np.load(path, mmap_mode="r") if os.path.exists(path) else None
 
@@ -141,7 +153,7 @@ class BigramModel:
         def store_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for bucket, columns in gather(batches, ["u8", "u4"]):
                 keys, counts = summed(*columns)
-                words.save(bucket, keys, counts.astype(np.uint32), np.arange(1, len(keys) + 1, dtype=np.uint32))
+                words.save(bucket, keys, counts, np.arange(1, len(keys) + 1, dtype=np.uint32))
                 yield pa.RecordBatch.from_pydict({"bucket": [bucket], "n": [int(counts.sum())], "v": [len(keys)]})
 
         def store_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, ...]]:
@@ -150,7 +162,7 @@ class BigramModel:
                 keys, counts = summed(*columns)
                 pairs.save(bucket, keys, np.minimum(counts, MOST).astype(np.uint8))
                 often = counts >= MOST
-                frequent.save(bucket, keys[often], counts[often].astype(np.uint32))
+                frequent.save(bucket, keys[often], counts[often])
                 plain, zero = unmix(keys), np.zeros(len(keys), dtype=np.int64)
                 yield (mix(plain >> np.uint64(32)), counts, *[(counts == k) * 1 for k in (1, 2)], (counts > 2) * 1,
                        zero, (counts == 3) * 1, (counts == 4) * 1)
@@ -159,21 +171,21 @@ class BigramModel:
         def store_contexts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for bucket, columns in gather(batches, ["u8", *["u4"] * 7]):
                 keys, *sums = summed(*columns)
-                contexts.save(bucket, keys, *[s.astype(np.uint32) for s in sums[:5]])
+                contexts.save(bucket, keys, sums[0], *[s.astype(np.uint32) for s in sums[1:5]])
                 yield pa.RecordBatch.from_pydict(
                     {f"p{k}": [int(s.sum())] for k, s in zip((1, 2, 3, 4), (sums[1], sums[2], sums[5], sums[6]), strict=True)}
                     | {f"w{k}": [int((sums[4] == k).sum())] for k in (1, 2, 3, 4)}
                     | {"more": [int((sums[4] > 2).sum())], "pairs": [int(sums[4].sum())]})
 
-        totals = shuffle_blocks(texts, count_words, summed, ["u8", "u4"], bits).mapInArrow(store_words, "bucket long, n long, v long")
+        totals = shuffle_blocks(texts, count_words, in_pieces, ["u8", "u4"], bits).mapInArrow(store_words, "bucket long, n long, v long")
         for bucket, n, v in sorted(totals.collect()):
             self.words_before[bucket] = self.n_words
             self.n_tokens, self.n_words = self.n_tokens + n, self.n_words + v
         if self.n_words >= (1 << 32) - 1:
             raise ValueError("more distinct words than 32-bit numbers")
-        found = shuffle_blocks(texts, count_pairs, summed, ["u8", "u4"], bits)
+        found = shuffle_blocks(texts, count_pairs, in_pieces, ["u8", "u4"], bits)
         names = ["p1", "p2", "p3", "p4", "w1", "w2", "w3", "w4", "more", "pairs"]
-        t = (shuffle_blocks(found, store_pairs, summed, ["u8", *["u4"] * 7], bits)
+        t = (shuffle_blocks(found, store_pairs, in_pieces, ["u8", *["u4"] * 7], bits)
              .mapInArrow(store_contexts, ", ".join(f"{c} long" for c in names)).agg(*[F.sum(c).alias(c) for c in names]).first())
         self.n_pairs = t["pairs"] or 0
         if self.n_pairs:

@@ -46,31 +46,46 @@ def _tempered(totals: dict, power: float) -> dict:
     return {k: v / whole for k, v in raised.items()}
 
 
-def rake(cells: DataFrame, power: float = 0.9, tolerance: float = 1e-4, max_sweeps: int = 25) -> DataFrame:
+def _stated(weights: dict, totals: dict) -> dict:
+    """Shares in proportion to stated weights, of the categories that have tokens."""
+    found = {k: float(v) for k, v in weights.items() if totals.get(k, 0) > 0}
+    return {k: v / sum(found.values()) for k, v in found.items()}
+
+
+def rake(cells: DataFrame, power: float = 0.9, tolerance: float = 1e-4, max_sweeps: int = 25,
+         targets: dict[str, dict] | None = None) -> DataFrame:
     """``cells`` (``source``, ``lang``, ``topic``, ``tokens``) with a ``weight`` each.
 
-    The target share of every source, language and topic is its present share
-    raised to ``power``, scaled to sum to 1.
+    ``targets`` may state the weights of the sources, languages and topics, such as
+    ``{"lang": {"en": 3, "fr": 1}}``; what a stated margin does not name is left out of the
+    mix. Where a margin is not stated, the target share of each category is its present
+    share raised to ``power``. Targets are scaled to sum to 1 over what is present.
     """
+    targets = targets or {}
     by_source = Window.partitionBy("source")
     cells = cells.withColumn("source_tokens", F.sum("tokens").over(by_source))
     pairs = cells.groupBy("lang", "topic").agg(F.sum("tokens").alias("tokens")).limit(MAX_PAIRS + 1).collect()
     if len(pairs) > MAX_PAIRS:
         raise ValueError(f"more than {MAX_PAIRS} pairs of language and topic")
     sums = {(r["lang"], r["topic"]): float(r["tokens"]) for r in pairs}
-    whole = cells.dropDuplicates(["source"]).agg(
-        F.sum(F.pow(F.col("source_tokens").cast("double"), F.lit(power)))).first()[0]
+    if "source" in targets:
+        stated = cells.sparkSession.createDataFrame([(k, float(v)) for k, v in targets["source"].items()], "of_source string, share double")
+        cells = cells.join(F.broadcast(stated), F.col("source").eqNullSafe(F.col("of_source")), "left").drop("of_source")
+        cells = cells.withColumn("share", F.when(F.col("source_tokens") > 0, F.col("share")).otherwise(0.0))
+    else:
+        cells = cells.withColumn("share", F.pow(F.col("source_tokens").cast("double"), F.lit(power)))
+    whole = cells.dropDuplicates(["source"]).agg(F.sum("share")).first()[0]
     if not whole:
-        return cells.withColumn("weight", F.lit(1.0)).drop("source_tokens")
-    target = [_margin(sums, i) for i in (0, 1)]
-    target = [_tempered(t, power) for t in target]
+        return cells.select("source", "lang", "topic", "tokens", F.lit(0.0 if any(sums.values()) else 1.0).alias("weight"))
+    target = [_stated(targets[name], _margin(sums, i)) if name in targets else _tempered(_margin(sums, i), power)
+              for i, name in enumerate(("lang", "topic"))]
     factors = [dict.fromkeys(t, 1.0) for t in target]
     weighted = None
     for _ in range(max_sweeps):
         table = cells.sparkSession.createDataFrame(
             [(l, t, factors[0].get(l, 0.0) * factors[1].get(t, 0.0)) for l, t in sums],
             "of_lang string, of_topic string, factor double")
-        share = F.pow(F.col("source_tokens").cast("double"), F.lit(power)) / whole
+        share = F.coalesce("share", F.lit(0.0)) / whole
         weighted = (cells.join(F.broadcast(table), F.col("lang").eqNullSafe(F.col("of_lang"))
                                & F.col("topic").eqNullSafe(F.col("of_topic")))
                     .withColumn("mass", F.sum(F.col("tokens") * F.col("factor")).over(by_source))
@@ -98,12 +113,13 @@ def _margin(sums: dict, axis: int) -> dict:
 
 def mix_documents(docs: DataFrame, columns: list[str], topic: Column | None = None, key: str = "doc_id",
                   text: str = "text", source: str = "source", lang: str = "lang", power: float = 0.9,
-                  seed: int = 17, budget: int | None = None) -> DataFrame:
+                  seed: int = 17, budget: int | None = None, targets: dict[str, dict] | None = None) -> DataFrame:
     """``row`` (a struct of ``columns``) of every document with ``n_tokens``,
     ``topic``, ``weight`` (share of the mix per token), ``probability`` (of being
     in the mix), ``sampled`` and ``copies`` (how often the mix holds it).
 
-    The mix is expected to have ``budget`` tokens, by default as many as ``docs``.
+    ``targets`` states the wanted weights per ``source``, ``lang`` and ``topic`` (see
+    :func:`rake`). The mix is expected to have ``budget`` tokens, by default as many as ``docs``.
     Its weight times the budget says how often a document is due: the whole part
     for certain, the rest by a draw. The draw hashes the document's key, so a
     repeated task draws the same.
@@ -121,7 +137,7 @@ def mix_documents(docs: DataFrame, columns: list[str], topic: Column | None = No
     cells = spark.read.parquet(cells_path)
     if budget is None:
         budget = cells.agg(F.sum("tokens")).first()[0] or 0
-    cells = rake(cells, power)
+    cells = rake(cells, power, targets=targets)
     names = {"source": "of_source", "lang": "of_lang", "topic": "of_topic"}
     cells = cells.drop("tokens").withColumnsRenamed(names)
     mixed = join_aggregate(rows, cells, [F.col(a).eqNullSafe(F.col(b)) for a, b in names.items()])

@@ -316,14 +316,16 @@ def drop_near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text
     names = placed.groupBy("component", "doc_id", "text_hash").agg(F.count(F.lit(1)).alias("rows"))
     names = names.join(kept, "component").select(F.col("doc_id").alias("of"), F.col("text_hash").alias("of_hash"),
                                                  (identity == F.col("kept")).alias("stays"), "rows")
-    same = F.col(key).cast("long").eqNullSafe(F.col("of")) & (F.xxhash64(text) == F.col("of_hash"))
-    left = docs.join(materialised_aggregate(names.filter("not stays")), same, "left_anti")
+    # Whole rows travel in one column, so that no name among theirs can clash.
+    rows = docs.select(F.struct("*").alias("row"), F.col(key).cast("long").alias("id"), F.xxhash64(text).alias("hash"))
+    same = F.col("id").eqNullSafe(F.col("of")) & (F.col("hash") == F.col("of_hash"))
+    left = rows.join(materialised_aggregate(names.filter("not stays")), same, "left_anti")
     repeated = materialised_aggregate(names.filter("stays and rows > 1"))
-    if repeated.isEmpty():
-        return left
-    # Rows repeated in both id and text are one document too.
-    return left.join(repeated, same, "left_anti").unionByName(
-        left.join(repeated, same, "left_semi").dropDuplicates([key, text]))
+    if not repeated.isEmpty():
+        # Rows repeated in both id and text are one document too.
+        left = left.join(repeated, same, "left_anti").unionByName(
+            left.join(repeated, same, "left_semi").dropDuplicates(["id", "hash"]))
+    return left.select("row.*")
 
 
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -42,7 +42,7 @@ IBAN_LENGTHS = {country: length for length, countries in {
 #: Words that make a kind more likely when they stand within CONTEXT characters before it.
 CONTEXT = 40
 CONTEXT_WORDS = {
-    "email": ("mail", "contact", "write"),
+    "email": ("mail", "email", "contact", "write"),
     "ip": ("ip", "host", "server", "address"),
     "card": ("card", "visa", "credit", "payment"),
     "phone": ("phone", "tel", "call", "mobile"),
@@ -111,10 +111,15 @@ def find_spans(text: str) -> list[tuple[str, int, int]]:
     return spans + [("iban", *s) for s in _ibans(text)]
 
 
+@functools.cache
+def _context(kind: str) -> re.Pattern:
+    """The kind's context words as whole words, in any case and also in the plural."""
+    return re.compile(rf"(?<![^\W\d_])(?:{'|'.join(CONTEXT_WORDS[kind])})s?(?![^\W\d_])", re.IGNORECASE)
+
+
 def score_span(text: str, kind: str, start: int) -> float:
     """Likelihood between 0 and 1 from pattern, checksum and context."""
-    before = text[max(0, start - CONTEXT):start].lower()
-    near = any(word in before for word in CONTEXT_WORDS[kind])
+    near = _context(kind).search(text, max(0, start - CONTEXT), start) is not None
     return round(min(1.0, PATTERN_SCORE[kind] + CHECKSUM_BONUS * (kind in ("card", "iban")) + CONTEXT_BONUS * near), 2)
 
 
