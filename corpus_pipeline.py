@@ -6,6 +6,11 @@ stage before it kept. Between stages the documents are written to the shared wor
 folder, so a lost executor costs no more than a part of the running stage. The
 stages return the columns of ``documents``; mixing adds how many ``copies`` of a
 document the corpus holds (each is stored once), and sharding adds its shard.
+
+Defined results for odd input: null and empty texts are rejected by the quality
+rules; repeated rows count as one document after near-duplicate removal; columns of
+``documents`` named like an added one, in any case, are replaced by it; an empty table
+gives an empty corpus.
 """
 
 from __future__ import annotations
@@ -36,14 +41,20 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return decontamination.find_benchmark(docs, benchmark, docs.columns).filter(F.size("spans") == 0).select("row.*")
 
 
+def _besides(docs: DataFrame, *added: str) -> list[str]:
+    """Columns of ``docs`` that a stage's own columns do not replace."""
+    return [c for c in docs.columns if c.lower() not in added]
+
+
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Samples and repeats documents so that their tokens meet the target mix."""
-    return mixing.mix_documents(docs, docs.columns).filter("sampled").select("row.*", "copies")
+    return mixing.mix_documents(docs, _besides(docs, "copies")).filter("sampled").select("row.*", "copies")
 
 
 def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Adds the shard that each document belongs to."""
-    return sharding.assign_shards(docs, docs.columns).select("row.*", "shard", "n_bytes", "shard_bytes")
+    added = ("shard", "n_bytes", "shard_bytes")
+    return sharding.assign_shards(docs, _besides(docs, *added)).select("row.*", *added)
 
 
 STAGES = [
