@@ -7,7 +7,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from gridlens.operators import dashboard, stats
+from gridlens.operators import dashboard, stats, summaries
 from gridlens.operators.summaries import ranked_all
 from gridlens.plans import jobs
 from gridlens.plans.pipeline import DataSet
@@ -90,3 +90,11 @@ def test_correlations_repeat_no_row(spark, sf001):
 def test_weather_sorts_once_per_direction(spark, sf001):
     plan = _plan(DataSet(spark, sf001).weather_plan())
     assert plan.count("Sort [municipality") == 2
+
+
+def test_energies_side_by_side_take_one_shuffle(spark):
+    rows = spark.sql("select 'B1' building_id, timestamp_ntz'2023-01-02 03:00' ts_h, date'2023-01-02' date, 'ecole' building_type, 'M' municipality, "
+                     "1 area_m2, 2 occupants, 3 year_built, 'A' rating, e energy, v consumption from values ('gaz', 1D), ('gaz', 2D), ('eau', 4D) t(e, v)")
+    pivot = summaries.energy_pivot_with_attributes(rows)
+    assert _plan(pivot).count("Exchange hashpartitioning") == 1
+    assert [(r.electricite, r.gaz, r.eau) for r in pivot.collect()] == [(None, 1.5, 4.0)]
