@@ -31,7 +31,7 @@ from gridlens.operators.joins import materialised_aggregate, with_tariffs
 from gridlens.operators.summaries import total
 from gridlens.plans.pipeline import open_dataset
 from gridlens.schemas import READINGS_RAW, TARIFFS
-from gridlens.session import prepare_session, work_dir
+from gridlens.session import prepare_session, size_tasks, work_dir
 from gridlens.sources.dated import DatedTable, spread
 from gridlens.sources.readers import read_table, table_path
 from gridlens.sources.sinks import list_files, match_paths
@@ -98,7 +98,9 @@ def merge_readings(table: DatedTable, batch: DataFrame, batch_id: int, policy: s
     days = {r.date: r.n for r in batch.groupBy("date").agg(F.count(F.lit(1)).alias("n")).collect()}
     stored = table.read(days)
     known = stored.select(*HOURLY_KEY, F.inline("readings"))
-    every = spread(batch.unionByName(known), sum(days.values()) + stored.count(), len(days), ("building_id", "hour"))
+    n_rows = sum(days.values()) + stored.count()
+    size_tasks(batch.sparkSession, n_rows)
+    every = spread(batch.unionByName(known), n_rows, len(days), ("building_id", "hour"))
     if policy == "latest":
         best = F.max(F.struct("received", (-F.col("units")).alias("_u")))
         received, units = best["received"], -best["_u"]

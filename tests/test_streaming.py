@@ -9,6 +9,7 @@ from pathlib import Path
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from gridlens import session
 from gridlens.operators import cleaning
 from gridlens.operators.summaries import cost_by_period
 from gridlens.sources.dated import DatedTable
@@ -177,3 +178,18 @@ def test_alerts_follow_the_final_value_of_an_hour(spark):
     assert results[0] == results[1]
     assert [r[:6] for r in results[0]] == [("B1", "gaz", "kWh", dt.date(2024, 3, 1), 6, 90.0)]
     assert any(("B1", 1, 5) in s for s in seen)  # it was raised, and withdrawn later
+
+
+def test_stream_batches_are_merged_by_as_many_tasks_as_they_need(spark, monkeypatch):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 10)
+    batch = spark.range(300).select(
+        F.lit("B1").alias("building_id"), F.lit("gaz").alias("energy"), F.lit("kWh").alias("unit"), F.lit(dt.date(2023, 1, 2)).alias("date"),
+        F.lit(3).alias("hour"), F.col("id").cast("int").alias("second"), F.lit(0).cast("long").alias("received"), F.lit(20000).cast("long").alias("units"))
+    table = S.hourly_table(spark, tempfile.mkdtemp(prefix="gridlens-sizes-"))
+    try:
+        S.merge_readings(table, batch, 0)
+        assert int(spark.conf.get("spark.sql.shuffle.partitions")) == 30
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert [r.consumption for r in table.read().collect()] == [2.0]
