@@ -1,5 +1,6 @@
 """Approximate profiling stays within its error bound of the exact profile."""
 
+from gridlens.operators import quality
 from gridlens.plans import jobs
 
 
@@ -36,3 +37,11 @@ def test_approximate_peer_median_rank_bound(spark, sf001):
         target = -(-n // 2)
         ranks = [i + 1 for i, v in enumerate(vs) if v == got[t].median]
         assert ranks and min(abs(k - target) for k in ranks) <= 0.001 * n + 1e-9
+
+
+def test_column_profile_repeats_no_row(spark):
+    rows = spark.createDataFrame([("a", 1), ("", 1), (None, 2), ("a", None)], "s string, n int")
+    profile = quality.column_profile(rows)
+    assert "Expand" not in profile._jdf.queryExecution().executedPlan().toString()
+    assert [tuple(r) for r in profile.collect()] == [("s", "string", 2, 50.0, 2), ("n", "int", 1, 75.0, 2)]
+    assert [tuple(r) for r in quality.column_profile(rows.limit(0)).collect()] == [("s", "string", 0, None, 0), ("n", "int", 0, None, 0)]
