@@ -82,6 +82,21 @@ def test_ties(spark):
     assert even == [2, -2, 4, 0, 0]
 
 
+def test_large_quotients_are_exact(spark):
+    n = 2**60 + 1
+    df = spark.createDataFrame([(n, 1), (-n, 1), (n, -1), (n, 2), (n + 2, 2)], "n long, d long")
+    up = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"))).collect()]
+    even = [r[0] for r in df.select(round_ratio(F.col("n"), F.col("d"), "half_even")).collect()]
+    assert up == [n, -n, -n, 2**59 + 1, 2**59 + 2]
+    assert even == [n, -n, -n, 2**59, 2**59 + 2]
+
+
+def test_rounding_stays_short_enough_to_be_compiled(spark):
+    plan = spark.range(1).select(round_ratio(F.col("id"), F.lit(7)), round_ratio(F.col("id"), F.lit(7), "half_even"))
+    text = plan._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("id#") < 12
+
+
 def test_calendar_and_rating(spark):
     rows = [(dt.date(2024, 12, 2), "A"), (dt.date(2024, 3, 1), "G"), (dt.date(2024, 7, 14), None),
             (dt.date(2024, 10, 6), "Z")]
