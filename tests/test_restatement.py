@@ -2,8 +2,12 @@
 
 import datetime as dt
 
+import pytest
+
 from gridlens.operators import cleaning, restatement
 from gridlens.plans import jobs
+from gridlens.plans.pipeline import open_dataset
+from gridlens.schemas import RAW_TABLES
 from tests.builders import readings
 
 UTC = dt.timezone.utc
@@ -52,3 +56,12 @@ def test_history_reproduces_past_tables(spark, odd):
                 .groupBy(*keys).agg(cleaning.exact_mean("v").alias("consumption")))
         got = history.filter(f"known_from <= date'{known}' and (known_to is null or known_to > date'{known}')").select(want.columns)
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
+
+
+@pytest.mark.parametrize("job", [jobs.monthly_restatement])
+def test_no_parsed_copy_of_all_readings_is_written(spark, tmp_path, job):
+    readings(spark, ROWS).write.parquet(f"{tmp_path}/readings_raw.parquet")
+    for name in ("buildings", "weather_raw", "tariffs"):
+        spark.createDataFrame([], RAW_TABLES[name]).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert job(spark, str(tmp_path)).count() > 0
+    assert open_dataset(spark, str(tmp_path)).path("parsed") is None
