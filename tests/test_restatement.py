@@ -58,7 +58,7 @@ def test_history_reproduces_past_tables(spark, odd):
         assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty() and not got.isEmpty()
 
 
-@pytest.mark.parametrize("job", [jobs.monthly_restatement])
+@pytest.mark.parametrize("job", [jobs.monthly_restatement, jobs.hourly_value_history])
 def test_no_parsed_copy_of_all_readings_is_written(spark, tmp_path, job):
     readings(spark, ROWS).write.parquet(f"{tmp_path}/readings_raw.parquet")
     for name in ("buildings", "weather_raw", "tariffs"):
