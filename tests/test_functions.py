@@ -37,6 +37,11 @@ def test_bad_times_are_null(spark):
     assert _one(spark, parse_timestamp("s"), [(t,) for t in bad]) == [None] * len(bad)
 
 
+def test_time_text_is_matched_once_for_all_layouts(spark):
+    plan = spark.createDataFrame([("25/03/2023 05:00",)], "s string").select(parse_timestamp("s"))
+    assert plan._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
+
+
 def test_no_time_zone_shift(spark):
     # 02:00 on this day does not exist in Paris; a wall-clock reading keeps it.
     spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
