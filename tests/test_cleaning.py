@@ -79,14 +79,14 @@ def test_monthly_stats_keeps_unknown_buildings(spark):
 
 
 def test_checks_keep_the_tasks_of_clean_readings(spark, capsys):
-    raw = spark.sql("select 'B1' building_id, '2023-01-02 03:00:00' ts_raw, 'gaz' energy, '1' value_raw, 'kWh' unit, now() received_at")
+    raw = readings(spark, [("B1", "2023-01-02 03:00:00", "gaz", "1"), ("B2", "2023-01-02 04:00:00", "gaz", "2")])
     clean = cleaning.clean_readings(raw)
     assert {r.violations for r in cleaning.post_clean_checks(clean).collect()} == {0}
     # Readings are dealt out once, by the cleaning itself.
     cleaning.post_clean_checks(clean).explain()
     assert capsys.readouterr().out.count("hashpartitioning") == 1
     # Readings made up to break each rule, one of them twice.
-    broken = spark.sql("select 'B1' building_id, 'gaz' energy, timestamp_ntz(t) ts, v value "
+    broken = spark.sql("select 'B1' building_id, 'gaz' energy, cast(t as timestamp_ntz) ts, v value "
                        "from values (null, 1D), ('2023-01-02', null), ('2023-01-03', -1D), ('2023-01-04', 10001D), ('2023-01-04', 10002D) r(t, v)")
     found = {r.rule: r.violations for r in cleaning.post_clean_checks(broken).collect()}
     assert found == {"null_ts": 1, "null_value": 1, "negative_value": 1, "above_10000": 2, "duplicate_keys": 1}

@@ -38,7 +38,7 @@ def test_bad_times_are_null(spark):
 
 
 def test_time_text_is_matched_once_for_all_layouts(spark):
-    plan = spark.createDataFrame([("25/03/2023 05:00",)], "s string").select(parse_timestamp("s"))
+    plan = spark.createDataFrame([("25/03/2023 05:00",)], "s string").select(parse_timestamp("s").alias("t"))
     assert plan._jdf.queryExecution().optimizedPlan().toString().count("RLIKE") == 1
 
 
